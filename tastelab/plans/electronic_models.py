@@ -40,7 +40,7 @@ __all__ = [
 ]
 
 # Where the weights themselves are the result, the fit goes on until they no longer move.
-TIGHT_TOLERANCE = 1e-12
+TIGHT_TOLERANCE = 1e-7
 
 
 def binary_examples(labelled: DataFrame) -> DataFrame:
