@@ -103,5 +103,5 @@ def fit_one_vs_rest(
         return OneVsRestModel(classes, [])
     binary = LogisticRegression(maxIter=iterations, tol=tolerance, family="binomial")
     estimator = OneVsRest(classifier=binary, parallelism=MAX_PARALLEL_ACTIONS)
-    fitted = estimator.fit(as_training_set(examples, len(classes)))
+    fitted = estimator.fit(as_training_set(examples))
     return OneVsRestModel(classes, [LogisticModel.of(model) for model in fitted.models])

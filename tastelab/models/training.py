@@ -22,10 +22,7 @@ def partitions_for(n_rows: int) -> int:
     return max(1, few, math.ceil(n_rows / FULL_PARTITION_ROWS))
 
 
-def as_training_set(examples: DataFrame, n_classes: int = 2) -> DataFrame:
-    """Feature vectors, and labels that declare their classes in case the examples lack one."""
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    return examples.select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("label").cast("double").alias("label", metadata=classes),
-    )
+def as_training_set(examples: DataFrame) -> DataFrame:
+    """``features`` and ``label`` in the types that Spark ML takes."""
+    vector = array_to_vector(F.col("features")).alias("features")
+    return examples.select(vector, F.col("label").cast("double"))

@@ -78,15 +78,19 @@ FROM {IDENTIFIED_RECORDS} JOIN {TYPED_FIELDS} USING (line_id, feature_set)
 WHERE feature_set = 'moments' GROUP BY 1, 2
 """
 
-LOAD_FEATURE_SETS_TYPED = f"""
+TYPED_RECORDS = f"""
 SELECT line_id, feature_set, track_id,
        coalesce(list(value ORDER BY attr_position) FILTER (attr_position IS NOT NULL), [])
            AS feature_values
 FROM {IDENTIFIED_RECORDS} LEFT JOIN {TYPED_FIELDS} USING (line_id, feature_set)
-WHERE feature_set IN (SELECT feature_set FROM ({CATALOGUE_SCHEMAS}) WHERE is_valid)
 GROUP BY 1, 2, 3
 """
 
+LOAD_FEATURE_SETS_TYPED = f"""
+SELECT * FROM ({TYPED_RECORDS})
+WHERE feature_set IN (SELECT feature_set FROM ({CATALOGUE_SCHEMAS}) WHERE is_valid)
+"""
+
 LOAD_FEATURE_SETS_INFERRED = f"""
 SELECT feature_set, CAST(field_position AS INTEGER) AS field_position,
        CASE WHEN bool_and(regexp_full_match(text, '[+-]?[0-9]+')) THEN 'integer'
