@@ -18,7 +18,9 @@ MODEST_EXPONENT_PATTERN = rf"^{_MANTISSA}(?:[eE][+-]?+[0-2]?[0-9])?\z"
 
 def parse_bigint(text: Column) -> Column:
     """A 64-bit integer: optional sign, ASCII digits, outer white space ignored. Else null."""
-    return F.when(text.rlike(PADDED_INTEGER_PATTERN), text.try_cast("bigint"))
+    # Most counts are a single digit, which is several times cheaper to see without the pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit | text.rlike(PADDED_INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -1,4 +1 @@
-"""Classifiers and the recommender, trained with Spark ML.
-
-Classifiers learn from a ``features`` array of doubles and an integer ``label``.
-"""
+"""The classifiers and the recommender."""

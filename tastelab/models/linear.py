@@ -1,4 +1,4 @@
-"""Logistic regression, alone or as one model per class against the rest.
+"""Logistic regression on a ``features`` array of doubles and a 0 or 1 ``label``.
 
 A fitted model is a few numbers. It scores through plain column arithmetic, which Spark compiles
 and which also runs on streams, and it is saved as one JSON file.
@@ -8,16 +8,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, OneVsRest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.functions.labels import above
 from tastelab.functions.numbers import sum_of_terms
-from tastelab.models.training import as_training_set
-from tastelab.session import MAX_PARALLEL_ACTIONS
 from tastelab.storage import read_json, write_json
 
+# The study's settings for the binary logistic regression.
+ITERATIONS = 20
+PENALTY = 0.3
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -26,10 +29,6 @@ class LogisticModel:
     weights: Sequence[float] = ()
     intercept: float | None = None
 
-    @classmethod
-    def of(cls, fitted: LogisticRegressionModel) -> Self:
-        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(**read_json(spark, path))
@@ -55,53 +54,13 @@ class LogisticModel:
         return scored.withColumn("prediction", above(F.col("score"), 0.5))
 
 
-@dataclass(frozen=True)
-class OneVsRestModel:
-    """A logistic model for each class; a class's label is its place in ``classes``."""
-
-    classes: Sequence[str]
-    models: Sequence[LogisticModel]
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        saved = read_json(spark, path)
-        return cls(saved["classes"], [LogisticModel(**model) for model in saved["models"]])
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_json(spark, path, asdict(self))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the best-scoring label as ``prediction`` and its name as ``predicted_class``."""
-        margins = ", ".join(model.margin_sql() for model in self.models or [LogisticModel()])
-        best = F.expr("int(array_position(_margins, array_max(_margins))) - 1")
-        names = F.lit(list(self.classes)).cast("array<string>")
-        return (
-            rows.withColumn("_margins", F.expr(f"array({margins})"))
-            .withColumn("prediction", best)
-            .withColumn("predicted_class", F.get(names, "prediction"))
-            .drop("_margins")
-        )
-
-
 def fit_logistic(
-    examples: DataFrame, iterations: int = 20, penalty: float = 0.3, tolerance: float = 1e-6
+    examples: DataFrame, iterations: int = ITERATIONS, penalty: float = PENALTY
 ) -> LogisticModel:
-    """Fit with an L2 ``penalty`` on the weights of the standardised features; none on the intercept."""
+    """Fit with an L2 ``penalty`` on the standardised features' weights, not on the intercept."""
     if examples.isEmpty():
         return LogisticModel()
-    estimator = LogisticRegression(
-        maxIter=iterations, regParam=penalty, tol=tolerance, family="binomial"
-    )
-    return LogisticModel.of(estimator.fit(as_training_set(examples)))
-
-
-def fit_one_vs_rest(
-    examples: DataFrame, classes: Sequence[str], iterations: int = 10, tolerance: float = 1e-6
-) -> OneVsRestModel:
-    """Fit one unpenalised model per label. A class without examples is never predicted."""
-    if examples.isEmpty():
-        return OneVsRestModel(classes, [])
-    binary = LogisticRegression(maxIter=iterations, tol=tolerance, family="binomial")
-    estimator = OneVsRest(classifier=binary, parallelism=MAX_PARALLEL_ACTIONS)
-    fitted = estimator.fit(as_training_set(examples))
-    return OneVsRestModel(classes, [LogisticModel.of(model) for model in fitted.models])
+    vectors = examples.select(array_to_vector(F.col("features")).alias("features"), "label")
+    estimator = LogisticRegression(maxIter=iterations, regParam=penalty, family="binomial")
+    fitted = estimator.fit(vectors)
+    return LogisticModel(fitted.coefficients.toArray().tolist(), fitted.intercept)

@@ -1,11 +1,7 @@
-"""Preparing examples for Spark ML's estimators."""
+"""Sizing the work of Spark ML's estimators."""
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 # Small inputs get a partition per this many rows up to a few partitions; large ones fill theirs.
 SMALL_PARTITION_ROWS = 40_000
 FEW_PARTITIONS = 8
@@ -20,9 +16,3 @@ def partitions_for(n_rows: int) -> int:
     """
     few = min(FEW_PARTITIONS, math.ceil(n_rows / SMALL_PARTITION_ROWS))
     return max(1, few, math.ceil(n_rows / FULL_PARTITION_ROWS))
-
-
-def as_training_set(examples: DataFrame) -> DataFrame:
-    """``features`` and ``label`` in the types that Spark ML takes."""
-    vector = array_to_vector(F.col("features")).alias("features")
-    return examples.select(vector, F.col("label").cast("double"))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastelab.arrays import matrices_by_group
 from tastelab.frames import small_frame
 from tastelab.operators.joins import look_up
 from tastelab.operators.ordering import running_totals
@@ -51,15 +52,10 @@ def _merge(parts: Iterable[tuple[int, _Scatter]]) -> dict[int, _Scatter]:
 
 
 def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Scatter]]:
-    for batch in batches:
-        groups = batch["group"].to_numpy()
-        for group in np.unique(groups):
-            vectors = batch["values"].filter(groups == group)
-            rows = vectors.flatten().to_numpy(zero_copy_only=False)
-            rows = rows.reshape(len(vectors), len(rows) // len(vectors))
-            complete = rows[~np.isnan(rows).any(axis=1)]
-            if len(complete):
-                yield int(group), _condense(complete)
+    for group, _, rows in matrices_by_group(batches, "group", "values"):
+        complete = rows[~np.isnan(rows).any(axis=1)]
+        if len(complete):
+            yield group, _condense(complete)
 
 
 def _from_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Scatter]]:

@@ -18,9 +18,11 @@ from tastelab.operators.ordering import running_totals
 from tastelab.storage import checkpoint
 
 
-def _from_the_top(frame: DataFrame, score: str, by: Sequence[str], weight: str | None) -> DataFrame:
-    """Per distinct score, its ``positives`` and ``negatives`` and their running totals."""
-    counts = (
+def _count_per_score(
+    frame: DataFrame, score: str, by: Sequence[str], weight: str | None
+) -> DataFrame:
+    """The ``positives`` and ``negatives`` at each distinct score, named ``threshold``."""
+    return (
         frame.dropna(subset=score)
         .groupBy(*by, F.col(score).alias("threshold"))
         .agg(
@@ -28,17 +30,31 @@ def _from_the_top(frame: DataFrame, score: str, by: Sequence[str], weight: str |
             total(case_count(weight), F.col("label") == 0).alias("negatives"),
         )
     )
-    return running_totals(counts, [F.desc("threshold")], ["positives", "negatives"], within=by)
 
 
-def _area(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A negative is outscored by the positives above it, and by half of those level with it."""
-    outscored = F.col("negatives") * (F.col("running_positives") - F.col("positives") / 2)
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return steps.groupBy(*by).agg(
-        total("positives").alias("n_positive"),
-        total("negatives").alias("n_negative"),
-        ratio(F.sum(outscored), pairs).alias("auroc"),
+def _merge_steps(steps: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Merge the stretches of a curve that follow each other in a rising ``order`` of scores.
+
+    A stretch has ``positives``, ``negatives`` and its ``wins``: the pairs of the two in which the
+    positive scores higher. Its positives also win against the negatives of all lower stretches.
+    """
+    lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.zeroifnull(F.sum("negatives").over(lower)).cast("double")
+    won = steps.withColumn("wins", F.col("wins") + F.col("positives") * beaten)
+    return won.groupBy(*by).agg(*(total(c).alias(c) for c in ("positives", "negatives", "wins")))
+
+
+def _with_ties(counts: DataFrame) -> DataFrame:
+    """Take each row of counts as a stretch in which all pairs tie, and so count half."""
+    return counts.withColumn("wins", F.col("positives") / 2 * F.col("negatives"))
+
+
+def _area(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+    return curves.select(
+        *by,
+        F.col("positives").alias("n_positive"),
+        F.col("negatives").alias("n_negative"),
+        ratio("wins", F.col("positives").cast("double") * F.col("negatives")).alias("auroc"),
     )
 
 
@@ -46,7 +62,9 @@ def roc_curve(
     frame: DataFrame, score: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Confusion counts and metrics when rows scoring ``threshold`` or more are predicted 1."""
-    counts = _from_the_top(frame, score, by, weight).selectExpr(
+    counts = _count_per_score(frame, score, by, weight)
+    from_the_top = running_totals(counts, [F.desc("threshold")], ["positives", "negatives"], by)
+    outcomes = from_the_top.selectExpr(
         *by,
         "threshold",
         "running_positives AS tp",
@@ -54,14 +72,20 @@ def roc_curve(
         "overall_negatives - running_negatives AS tn",
         "overall_positives - running_positives AS fn",
     )
-    return with_binary_metrics(counts)
+    return with_binary_metrics(outcomes)
 
 
 def roc_area(
     frame: DataFrame, score: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """``n_positive``, ``n_negative`` and the exact ``auroc``, null without both labels."""
-    return _area(_from_the_top(frame, score, by, weight), by)
+    """``n_positive``, ``n_negative`` and the exact ``auroc``, null without both labels.
+
+    Each range of scores is ranked by itself and leaves one row; only those rows meet in one task.
+    """
+    steps = _with_ties(_count_per_score(frame, score, by, weight))
+    ranges = steps.repartitionByRange(*by, "threshold").withColumn("range", F.spark_partition_id())
+    per_range = _merge_steps(ranges, [*by, "range"], "threshold")
+    return _area(_merge_steps(per_range, by, "range"), by)
 
 
 def approximate_roc_areas(
@@ -103,9 +127,7 @@ def approximate_roc_areas(
         .groupBy("feature", "bin")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
-    from_the_top = Window.partitionBy("feature").orderBy(F.desc("bin"))
-    steps = bins.withColumn("running_positives", F.sum("positives").over(from_the_top))
-    return _area(steps, ["feature"])
+    return _area(_merge_steps(_with_ties(bins), ["feature"], "bin"), ["feature"])
 
 
 def _count_into_bins(

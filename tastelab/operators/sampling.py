@@ -78,7 +78,7 @@ def bootstrap(frame: DataFrame, n_draws: int, seed: int) -> DataFrame:
     draws = spark.range(n_draws, numPartitions=tasks).select(
         F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n_rows)).alias("_row")
     )
-    return draws.join(numbered, "_row", "left").select(*frame.columns)
+    return draws.join(numbered, "_row").select(*frame.columns)
 
 
 def poisson_bootstrap(frame: DataFrame, mean_copies: float, seed: int) -> DataFrame:

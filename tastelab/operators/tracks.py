@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from tastelab.functions.labels import HashSplit, binary_label
 from tastelab.functions.text import unquote
+from tastelab.operators.encoding import assemble, is_complete
 from tastelab.operators.joins import join_on_key
 from tastelab.sources.schemas import MOMENT_ATTRIBUTES, MOMENT_FEATURES
+from tastelab.storage import store
 
 # The top genre that the binary classifiers look for, and the features that the models take.
 POSITIVE_GENRE = "Electronic"
 MODEL_FEATURES = ("sd1", "sd5", "a1", "a2", "a5")
 
+# The study's splits, and its seeds for thinning out and for redrawing rows.
 BINARY_SPLIT = HashSplit(("track_id",), train_share=0.75, seed=5)
 GENRE_SPLIT = HashSplit(("track_id",), train_share=0.7, seed=100)
+SAMPLE_SEED = 1
+RESAMPLE_SEED = 123
 
 
 class Assignments(NamedTuple):
@@ -75,6 +80,17 @@ def weighted_labelled_rows(moments: DataFrame, assignments: Assignments) -> Data
     return with_label(joined.select(*moments.columns, "top_genre", weight))
 
 
+def binary_examples(labelled: DataFrame) -> DataFrame:
+    """The labelled rows that have all model features, with their ``split`` and ``features``.
+
+    They are stored, so that the passes of a fit repeat neither the joins nor the hashing.
+    """
+    tracks = labelled.filter(is_complete(MODEL_FEATURES)).select(
+        "track_id", *MODEL_FEATURES, "label", BINARY_SPLIT.column().alias("split")
+    )
+    return assemble(store(tracks), MODEL_FEATURES)
+
+
 def genre_cases(assignments: Assignments) -> DataFrame:
     """Each pairing of a track's ``top_genre`` and ``genre``, with repeats counted in ``weight``."""
     truths = assignments.top_genres.dropna()

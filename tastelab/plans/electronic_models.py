@@ -11,42 +11,30 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastelab.frames import small_frame, union_all, with_every_name
+from tastelab.frames import small_frame
 from tastelab.functions.labels import is_test, is_train
-from tastelab.models.linear import LogisticModel, fit_logistic
+from tastelab.models.linear import ITERATIONS, PENALTY, LogisticModel, fit_logistic
+from tastelab.models.newton import Problem, fit_together
 from tastelab.models.trees import TreeModel, fit_forest, fit_tree
-from tastelab.operators.encoding import assemble
-from tastelab.operators.feature_sets import typed_records
-from tastelab.operators.joins import join_on_key
-from tastelab.operators.metrics import OUTCOMES, binary_metrics
+from tastelab.operators.metrics import binary_metrics
 from tastelab.operators.roc import roc_area
-from tastelab.operators.sampling import class_sizes, hash_sample_by_class, oversample
-from tastelab.operators.tracks import BINARY_SPLIT, MODEL_FEATURES, with_label
+from tastelab.operators.sampling import class_sizes, oversample
+from tastelab.operators.tracks import MODEL_FEATURES, RESAMPLE_SEED, binary_examples
 from tastelab.plans.inputs import read_labelled
-from tastelab.plans.sampling import RESAMPLE_SEED, SAMPLE_SEED
 from tastelab.session import in_parallel
-from tastelab.sources.catalogue import feature_sets
-from tastelab.sources.tables import read_table
-from tastelab.storage import Outputs, checkpoint, store
+from tastelab.storage import Outputs, checkpoint
 
 __all__ = [
     "electronic_balanced_training",
-    "electronic_classifier_comparison",
     "electronic_decision_tree",
     "electronic_logistic_regression",
     "electronic_random_forest",
-    "feature_set_model_comparison",
+    "forest_feature_importance",
     "logistic_coefficients",
 ]
 
 # Where the weights themselves are the result, the fit goes on until they no longer move.
-TIGHT_TOLERANCE = 1e-7
-
-
-def binary_examples(labelled: DataFrame) -> DataFrame:
-    """The examples with their ``split`` and ``features``, checkpointed for repeated passes."""
-    tracks = labelled.select("track_id", *MODEL_FEATURES, "label")
-    return checkpoint(assemble(tracks.withColumn("split", BINARY_SPLIT.column()), MODEL_FEATURES))
+TIGHT_TOLERANCE = 1e-12
 
 
 def _score_and_report(
@@ -56,7 +44,7 @@ def _score_and_report(
     scored = outputs.write("scored_tracks", model.score(examples).drop("features"))
     held_out = scored.filter(is_test())
     counts, area = in_parallel(
-        outputs.spark, binary_metrics(held_out).first, lambda: roc_area(held_out, "score").first()
+        outputs.spark, binary_metrics(held_out).first, roc_area(held_out, "score").first
     )
     outputs.report({**figures, "test": {**counts.asDict(), "auroc": area.auroc}})
     return scored
@@ -67,10 +55,13 @@ def electronic_logistic_regression(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    iterations: int = 20,
-    penalty: float = 0.3,
+    iterations: int = ITERATIONS,
+    penalty: float = PENALTY,
 ) -> DataFrame:
-    """Train a regularised logistic regression, score all examples and report on the test side."""
+    """Train a regularised logistic regression, score all examples and report on the test side.
+
+    Writes ``model.json`` and ``scored_tracks``.
+    """
     outputs = Outputs(spark, "electronic_logistic_regression", output_dir)
     examples = binary_examples(read_labelled(spark, data_dir))
     model = fit_logistic(examples.filter(is_train()), iterations, penalty)
@@ -84,7 +75,8 @@ def electronic_balanced_training(
 ) -> DataFrame:
     """Train the logistic regression on oversampled classes, so that it finds some positives.
 
-    Only the train side is resampled; the test side keeps its true imbalance.
+    Only the train side is resampled; the test side keeps its true imbalance. Writes ``model.json``
+    and ``scored_tracks``.
     """
     outputs = Outputs(spark, "electronic_balanced_training", output_dir)
     examples = binary_examples(read_labelled(spark, data_dir))
@@ -108,11 +100,17 @@ def electronic_random_forest(
     trees: int = 100,
     depth: int = 4,
     bins: int = 32,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Train a random forest, score all examples and report on the test side."""
+    """Train a random forest, score all examples and report on the test side.
+
+    Writes ``scored_tracks``, and the forest as a Spark ML model if ``model_dir`` is given.
+    """
     outputs = Outputs(spark, "electronic_random_forest", output_dir)
     examples = binary_examples(read_labelled(spark, data_dir))
-    model = fit_forest(examples.filter(is_train()), trees, depth, bins)
+    model = fit_forest(examples.filter(is_train()), MODEL_FEATURES, trees, depth, bins)
+    if model_dir:
+        model.save(model_dir)
     return _score_and_report(model, examples, outputs)
 
 
@@ -123,106 +121,36 @@ def electronic_decision_tree(
     *,
     depth: int = 30,
     bins: int = 32,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Train a deep decision tree, score all examples and report on the test side."""
+    """Train a deep decision tree, score all examples and report on the test side.
+
+    Writes ``scored_tracks``, and the tree as a Spark ML model if ``model_dir`` is given.
+    """
     outputs = Outputs(spark, "electronic_decision_tree", output_dir)
     examples = binary_examples(read_labelled(spark, data_dir))
-    return _score_and_report(fit_tree(examples.filter(is_train()), depth, bins), examples, outputs)
+    model = fit_tree(examples.filter(is_train()), MODEL_FEATURES, depth, bins)
+    if model_dir:
+        model.save(model_dir)
+    return _score_and_report(model, examples, outputs)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic regression on all examples and list its weights; null without both labels."""
-    examples = binary_examples(read_labelled(spark, data_dir))
-    sizes = class_sizes(examples)
-    model = fit_logistic(examples, tolerance=TIGHT_TOLERANCE) if len(sizes) == 2 else LogisticModel()
+    """List the weights of the logistic regression on all examples; null without both labels."""
+    examples = binary_examples(read_labelled(spark, data_dir)).withColumn("group", F.lit(0))
+    problem = Problem(penalty=PENALTY)
+    sizes, models = in_parallel(
+        spark,
+        partial(class_sizes, examples),
+        partial(fit_together, examples, [problem], ITERATIONS, TIGHT_TOLERANCE),
+    )
+    model = models[problem] if len(sizes) == 2 else LogisticModel()
     terms = [(*term, sum(sizes.values())) for term in model.coefficients(MODEL_FEATURES).items()]
     return small_frame(spark, terms, "term string, weight double, n_examples bigint")
 
 
-def compare_classifiers(labelled: DataFrame, outputs: Outputs) -> DataFrame:
-    """One row of test metrics for each classifier and for the majority baseline."""
-    half = hash_sample_by_class(labelled, {0: 0.5, 1: 0.5}, "track_id", SAMPLE_SEED)
-    examples = binary_examples(half)
-    train, test = examples.filter(is_train()), examples.filter(is_test())
-    sizes, logistic, forest, tree = in_parallel(
-        outputs.spark,
-        *(partial(step, train) for step in (class_sizes, fit_logistic, fit_forest, fit_tree)),
-    )
-    outputs.report({"logistic_coefficients": logistic.coefficients(MODEL_FEATURES)})
-
-    commonest = F.lit(max(sizes, key=sizes.get, default=0))
-    by_model = {
-        "logistic": logistic.score(test),
-        "forest": forest.score(test),
-        "tree": tree.score(test),
-        "majority": test.withColumns({"score": commonest.cast("double"), "prediction": commonest}),
-    }
-    scored = union_all(
-        rows.select(F.lit(name).alias("model"), "track_id", "label", "score", "prediction")
-        for name, rows in by_model.items()
-    )
-    scored = outputs.write("test_scores", scored.fillna(0, "prediction"))
-    areas = roc_area(scored, "score", ["model"])
-    judged = binary_metrics(scored, ["model"]).join(areas, "model", "left")
-    return with_every_name(judged, "model", by_model, counts=list(OUTCOMES)).selectExpr(
-        "model",
-        f"{sum(sizes.values())}L AS n_train",
-        "tp + fp + tn + fn AS n_test",
-        "tp + fn AS n_test_positive",
-        *OUTCOMES,
-        "accuracy",
-        "pos_precision",
-        "pos_recall",
-        "weighted_precision",
-        "weighted_recall",
-        "auroc",
-    )
-
-
-def electronic_classifier_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Train three classifiers on the same half of the tracks and compare them with a baseline."""
-    outputs = Outputs(spark, "electronic_classifier_comparison", output_dir)
-    return compare_classifiers(read_labelled(spark, data_dir), outputs)
-
-
-def feature_set_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the logistic regression on each feature set and compare the held-out ROC areas.
-
-    The lines are parsed and labelled once and stored by set, so each fit reads only its own.
-    """
-    sets = feature_sets(read_table(spark, data_dir, "attribute_catalogue"))
-    typed = typed_records(read_table(spark, data_dir, "feature_lines"), sets)
-    top_genres = read_table(spark, data_dir, "track_top_genres")
-    labelled = with_label(join_on_key(typed, "track_id", inner=[top_genres])).select(
-        "feature_set",
-        F.col("feature_values").cast("array<double>").alias("features"),
-        "label",
-        BINARY_SPLIT.column().alias("split"),
-        "set_no",
-    )
-    examples = store(labelled, partition_by="set_no").filter(F.forall("features", F.isnotnull))
-    sizes = checkpoint(
-        examples.groupBy("feature_set", "set_no").agg(
-            F.count_if(is_train()).alias("n_train"),
-            F.count_if(is_test()).alias("n_test"),
-            F.size(F.collect_set(F.struct("split", "label"))).alias("n_cells"),
-        )
-    )
-
-    def test_scores(set_no: int) -> DataFrame:
-        of_set = examples.filter(F.col("set_no") == set_no)
-        if sets[set_no].numeric:
-            model = fit_logistic(of_set.filter(is_train()))
-        else:
-            model = LogisticModel(intercept=0.0)
-        return model.score(of_set.filter(is_test()))
-
-    # A set can be judged if both sides hold both labels.
-    comparable = sizes.filter("n_cells = 4").select("set_no").collect()
-    scores = in_parallel(spark, *(partial(test_scores, row.set_no) for row in comparable))
-    scored = union_all([LogisticModel().score(examples.limit(0)), *scores])
-    areas = roc_area(scored, "score", ["feature_set"])
-    compared = sizes.join(areas, "feature_set", "left")
-    return compared.select("feature_set", "n_train", "n_test", "auroc")
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much the random forest relies on each of the five model features."""
+    examples = binary_examples(read_labelled(spark, data_dir))
+    shares = fit_forest(examples.filter(is_train()), MODEL_FEATURES).importances(MODEL_FEATURES)
+    return small_frame(spark, shares.items(), "feature string, importance double")

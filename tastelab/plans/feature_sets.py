@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import collect_small, small_frame
 from tastelab.functions.numbers import parse_decimal
-from tastelab.operators import feature_sets as sets_of
+from tastelab.operators import feature_lines
 from tastelab.operators.correlation import vector_correlations
 from tastelab.operators.statistics import describe_values
 from tastelab.session import in_parallel
@@ -71,27 +71,27 @@ def catalogue_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_line_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each set's lines against the width it declares, before trusting field positions."""
-    return sets_of.line_widths(_lines(spark, data_dir), _catalogue(spark, data_dir))
+    return feature_lines.line_widths(_lines(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each numeric attribute, the values that typing silently turns into null."""
-    losses = sets_of.typing_losses(_lines(spark, data_dir))
+    losses = feature_lines.typing_losses(_lines(spark, data_dir))
     catalogue = _catalogue(spark, data_dir)
-    return sets_of.for_numeric_attributes(losses, catalogue, counts=["n_present", "n_lost"])
+    return feature_lines.for_numeric_attributes(losses, catalogue, counts=["n_present", "n_lost"])
 
 
 def feature_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sets' record counts, and show how many tracks each one lacks."""
     sets = feature_sets(_catalogue(spark, data_dir))
-    return sets_of.track_coverage(_lines(spark, data_dir), sets)
+    return feature_lines.track_coverage(_lines(spark, data_dir), sets)
 
 
 def describe_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give descriptive statistics of every numeric attribute of every set, in one scan."""
-    values = sets_of.fields(_lines(spark, data_dir)).withColumn("value", parse_decimal(F.col("text")))
-    described = describe_values(values, "value", by=sets_of.ATTRIBUTE_KEY)
-    return sets_of.for_numeric_attributes(described, _catalogue(spark, data_dir), ["n_values"])
+    values = feature_lines.fields(_lines(spark, data_dir)).withColumn("value", parse_decimal(F.col("text")))
+    described = describe_values(values, "value", by=feature_lines.ATTRIBUTE_KEY)
+    return feature_lines.for_numeric_attributes(described, _catalogue(spark, data_dir), ["n_values"])
 
 
 def correlated_feature_pairs(
@@ -99,7 +99,7 @@ def correlated_feature_pairs(
 ) -> DataFrame:
     """List the strongly correlated attribute pairs within each set, as candidates to drop."""
     sets = feature_sets(_catalogue(spark, data_dir))
-    typed = sets_of.typed_records(_lines(spark, data_dir), sets)
+    typed = feature_lines.typed_records(_lines(spark, data_dir), sets)
     pairs = vector_correlations(typed, "set_no", "feature_values")
     strong = pairs.filter((F.col("a") < F.col("b")) & (F.abs("r") > threshold))
     layouts = small_frame(
@@ -129,7 +129,7 @@ def load_moment_features(
     Raises ``CatalogueError`` if the set has an unknown type or lacks one of the ten features.
     """
     layout = loadable_feature_set(_catalogue(spark, data_dir), MOMENTS_SET)
-    typed = sets_of.typed_moments(_lines(spark, data_dir), layout)
+    typed = feature_lines.typed_moments(_lines(spark, data_dir), layout)
     return Outputs(spark, "load_moment_features", output_dir).write("moments", typed)
 
 
@@ -155,11 +155,11 @@ def load_feature_sets_typed(
     )
     typed, n_refused = in_parallel(
         spark,
-        lambda: store(sets_of.typed_records(lines, sets), partition_by="set_no"),
+        lambda: store(feature_lines.typed_records(lines, sets), partition_by="set_no"),
         lambda: outputs.write("refused_sets", refused).count(),
     )
     tables = {
-        s.name: sets_of.as_catalogue_columns(typed.filter(f"set_no = {no}"), s)
+        s.name: feature_lines.as_catalogue_columns(typed.filter(f"set_no = {no}"), s)
         for no, s in enumerate(sets)
     }
     outputs.report({"tables": _write_sets(outputs, tables), "n_refused_sets": n_refused})
@@ -175,15 +175,15 @@ def load_feature_sets_inferred(
     """
     outputs = Outputs(spark, "load_feature_sets_inferred", output_dir)
     lines = _lines(spark, data_dir)
-    inferred = outputs.write("inferred_types", sets_of.infer_types(lines))
+    inferred = outputs.write("inferred_types", feature_lines.infer_types(lines))
     types = defaultdict(dict)
     for row in collect_small(inferred, MAX_ATTRIBUTES, "columns in all feature sets"):
         types[row.feature_set][row.field_position] = row.spark_type
 
     numbers = small_frame(spark, enumerate(types), "set_no int, feature_set string")
-    by_set = store(sets_of.records(lines).join(numbers, "feature_set"), partition_by="set_no")
+    by_set = store(feature_lines.records(lines).join(numbers, "feature_set"), partition_by="set_no")
     tables = {
-        name: sets_of.as_inferred_columns(by_set.filter(f"set_no = {no}"), types[name])
+        name: feature_lines.as_inferred_columns(by_set.filter(f"set_no = {no}"), types[name])
         for no, name in enumerate(types)
     }
     outputs.report({"tables": _write_sets(outputs, tables)})
@@ -209,7 +209,7 @@ def merge_feature_sets(
     )
     merged, _ = in_parallel(
         spark,
-        partial(outputs.write, "merged_features", sets_of.merge_by_track(lines, sets)),
+        partial(outputs.write, "merged_features", feature_lines.merge_by_track(lines, sets)),
         partial(outputs.write, "merged_columns", columns),
     )
     return merged

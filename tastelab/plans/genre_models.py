@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.functions.labels import is_test, is_train
-from tastelab.models.linear import OneVsRestModel, fit_one_vs_rest
+from tastelab.models.one_vs_rest import OneVsRestModel, fit_one_vs_rest
 from tastelab.operators.encoding import apply_label_index, assemble, class_names, label_index_of
 from tastelab.operators.joins import look_up
 from tastelab.operators.metrics import class_metrics, weighted_metrics
 from tastelab.operators.tracks import GENRE_SPLIT, MODEL_FEATURES
 from tastelab.plans.inputs import read_labelled, read_moments
 from tastelab.sources.tables import read_table
-from tastelab.storage import Outputs, checkpoint
+from tastelab.storage import Outputs, store
 
 __all__ = ["genre_model_metrics", "genre_one_vs_rest", "predict_missing_genres"]
 
@@ -19,17 +19,18 @@ MODEL_FILE = "model.json"
 
 
 def _genre_examples(labelled: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rows with a top genre and all features, labelled by it; and the genres by label."""
+    """The rows with a top genre and all features, labelled and split; and the genres by label."""
     tracks = labelled.select("track_id", *MODEL_FEATURES, "top_genre").dropna(subset="top_genre")
-    tracks = checkpoint(tracks)
+    tracks = store(tracks.withColumn("split", GENRE_SPLIT.column()))
     genres = class_names(tracks, "top_genre")
     index = label_index_of(tracks.sparkSession, genres, "top_genre")
-    return assemble(apply_label_index(tracks, index, "top_genre", "skip"), MODEL_FEATURES), genres
+    examples = apply_label_index(tracks, index, "top_genre", "skip")
+    examples = examples.select("track_id", *MODEL_FEATURES, "top_genre", "label", "split")
+    return assemble(examples, MODEL_FEATURES), genres
 
 
 def _train_and_predict(labelled: DataFrame) -> tuple[OneVsRestModel, DataFrame]:
     examples, genres = _genre_examples(labelled)
-    examples = examples.withColumn("split", GENRE_SPLIT.column())
     model = fit_one_vs_rest(examples.filter(is_train()), genres)
     return model, model.predict(examples).drop("features")
 

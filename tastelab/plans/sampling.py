@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.operators import sampling
-from tastelab.operators.tracks import BINARY_SPLIT, GENRE_SPLIT
+from tastelab.operators.tracks import BINARY_SPLIT, GENRE_SPLIT, RESAMPLE_SEED, SAMPLE_SEED
 from tastelab.plans.inputs import read_labelled
 from tastelab.storage import Outputs, checkpoint
 
@@ -18,9 +18,7 @@ __all__ = [
     "stratified_half_sample",
 ]
 
-# The study's seeds for thinning out and for redrawing rows, and the size of its bootstrap.
-SAMPLE_SEED = 1
-RESAMPLE_SEED = 123
+# The size of the study's bootstrap sample.
 BOOTSTRAP_DRAWS = 379_954
 
 

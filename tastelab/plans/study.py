@@ -19,9 +19,9 @@ from tastelab.operators.metrics import weighted_metrics
 from tastelab.operators.statistics import count_rows
 from tastelab.operators.tracks import MODEL_FEATURES, genre_table, with_label
 from tastelab.plans import feature_sets, inventory, moments
-from tastelab.plans.electronic_models import compare_classifiers
 from tastelab.plans.genre_models import study_genres
 from tastelab.plans.inputs import read_assignments, read_moments
+from tastelab.plans.model_selection import compare_classifiers
 from tastelab.plans.recommender import errors_by_split, train_and_predict
 from tastelab.session import in_parallel
 from tastelab.sources.schemas import SCHEMAS

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tastelab.models.linear import LogisticModel, fit_logistic
 from tastelab.operators.encoding import assemble, is_complete
-from tastelab.operators.feature_sets import typed_moments
+from tastelab.operators.feature_lines import typed_moments
 from tastelab.operators.joins import look_up
-from tastelab.operators.tracks import MODEL_FEATURES, short_moments
-from tastelab.plans.electronic_models import binary_examples
+from tastelab.operators.tracks import MODEL_FEATURES, binary_examples, short_moments
 from tastelab.plans.inputs import read_labelled, read_moments
 from tastelab.sources.catalogue import loadable_feature_set
 from tastelab.sources.schemas import MOMENT_FEATURES, MOMENTS_SET

@@ -2,15 +2,24 @@
 
 import math
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tastelab.models import trees
-from tastelab.models.linear import LogisticModel, OneVsRestModel, fit_logistic, fit_one_vs_rest
+from tastelab.models.linear import LogisticModel, fit_logistic
+from tastelab.models.one_vs_rest import OneVsRestModel, fit_one_vs_rest
 from tastelab.operators.tracks import MODEL_FEATURES
-from tastelab.plans import electronic_models, feature_sets_sql, genre_models, genres_sql
+from tastelab.plans import (
+    electronic_models,
+    feature_sets_sql,
+    genre_models,
+    genres_sql,
+    model_selection,
+)
 from tastelab.plans.inputs_sql import LABELLED, MOMENTS, bucket
 from tests import brute_force, made_up
 from tests.comparing import assert_matches_sql, report_in, rows_of, run_sql, sql_frame
@@ -61,7 +70,7 @@ def test_coefficients_are_at_the_minimum(spark, request, data):
     examples = sql_frame(data_dir, f"FROM {EXAMPLES}")
     terms = electronic_models.logistic_coefficients(spark, data_dir).toPandas().set_index("term")
     expected = brute_force.fit_logistic(matrix(examples), examples.label.to_numpy())
-    assert list(terms.weight[[*MODEL_FEATURES, "intercept"]]) == pytest.approx(expected, rel=1e-5)
+    assert list(terms.weight[[*MODEL_FEATURES, "intercept"]]) == pytest.approx(expected, rel=1e-7)
     assert set(terms.n_examples) == {len(examples)}
 
 
@@ -72,7 +81,8 @@ def test_coefficients_of_constant_features_and_of_a_single_label(spark, tmp_path
     data_dir = made_up.write_tables(
         tmp_path, moment_features=features, track_genres=labels, track_top_genres=labels
     )
-    weights = dict(electronic_models.logistic_coefficients(spark, data_dir).drop("n_examples").collect())
+    terms = electronic_models.logistic_coefficients(spark, data_dir)
+    weights = dict(terms.drop("n_examples").collect())
     if "Electronic" in genres:
         assert weights["sd1"] > 0 and [weights[name] for name in MODEL_FEATURES[1:]] == [0] * 4
     else:
@@ -80,7 +90,8 @@ def test_coefficients_of_constant_features_and_of_a_single_label(spark, tmp_path
 
 
 def test_balanced_training_is_near_a_class_weighted_fit(spark, small_dir, tmp_path):
-    rows, train, _ = sides(electronic_models.electronic_balanced_training(spark, small_dir, tmp_path))
+    result = electronic_models.electronic_balanced_training(spark, small_dir, tmp_path)
+    rows, train, _ = sides(result)
     sizes = train.label.value_counts()
     weights = 1 / sizes[train.label].to_numpy()
     model = brute_force.fit_logistic(matrix(train), train.label.to_numpy(), weights=weights)
@@ -92,7 +103,8 @@ def test_balanced_training_is_near_a_class_weighted_fit(spark, small_dir, tmp_pa
 
 
 def test_decision_tree_scores_are_shares_of_unpruned_leaves(spark, small_dir, tmp_path):
-    rows, train, test = sides(electronic_models.electronic_decision_tree(spark, small_dir, tmp_path))
+    result = electronic_models.electronic_decision_tree(spark, small_dir, tmp_path)
+    rows, train, test = sides(result)
     shares = train.groupby("score").label.mean()
     assert shares.to_numpy() == pytest.approx(shares.index.to_numpy())
     assert set(rows.score) == set(train.score)
@@ -103,7 +115,9 @@ def test_decision_tree_scores_are_shares_of_unpruned_leaves(spark, small_dir, tm
     assert report_in(tmp_path)["test"]["weighted_recall"] == pytest.approx(accuracy)
 
 
-def test_random_forest_ranks_as_well_as_an_independent_one(spark, small_dir):
+@pytest.mark.parametrize("units", [trees.BAGGING_UNITS, 100])
+def test_random_forest_ranks_as_well_as_an_independent_one(spark, small_dir, monkeypatch, units):
+    monkeypatch.setattr(trees, "BAGGING_UNITS", units)
     rows, train, test = sides(electronic_models.electronic_random_forest(spark, small_dir))
     theirs = brute_force.forest_scores(matrix(train), train.label.to_numpy(), matrix(test))
     assert rows.score.between(0, 1).all()
@@ -113,27 +127,77 @@ def test_random_forest_ranks_as_well_as_an_independent_one(spark, small_dir):
 
 
 def test_a_forest_does_not_depend_on_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(trees, "COPIES_PER_PIECE", 7)
+    monkeypatch.setattr(trees, "BAGGING_UNITS", 43)
     monkeypatch.setattr(trees, "partitions_for", lambda *_: 3)
     numbers = spark.range(300).selectExpr("double(greatest(id, 100)) AS x")
-    examples = numbers.selectExpr("array(x % 17, x % 5) AS features", "int(x % 3 = 0) AS label")
+    examples = numbers.selectExpr("x % 17 AS a", "x % 5 AS b", "int(x % 3 = 0) AS label")
     first, second = (
-        rows_of(trees.fit_forest(examples.repartition(n), trees=5).score(examples)) for n in (1, 6)
+        rows_of(trees.fit_forest(examples.repartition(n), ["a", "b"], trees=5).score(examples))
+        for n in (1, 6)
     )
     assert first == second
-    assert trees.fit_tree(examples, depth=0).score(examples).first().score == pytest.approx(66 / 300)
+    stump = trees.fit_tree(examples, ["a", "b"], depth=0)
+    assert stump.score(examples).first().score == pytest.approx(66 / 300)
+
+
+def test_a_tree_uses_no_more_bins_than_it_is_given(spark):
+    examples = spark.range(2000).selectExpr("id AS x", "int(hash(id) > 0) AS label")
+    scores = trees.fit_tree(examples, ["x"], bins=8).score(examples).groupBy("score").count()
+    assert all(row["count"] % 250 == 0 for row in scores.collect()) and scores.count() > 4
+
+
+def test_a_saved_forest_scores_without_this_library(spark, tiny_dir, tmp_path):
+    model_dir = str(tmp_path / "forest")
+    job = electronic_models.electronic_random_forest
+    scored = job(spark, tiny_dir, trees=5, model_dir=model_dir)
+    tracks = scored.drop("score", "prediction")
+    assert rows_of(trees.TreeModel.load(model_dir).score(tracks)) == rows_of(scored)
+    plain = PipelineModel.load(model_dir).transform(tracks)
+    assert rows_of(plain.select("track_id", "score")) == rows_of(scored.select("track_id", "score"))
+
 
+def test_the_forest_relies_on_the_feature_that_tells_the_genre(spark, tmp_path):
+    labels = [(f"T{n}", "Electronic" if n < 40 else "Jazz") for n in range(200)]
+    features = [(f"T{n}", n % 7, *[1] * 4, n, *[n % 3] * 4) for n in range(200)]
+    data_dir = made_up.write_tables(
+        tmp_path, moment_features=features, track_genres=labels, track_top_genres=labels
+    )
+    shares = dict(electronic_models.forest_feature_importance(spark, data_dir).collect())
+    assert sum(shares.values()) == pytest.approx(1) and set(shares) == set(MODEL_FEATURES)
+    assert shares["a1"] > 0.8 and shares["sd5"] == 0
 
-@pytest.mark.parametrize("fit", [fit_logistic, trees.fit_tree, trees.fit_forest])
+
+@pytest.mark.parametrize(
+    "fit",
+    [fit_logistic, *(partial(fit, features=["id"]) for fit in (trees.fit_tree, trees.fit_forest))],
+)
 @pytest.mark.parametrize(("n_rows", "label", "score"), [(30, 0, 0.0), (30, 1, 1.0), (0, 1, None)])
 def test_fitting_on_one_label_or_on_nothing(spark, fit, n_rows, label, score):
-    rows = spark.range(30).select(F.array(F.col("id") * 1.0).alias("features"))
+    rows = spark.range(30).withColumn("features", F.array(F.col("id") * 1.0))
     model = fit(rows.limit(n_rows).withColumn("label", F.lit(label)))
     assert {row.score for row in model.score(rows).collect()} == {score}
 
 
+def test_penalty_search_cross_validates_on_the_train_side(spark, small_dir):
+    searched = model_selection.logistic_penalty_search(spark, small_dir, penalties=(0.0, 0.3))
+    sql = f"SELECT *, {bucket(model_selection.FOLD_SEED, 'track_id')} % 3 AS fold FROM {EXAMPLES}"
+    train = sql_frame(small_dir, f"{sql} WHERE {bucket(5, 'track_id')} < 750")
+    results = rows_of(searched)
+    assert [row[0] for row in results] == [0.0, 0.3]
+    for penalty, n_scored, log_loss, area in results:
+        losses, areas = [], []
+        for fold, held_out in train.groupby("fold"):
+            rest = train[train.fold != fold]
+            model = brute_force.fit_logistic(matrix(rest), rest.label.to_numpy(), penalty)
+            scores = probabilities(model, held_out)
+            losses += list(-np.log(np.where(held_out.label, scores, 1 - scores)))
+            areas.append(brute_force.roc_area(scores, held_out.label))
+        assert n_scored == len(train)
+        assert (log_loss, area) == pytest.approx((np.mean(losses), np.mean(areas)), abs=1e-4)
+
+
 def test_classifier_comparison(spark, small_dir, tmp_path):
-    result = electronic_models.electronic_classifier_comparison(spark, small_dir, tmp_path)
+    result = model_selection.electronic_classifier_comparison(spark, small_dir, tmp_path)
     models = {row.model: row for row in result.collect()}
     sql = f"SELECT *, {bucket(5, 'track_id')} < 750 AS is_train FROM {EXAMPLES}"
     half = sql_frame(small_dir, f"{sql} WHERE {bucket(1, 'track_id')} < 500 ORDER BY ALL")
@@ -147,10 +211,12 @@ def test_classifier_comparison(spark, small_dir, tmp_path):
     }
     assert set(models) == set(scores)
     for name, row in models.items():
-        assert (row.n_train, row.n_test, row.n_test_positive) == (len(y), len(test), test.label.sum())
+        assert (row.n_train, row.n_test) == (len(train), len(test))
+        assert row.n_test_positive == test.label.sum()
         assert row.accuracy == pytest.approx(((scores[name] > 0.5) == test.label).mean(), abs=0.05)
         if name != "tree":
-            assert row.auroc == pytest.approx(brute_force.roc_area(scores[name], test.label), abs=0.03)
+            area = brute_force.roc_area(scores[name], test.label)
+            assert row.auroc == pytest.approx(area, abs=0.03)
     assert models["majority"].weighted_precision == pytest.approx(models["majority"].accuracy ** 2)
     assert "intercept" in report_in(tmp_path)["logistic_coefficients"]
 
@@ -158,7 +224,8 @@ def test_classifier_comparison(spark, small_dir, tmp_path):
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
 def test_each_feature_set_gets_its_own_model(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    compared = {row[0]: row[1:] for row in electronic_models.feature_set_model_comparison(spark, data_dir).collect()}
+    result = model_selection.feature_set_model_comparison(spark, data_dir)
+    compared = {row[0]: row[1:] for row in result.collect()}
     examples = sql_frame(
         data_dir,
         f"""SELECT feature_set, CAST(feature_values AS DOUBLE[]) AS x,
@@ -223,10 +290,12 @@ def test_missing_genres_are_proposed_by_the_saved_model(spark, small_dir, tmp_pa
     assert (rows.predicted_genre == theirs).mean() > 0.98
 
     monkeypatch.delattr(genre_models, "fit_one_vs_rest")
-    again = genre_models.predict_missing_genres(spark, small_dir, model_path=f"{tmp_path}/model.json")
+    saved = f"{tmp_path}/model.json"
+    again = genre_models.predict_missing_genres(spark, small_dir, model_path=saved)
     assert rows_of(again) == rows_of(proposed)
 
 
 def test_nothing_is_proposed_without_examples(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, moment_features=[("'A'", *range(10))])
-    assert rows_of(genre_models.predict_missing_genres(spark, data_dir)) == [("A", 0, 4, 5, 6, 9, None)]
+    proposed = genre_models.predict_missing_genres(spark, data_dir)
+    assert rows_of(proposed) == [("A", 0, 4, 5, 6, 9, None)]
