@@ -39,16 +39,16 @@ def count_fields(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit(""))) + 1
 
 
-def field_at(line: Column, position: Column) -> Column:
-    """The space-trimmed field at a position counted from 1; null if the line is shorter."""
-    return F.trim(F.get(split_fields(line), position - 1))
+def field_at(fields: Column, position: Column) -> Column:
+    """The space-trimmed field at a position counted from 1; null if there are fewer fields."""
+    return F.trim(F.get(fields, position - 1))
 
 
-def fields_at(line: Column, positions: Column) -> Column:
-    """The space-trimmed fields at an array of positions, with nulls where the line is shorter."""
+def fields_at(fields: Column, positions: Column) -> Column:
+    """The space-trimmed fields at an array of positions, with nulls where there are fewer."""
 
-    def pick(fields: Column) -> Column:
-        return F.transform(positions, lambda position: F.trim(F.get(fields, position - 1)))
+    def pick(split: Column) -> Column:
+        return F.transform(positions, lambda position: field_at(split, position))
 
-    # As the argument of a lambda, the line is split once rather than once for every position.
-    return F.transform(F.array(split_fields(line)), pick)[0]
+    # As the argument of a lambda, the fields are computed once rather than for every position.
+    return F.transform(F.array(fields), pick)[0]

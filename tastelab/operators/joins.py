@@ -67,6 +67,17 @@ def look_up(
     return _join(rows, [(table, how)], key, owners)
 
 
+def gather_by_key(rows: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """Shuffle the rows of each key to one task, except that those of a hot key stay spread out.
+
+    This pays before an aggregation whose sums are wider than its rows: tasks that see each key only
+    once would combine nothing and shuffle more than they read.
+    """
+    hot_keys = list(_hot_key_owners([rows if keys_like is None else keys_like], key))
+    salt = F.when(_is_among(key, hot_keys), F.spark_partition_id())
+    return rows.withColumn(_SALT, salt).repartition(key, _SALT).drop(_SALT)
+
+
 def _hot_key_owners(tables: Sequence[DataFrame], key: str) -> dict[Any, int]:
     """Each hot key with the index of the table that has the most rows of it."""
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)

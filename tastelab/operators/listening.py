@@ -7,14 +7,16 @@ than any other.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastelab.frames import union_all
 from tastelab.functions.aggregates import total
 from tastelab.functions.labels import HashSplit
 from tastelab.functions.numbers import parse_bigint, ratio
 from tastelab.functions.text import fixed_width_field
 from tastelab.operators.joins import look_up
+from tastelab.operators.ordering import top_n
 from tastelab.storage import measured
 
 # Where a line of a match report has its ids: "ERROR: <SONG TRACK> artist - title != ...".
@@ -103,6 +105,37 @@ def distinct_songs_per_user(triplets: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(F.count("*").alias("n_songs"))
 
 
+def extreme_counts(plays: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows by ``plays`` and by the text of ``play_count``, rising and falling.
+
+    A scan of the counts alone finds the at most ``n`` values in each of the four lists. One full
+    scan then picks out their rows, and each task passes on no more than ``n`` per list.
+    """
+    sort_columns = {"numeric": "plays", "text": "play_count"}
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(n))))
+    counts = plays.groupBy("plays", "play_count").count().withColumn("copy", copies)
+    heads = union_all(
+        top_n(counts, [ordered(column)], n).selectExpr(
+            f"'{sort_by}' AS sort_by",
+            f"'{direction}' AS direction",
+            f"string({column}) AS value",
+            "rank_no",
+        )
+        for sort_by, column in sort_columns.items()
+        for direction, ordered in (("asc", F.asc), ("desc", F.desc))
+    )
+    places = heads.groupBy("sort_by", "direction", "value").agg(F.min("rank_no").alias("place"))
+
+    values = ", ".join(f"'{name}', string({column})" for name, column in sort_columns.items())
+    candidates = plays.selectExpr("*", f"stack(2, {values}) AS (sort_by, value)").join(
+        F.broadcast(places), ["sort_by", "value"]
+    )
+    in_list = Window.partitionBy("sort_by", "direction").orderBy("place", *plays.columns)
+    ranked = candidates.withColumn("rank_no", F.row_number().over(in_list))
+    listed = ranked.filter(F.col("rank_no") <= n)
+    return listed.select("sort_by", "direction", "rank_no", *plays.columns)
+
+
 def aggregate_by_each(frame: DataFrame, keys: Mapping[str, str], *aggregates: Column) -> DataFrame:
     """Aggregate by each of several columns on its own, in one scan and one shuffle.
 

@@ -58,7 +58,8 @@ def catalogue_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("attr_type") == name, data_type.simpleString())
         for name, data_type in CATALOGUE_TYPES.items()
     )
-    field = F.struct("attr_position", "attr_name", F.coalesce(*known, F.lit("unknown")).alias("type"))
+    field_type = F.coalesce(*known, F.lit("unknown"))
+    field = F.struct("attr_position", "attr_name", field_type.alias("type"))
     sets = _catalogue(spark, data_dir).groupBy("feature_set")
     return sets.agg(F.sort_array(F.collect_list(field)).alias("fields")).selectExpr(
         "feature_set",
@@ -89,9 +90,11 @@ def feature_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give descriptive statistics of every numeric attribute of every set, in one scan."""
-    values = feature_lines.fields(_lines(spark, data_dir)).withColumn("value", parse_decimal(F.col("text")))
+    fields = feature_lines.fields(_lines(spark, data_dir))
+    values = fields.withColumn("value", parse_decimal(F.col("text")))
     described = describe_values(values, "value", by=feature_lines.ATTRIBUTE_KEY)
-    return feature_lines.for_numeric_attributes(described, _catalogue(spark, data_dir), ["n_values"])
+    catalogue = _catalogue(spark, data_dir)
+    return feature_lines.for_numeric_attributes(described, catalogue, counts=["n_values"])
 
 
 def correlated_feature_pairs(
@@ -105,7 +108,7 @@ def correlated_feature_pairs(
     layouts = small_frame(
         spark,
         [
-            (no, s.name, [a.position for a in s.numeric], [a.name for a in s.numeric])
+            (no, s.name, s.numeric_positions, [attribute.name for attribute in s.numeric])
             for no, s in enumerate(sets)
         ],
         "set_no int, feature_set string, positions array<int>, names array<string>",
@@ -181,7 +184,7 @@ def load_feature_sets_inferred(
         types[row.feature_set][row.field_position] = row.spark_type
 
     numbers = small_frame(spark, enumerate(types), "set_no int, feature_set string")
-    by_set = store(feature_lines.records(lines).join(numbers, "feature_set"), partition_by="set_no")
+    by_set = store(lines.join(numbers, "feature_set"), partition_by="set_no")
     tables = {
         name: feature_lines.as_inferred_columns(by_set.filter(f"set_no = {no}"), types[name])
         for no, name in enumerate(types)

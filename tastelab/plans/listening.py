@@ -7,7 +7,7 @@ first, so they are the same on every run.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastelab.frames import small_frame, union_all
+from tastelab.frames import small_frame
 from tastelab.functions.aggregates import count_values
 from tastelab.operators import listening
 from tastelab.operators.listening import FREQUENT_PLAYS, RATING_PLAYS
@@ -149,14 +149,7 @@ def extreme_play_counts(
     The text order, in which '100' precedes '6', is what sorting the untyped column gives.
     """
     plays = listening.played_more_than(_triplets(spark, data_dir), above)
-    ties = ["user_id", "song_id", "play_count"]
-    return union_all(
-        top_n(plays, [ordered(column), *ties], n).select(
-            F.lit(sort_by).alias("sort_by"), F.lit(direction).alias("direction"), "*"
-        )
-        for sort_by, column in (("numeric", "plays"), ("text", "play_count"))
-        for direction, ordered in (("asc", F.asc), ("desc", F.desc))
-    )
+    return listening.extreme_counts(plays, n)
 
 
 def play_threshold_funnel(

@@ -49,6 +49,10 @@ class FeatureSet:
     def textual(self) -> list[Attribute]:
         return [attribute for attribute in self.attributes if not attribute.is_numeric]
 
+    @property
+    def numeric_positions(self) -> list[int]:
+        return [attribute.position for attribute in self.numeric]
+
     @property
     def id_position(self) -> int:
         return self.attributes[-1].position

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tastelab.frames import small_frame, union_all
 from tastelab.functions.numbers import parse_decimal
-from tastelab.functions.text import empty_to_null, field_at, fields_at, is_blank
+from tastelab.functions.text import empty_to_null, field_at, fields_at, is_blank, split_fields
 from tastelab.sources.catalogue import loadable_feature_set
 from tastelab.sources.files import read_csv, read_lines, read_tsv
 from tastelab.sources.schemas import MOMENT_ATTRIBUTES, MOMENTS_SET, SCHEMAS
@@ -105,10 +105,11 @@ def read_moment_features(spark: SparkSession, delivery: str) -> DataFrame:
     layout = loadable_feature_set(read_catalogue(spark, delivery), MOMENTS_SET)
     positions = F.lit(layout.positions_of(MOMENT_ATTRIBUTES.values()))
     line = F.col("raw_line")
+    fields = split_fields(line)
     lines = read_lines(spark, dataset_folders(spark, delivery)[f"{FEATURES}/{MOMENTS_SET}"])
     typed = lines.filter(~is_blank(line)).select(
-        empty_to_null(field_at(line, F.lit(layout.id_position))).alias("raw_track_id"),
-        F.transform(fields_at(line, positions), parse_decimal).alias("values"),
+        empty_to_null(field_at(fields, F.lit(layout.id_position))).alias("raw_track_id"),
+        F.transform(fields_at(fields, positions), parse_decimal).alias("values"),
     )
     values = (F.col("values")[index] for index in range(len(MOMENT_ATTRIBUTES)))
     return typed.select("raw_track_id", *values).toDF(*SCHEMAS["moment_features"].names)

@@ -29,6 +29,9 @@ NUMERIC_TYPE_NAMES = tuple(
     name for name, data_type in CATALOGUE_TYPES.items() if isinstance(data_type, DecimalType)
 )
 
+# What a well-formed id of each kind looks like.
+ID_PATTERNS = {"user_id": "[0-9a-f]{40}", "song_id": "SO[0-9A-Z]{16}", "track_id": "TR[0-9A-Z]{16}"}
+
 # The tables that give tracks a label, with the name of the label column in each.
 LABEL_TABLES = {"track_genres": "genre", "track_top_genres": "top_genre", "track_styles": "style"}
 

@@ -80,7 +80,10 @@ def test_unquote_removes_every_quote_and_then_trims(spark):
 
 
 def test_fields_at_keeps_its_length_on_short_lines(spark):
-    picked = evaluate(spark, lambda x: text.fields_at(x, F.lit([3, 1])), ["a, b , c ,d", "a", ",,"])
+    def pick(line):
+        return text.fields_at(text.split_fields(line), F.lit([3, 1]))
+
+    picked = evaluate(spark, pick, ["a, b , c ,d", "a", ",,"])
     assert picked == [["c", "a"], [None, "a"], ["", ""]]
 
 

@@ -51,3 +51,8 @@ def test_labels_need_neither_python_nor_the_feature_columns(spark, tiny_dir, job
 def test_cleaning_does_not_shuffle_the_triplets(spark, tiny_dir):
     plan = physical_plan(cleaning.clean_triplets_keep_accepted(spark, tiny_dir))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
+def test_four_rankings_read_the_ids_once_and_shuffle_only_winners(spark, tiny_dir):
+    plan = physical_plan(listening.extreme_play_counts(spark, tiny_dir))
+    assert plan.count("FileScan parquet [user_id") == 1 and "row_number(), 10, Partial" in plan
