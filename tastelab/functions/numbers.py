@@ -11,7 +11,7 @@ FEATURE_TYPE = "decimal(18,9)"
 # non-ASCII digits. In these patterns \s is ASCII white space and \z the very end of the text.
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 INTEGER_PATTERN = r"^[+-]?+[0-9]++\z"
-PADDED_INTEGER_PATTERN = r"^\s*+[+-]?+[0-9]++\s*+\z"
+BIGINT_PATTERN = r"^\s*+[+-]?+0*[0-9]{1,19}+\s*+\z"
 DECIMAL_PATTERN = rf"^{_MANTISSA}(?:[eE][+-]?+[0-9]++)?\z"
 MODEST_EXPONENT_PATTERN = rf"^{_MANTISSA}(?:[eE][+-]?+[0-2]?[0-9])?\z"
 
@@ -20,7 +20,7 @@ def parse_bigint(text: Column) -> Column:
     """A 64-bit integer: optional sign, ASCII digits, outer white space ignored. Else null."""
     # Most counts are a single digit, which is several times cheaper to see without the pattern.
     is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
-    return F.when(is_digit | text.rlike(PADDED_INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.when(is_digit | text.rlike(BIGINT_PATTERN), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:

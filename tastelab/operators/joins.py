@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import union_all, will_broadcast
 
-HOT_KEY_ROWS = 50_000
-SAMPLED_ROWS_PER_HOT_KEY = 25
+# A key is hot if it has this many rows and fills this share of an average shuffle partition.
+HOT_KEY_ROWS = 5_000
+HOT_SHARE_OF_PARTITION = 0.1
+SAMPLED_ROWS_PER_HOT_KEY = 15
 # Any key beyond these holds at most a thousandth of the rows and is joined without salt.
 MAX_SALTED_KEYS = 1_000
 
@@ -85,10 +87,18 @@ def _hot_key_owners(tables: Sequence[DataFrame], key: str) -> dict[Any, int]:
         table.select(F.col(key).alias("key"), F.lit(index).alias("owner")).sample(fraction, index)
         for index, table in enumerate(tables)
     )
-    counts = sample.groupBy("key", "owner").count()
-    hot = counts.filter(F.col("count") >= fraction * HOT_KEY_ROWS)
-    hottest = hot.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
-    return {row.key: row.owner for row in reversed(hottest)}
+    # The row without an owner counts the whole sample, and so comes first.
+    counts = sample.groupingSets([["key", "owner"], []], "key", "owner").count()
+    frequent = counts.filter(F.col("count") >= fraction * HOT_KEY_ROWS)
+    largest = frequent.orderBy(F.desc("count"), "owner").limit(1 + MAX_SALTED_KEYS).collect()
+    if not largest:
+        return {}
+    enough = HOT_SHARE_OF_PARTITION * largest[0]["count"] / _shuffle_partitions(sample)
+    return {row.key: row.owner for row in reversed(largest[1:]) if row["count"] >= enough}
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, int]) -> DataFrame:
@@ -104,7 +114,7 @@ def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, in
 def _join_salted(
     base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, int]
 ) -> DataFrame:
-    n_salts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = _shuffle_partitions(base)
     is_hot = _is_among(key, list(owners))
 
     def owned_by(index: int) -> Column:

@@ -40,11 +40,11 @@ def distinct_attribute_names(
     """
     folder = f"{data_dir}/{delivery.ATTRIBUTES}"
     attributes = delivery.read_attribute_folder(spark, folder)
-    first = list_names(spark, folder)[0]
-    single = delivery.read_attribute_file(spark, f"{folder}/{first}", attributes.schema)
-    Outputs(spark, "distinct_attribute_names", output_dir).report(
-        {"first_file": first, "n_attributes": single.count()}
-    )
+    if names := list_names(spark, folder):
+        single = delivery.read_attribute_file(spark, f"{folder}/{names[0]}", attributes.schema)
+        Outputs(spark, "distinct_attribute_names", output_dir).report(
+            {"first_file": names[0], "n_attributes": single.count()}
+        )
     return (
         attributes.withColumn("file", F.input_file_name())
         .fillna("")

@@ -190,7 +190,10 @@ def approx_listeners_per_song(
     a short list while a song has few listeners, which keeps the long tail cheap to shuffle.
     """
     listener = F.when(F.isnotnull("user_id"), F.xxhash64("user_id"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(listener, precision))
+    sketch = F.hll_sketch_agg(listener, precision)
+    # A sketch that was never merged estimates from the order of its updates. Merged with itself,
+    # it gives the same figure for any order, partitioning and repetition of the rows.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     songs = _triplets(spark, data_dir).groupBy("song_id")
     return songs.agg(F.count("*").alias("n_rows"), estimate.alias("approx_users"))
 

@@ -33,6 +33,7 @@ ATTRIBUTES = "attributes"
 FEATURES = "features"
 
 ATTRIBUTE_COLUMNS = ("attr_name", "attr_type")
+ATTRIBUTE_FILE_SCHEMA = StructType([SCHEMAS["attribute_catalogue"][c] for c in ATTRIBUTE_COLUMNS])
 # A line id has the number of its file above this many bits, and its place in the file below.
 PLACE_BITS = 40
 
@@ -55,11 +56,15 @@ def dataset_folders(spark: SparkSession, delivery: str) -> dict[str, str]:
 
 def read_attribute_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All attribute files at once, read as text without a declared schema and then named."""
+    if not list_names(spark, folder):
+        return small_frame(spark, [], ATTRIBUTE_FILE_SCHEMA)
     untyped = read_csv(spark, folder, line_breaks_in_values=True)
     return untyped.select(*untyped.columns[:2]).toDF(*ATTRIBUTE_COLUMNS)
 
 
-def read_attribute_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_attribute_file(
+    spark: SparkSession, path: str, schema: StructType = ATTRIBUTE_FILE_SCHEMA
+) -> DataFrame:
     """One set's attribute file, with each record's ``attr_position`` in it."""
     records = read_csv(spark, path, schema, line_breaks_in_values=True).coalesce(1)
     position = (F.monotonically_increasing_id() + 1).cast("int")
@@ -68,13 +73,11 @@ def read_attribute_file(spark: SparkSession, path: str, schema: StructType) -> D
 
 def read_catalogue(spark: SparkSession, delivery: str) -> DataFrame:
     """The attribute files of all sets as one catalogue."""
-    schema = SCHEMAS["attribute_catalogue"]
-    file_schema = StructType([schema[name] for name in ATTRIBUTE_COLUMNS])
     files = (
-        read_attribute_file(spark, path, file_schema).withColumn("feature_set", F.lit(name))
+        read_attribute_file(spark, path).withColumn("feature_set", F.lit(name))
         for name, path in _sets_in(spark, f"{delivery}/{ATTRIBUTES}").items()
     )
-    return union_all([small_frame(spark, [], schema), *files])
+    return union_all([small_frame(spark, [], SCHEMAS["attribute_catalogue"]), *files])
 
 
 def read_feature_lines(spark: SparkSession, delivery: str) -> DataFrame:

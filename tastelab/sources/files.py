@@ -69,8 +69,11 @@ def read_csv(
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write headerless comma-separated files to a new folder; an existing one is refused."""
-    writer = frame.write.options(**CSV_DIALECT, lineSep="\n").mode("errorifexists")
+    """Write headerless comma-separated files to a new folder; an existing one is refused.
+
+    Every value is quoted, or readers would drop a byte order mark at the start of a file's first.
+    """
+    writer = frame.write.options(**CSV_DIALECT, lineSep="\n", quoteAll=True).mode("errorifexists")
     writer.save(path, format="csv", partitionBy=partition_by)
 
 

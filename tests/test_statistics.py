@@ -59,7 +59,8 @@ def test_correlation_copes_with_offsets_tiny_scales_and_constants(spark, method)
         "flat": np.full(500, 0.1),
     }
     expected = pd.DataFrame(columns).corr(method)
-    for a, b, n_rows, r in correlation_matrix(frame_of(spark, **columns), list(columns), method).collect():
+    matrix = correlation_matrix(frame_of(spark, **columns), list(columns), method)
+    for a, b, n_rows, r in matrix.collect():
         assert n_rows == 500
         assert r is None if "flat" in (a, b) else r == pytest.approx(expected[a][b], abs=1e-7)
 
@@ -151,6 +152,19 @@ def test_listener_estimates_are_near_the_true_counts(spark, request, data):
         assert [n_rows, pytest.approx(estimate, rel=0.09, abs=2)] == truth[song]
 
 
+def test_listener_estimates_ignore_order_partitioning_and_repeats(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr(
+        "string(id) AS user_id", "string(int(sqrt(id / 50))) AS song_id", "'1' AS play_count"
+    )
+    layouts = {"once": rows.coalesce(1), "mixed": rows.union(rows.limit(9_000)).repartition(7)}
+    estimates = []
+    for name, triplets in layouts.items():
+        triplets.write.parquet(str(tmp_path / name / "triplets.parquet"))
+        songs = listening.approx_listeners_per_song(spark, tmp_path / name)
+        estimates.append(rows_of(songs.drop("n_rows")))
+    assert estimates[0] == estimates[1]
+
+
 @pytest.mark.parametrize("data", DATA_DIRS)
 def test_play_quantiles_are_members_at_the_right_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
