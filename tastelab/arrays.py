@@ -1,4 +1,4 @@
-"""Viewing Arrow list columns as NumPy matrices inside tasks."""
+"""Turning Arrow list columns into NumPy matrices and back, inside tasks."""
 
 from collections.abc import Iterable, Iterator
 
@@ -13,6 +13,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 def matrices_by_group(
     batches: Iterable[pa.RecordBatch], group: str, vectors: str
 ) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:

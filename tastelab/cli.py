@@ -1,18 +1,23 @@
-"""The command line: ``python -m tastelab <job> ...``, with each job's parameters as options."""
+"""The command line: ``python -m tastelab <job> ...``, with each job's parameters as options.
+
+An option takes its type and default from the job's signature. A parameter that is a dataclass,
+such as the recommender's settings, becomes an option for each of its fields.
+"""
 
 import argparse
 import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass
+from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from tastelab import plans, streaming
 from tastelab.session import build_session
 from tastelab.storage import write_table
-from tastelab.streaming.arrivals import FILE_FORMATS, Arrivals
 
 Job = Callable[..., DataFrame]
 
@@ -27,30 +32,62 @@ def all_jobs() -> dict[str, Job]:
     return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-    if parameter.annotation is Arrivals:
-        command.add_argument(flag, required=True, help="the folder in which files arrive")
-        command.add_argument("--file-format", choices=FILE_FORMATS, default=Arrivals.file_format)
-        command.add_argument("--files-per-batch", type=int)
-        command.add_argument("--interval", help="keep running, e.g. '1 minute'")
-    elif default is parameter.empty or default is None:
-        command.add_argument(flag, required=default is not None)
-    elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="+", type=type(default[0]), default=default)
+def _parameters(job: Job) -> list[inspect.Parameter]:
+    """A job's parameters after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, dest: str) -> None:
+    origin, kinds = get_origin(parameter.annotation), get_args(parameter.annotation)
+    if origin is Literal:
+        reading = {"choices": kinds}
     else:
-        command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        reading = {
+            "type": kinds[0] if kinds else parameter.annotation,
+            "nargs": "+" if origin is tuple else None,
+            "metavar": parameter.name.upper(),
+        }
+    if parameter.default is parameter.empty:
+        reading["required"] = True
+    elif parameter.default is not None:
+        reading |= {"default": parameter.default, "help": "default: %(default)s"}
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", dest=dest, **reading)
+
+
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if not is_dataclass(parameter.annotation):
+        _add_option(command, parameter, parameter.name)
+        return
+    command.epilog = inspect.getdoc(parameter.annotation)
+    for field in inspect.signature(parameter.annotation).parameters.values():
+        default = getattr(parameter.default, field.name, field.default)
+        # The one field that must be given goes by the parameter's name, as in --arrivals.
+        name = parameter.name if default is field.empty else field.name
+        option = field.replace(name=name, default=default)
+        _add_option(command, option, f"{parameter.name}.{field.name}")
+
+
+def _argument(parameter: inspect.Parameter, options: Mapping[str, Any]) -> Any:
+    kind = parameter.annotation
+    if not is_dataclass(kind):
+        return options[parameter.name]
+    return kind(*(options[f"{parameter.name}.{field.name}"] for field in fields(kind)))
 
 
-def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand for each job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tastelab")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in sorted(jobs.items()):
-        about = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0].replace("%", "%%"),
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        for parameter in _parameters(job):
+            _add_options(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
@@ -60,15 +97,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save and print its result as asked."""
     jobs = all_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
-    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
-    if "arrivals" in options:
-        pace = {name: options.pop(name) for name in ("file_format", "files_per_batch", "interval")}
-        options["arrivals"] = Arrivals(options["arrivals"], **pace)
+    job = jobs[options["job"]]
+    arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tastelab").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if save:
-        result = write_table(result, save)
-    if show:
-        result.show(show, truncate=False)
+    result = job(build_session(), **arguments)
+    if options["save"]:
+        result = write_table(result, options["save"])
+    if options["show"]:
+        result.show(options["show"], truncate=False)

@@ -44,7 +44,11 @@ def with_every_name(
     return every.join(summary, column, "left").fillna(0, list(counts))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a table's size: close for files, far too high after a join."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def will_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether a table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -121,7 +121,8 @@ def score_together(rows: DataFrame, models: Mapping[Problem, LogisticModel]) ->
     )
     terms = F.zip_with("features", "_weights", lambda value, weight: value * weight)
     margin = F.aggregate(terms, "_intercept", lambda so_far, term: so_far + term)
-    return rows.join(table, "group").select(*rows.columns, "penalty", margin.alias("margin"))
+    paired = rows.join(F.broadcast(table), "group")
+    return paired.select(*rows.columns, "penalty", margin.alias("margin"))
 
 
 def _scalings(examples: DataFrame) -> dict[int, _Scaling]:

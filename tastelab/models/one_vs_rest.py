@@ -11,6 +11,10 @@ from tastelab.models.linear import LogisticModel
 from tastelab.models.newton import Problem, fit_together
 from tastelab.storage import read_json, write_json
 
+# The study's settings for the genre model.
+ITERATIONS = 10
+TOLERANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class OneVsRestModel:
@@ -41,7 +45,10 @@ class OneVsRestModel:
 
 
 def fit_one_vs_rest(
-    examples: DataFrame, classes: Sequence[str], iterations: int = 10, tolerance: float = 1e-6
+    examples: DataFrame,
+    classes: Sequence[str],
+    iterations: int = ITERATIONS,
+    tolerance: float = TOLERANCE,
 ) -> OneVsRestModel:
     """Fit an unpenalised model per label, all in the same passes over the examples.
 

@@ -1,22 +1,25 @@
 """Turning features and categories into the numbers that models take."""
 
 from collections.abc import Sequence
+from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastelab.frames import collect_small, small_frame
+from tastelab.frames import collect_small
 from tastelab.functions.text import quote_name
 from tastelab.operators.joins import look_up
 from tastelab.operators.ordering import number_rows
 
 MAX_CLASSES = 10_000
-POLICIES = ("fail", "skip", "keep")
+
+# What to do with a row that cannot be encoded.
+Policy = Literal["fail", "skip", "keep"]
 
 
 def _check_policy(policy: str) -> None:
-    if policy not in POLICIES:
-        raise ValueError(f"expected one of {POLICIES}, not {policy!r}")
+    if policy not in get_args(Policy):
+        raise ValueError(f"expected one of {get_args(Policy)}, not {policy!r}")
 
 
 def is_complete(columns: Sequence[str]) -> Column:
@@ -24,7 +27,7 @@ def is_complete(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quote_name(column)} IS NOT NULL" for column in columns))
 
 
-def assemble(frame: DataFrame, columns: Sequence[str], on_null: str = "skip") -> DataFrame:
+def assemble(frame: DataFrame, columns: Sequence[str], on_null: Policy = "skip") -> DataFrame:
     """Add ``features``: the columns as one array of doubles.
 
     A row with a null among them makes the job 'fail', is left out ('skip'), or is kept with the
@@ -57,13 +60,14 @@ def class_names(frame: DataFrame, category: str) -> list[str]:
     return [row[0] for row in collect_small(counts.orderBy(*order), MAX_CLASSES, "classes")]
 
 
-def label_index_of(spark: SparkSession, names: Sequence[str], category: str) -> DataFrame:
-    """The label index that numbers ``names`` in their order."""
-    return small_frame(spark, enumerate(names), f"label int, {quote_name(category)} string")
+def label_of(category: str, names: Sequence[str]) -> Column:
+    """A category's place among a model's class ``names``; null if it is not one of them."""
+    place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col(category))
+    return (F.nullifzero(place) - 1).cast("int")
 
 
 def apply_label_index(
-    frame: DataFrame, index: DataFrame, category: str, on_unseen: str = "fail"
+    frame: DataFrame, index: DataFrame, category: str, on_unseen: Policy = "fail"
 ) -> DataFrame:
     """Add each row's ``label``.
 

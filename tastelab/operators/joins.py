@@ -3,7 +3,7 @@
 Sides within Spark's broadcast threshold are left to Spark, which then shuffles nothing. Beyond
 it, a small sample finds the hot keys. The rows of such a key are spread over all shuffle
 partitions in the table that has the most of them, and copied to each partition in the others.
-The sample only decides where rows meet: the result is always that of the plain join.
+Milder skew is left to adaptive execution. The result is always that of the plain join.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastelab.frames import union_all, will_broadcast
-
-# A key is hot if it has this many rows and fills this share of an average shuffle partition.
-HOT_KEY_ROWS = 5_000
-HOT_SHARE_OF_PARTITION = 0.1
-SAMPLED_ROWS_PER_HOT_KEY = 15
-# Any key beyond these holds at most a thousandth of the rows and is joined without salt.
-MAX_SALTED_KEYS = 1_000
+from tastelab.frames import will_broadcast
+from tastelab.operators.skew import hot_keys, is_among, shuffle_partitions
 
 _SALT = "_salt"
 _MATCHED = "_matched"
@@ -47,7 +41,7 @@ def join_on_key(
     if inner:
         base = base.filter(has_key)
     sampled = [base] if aggregated_sides else [base, *tables]
-    owners = {} if all(map(will_broadcast, tables)) else _hot_key_owners(sampled, key)
+    owners = {} if all(map(will_broadcast, tables)) else hot_keys(sampled, key)
     return _join(base, sides, key, owners)
 
 
@@ -65,42 +59,10 @@ def look_up(
     """
     table = table.filter(F.col(key).isNotNull())
     sampled = rows if keys_like is None else keys_like
-    owners = {} if will_broadcast(table) else _hot_key_owners([sampled], key)
+    owners = {} if will_broadcast(table) else hot_keys([sampled], key)
     return _join(rows, [(table, how)], key, owners)
 
 
-def gather_by_key(rows: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """Shuffle the rows of each key to one task, except that those of a hot key stay spread out.
-
-    This pays before an aggregation whose sums are wider than its rows: tasks that see each key only
-    once would combine nothing and shuffle more than they read.
-    """
-    hot_keys = list(_hot_key_owners([rows if keys_like is None else keys_like], key))
-    salt = F.when(_is_among(key, hot_keys), F.spark_partition_id())
-    return rows.withColumn(_SALT, salt).repartition(key, _SALT).drop(_SALT)
-
-
-def _hot_key_owners(tables: Sequence[DataFrame], key: str) -> dict[Any, int]:
-    """Each hot key with the index of the table that has the most rows of it."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sample = union_all(
-        table.select(F.col(key).alias("key"), F.lit(index).alias("owner")).sample(fraction, index)
-        for index, table in enumerate(tables)
-    )
-    # The row without an owner counts the whole sample, and so comes first.
-    counts = sample.groupingSets([["key", "owner"], []], "key", "owner").count()
-    frequent = counts.filter(F.col("count") >= fraction * HOT_KEY_ROWS)
-    largest = frequent.orderBy(F.desc("count"), "owner").limit(1 + MAX_SALTED_KEYS).collect()
-    if not largest:
-        return {}
-    enough = HOT_SHARE_OF_PARTITION * largest[0]["count"] / _shuffle_partitions(sample)
-    return {row.key: row.owner for row in reversed(largest[1:]) if row["count"] >= enough}
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, int]) -> DataFrame:
     if owners:
         joined = _join_salted(base, sides, key, owners)
@@ -114,11 +76,11 @@ def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, in
 def _join_salted(
     base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, int]
 ) -> DataFrame:
-    n_salts = _shuffle_partitions(base)
-    is_hot = _is_among(key, list(owners))
+    n_salts = shuffle_partitions(base)
+    is_hot = is_among(key, owners)
 
     def owned_by(index: int) -> Column:
-        return _is_among(key, [value for value, owner in owners.items() if owner == index])
+        return is_among(key, [value for value, owner in owners.items() if owner == index])
 
     def salted(table: DataFrame, index: int) -> DataFrame:
         # The input partition spreads even identical rows, and unlike a random number it sends
@@ -140,8 +102,3 @@ def _join_salted(
         else:
             joined = joined.join(side, [key, _SALT], how)
     return joined.drop(_SALT)
-
-
-def _is_among(key: str, values: Sequence[Any]) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), F.lit(None in values)).otherwise(listed)

@@ -1,22 +1,12 @@
-"""Typing, cleaning and summarising listening triplets of user, song and play count.
+"""Typing, filtering and cleaning listening triplets of user, song and play count."""
 
-Ids compare exactly, and null is one more id wherever rows are grouped. Every summary is a plain
-aggregation that tasks combine before the shuffle, so a heavy user or a hit song costs no more
-than any other.
-"""
-
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastelab.frames import union_all
-from tastelab.functions.aggregates import total
 from tastelab.functions.labels import HashSplit
-from tastelab.functions.numbers import parse_bigint, ratio
+from tastelab.functions.numbers import parse_bigint
 from tastelab.functions.text import fixed_width_field
 from tastelab.operators.joins import look_up
-from tastelab.operators.ordering import top_n
 from tastelab.storage import measured
 
 # Where a line of a match report has its ids: "ERROR: <SONG TRACK> artist - title != ...".
@@ -92,127 +82,3 @@ def mismatched_songs(mismatches: DataFrame, accepted: DataFrame | None = None) -
 def without_songs(rows: DataFrame, songs: DataFrame) -> DataFrame:
     """The rows whose ``song_id`` is not among the distinct ``songs``; null ids stay."""
     return look_up(rows, measured(songs), "song_id", "anti")
-
-
-def play_totals(plays: DataFrame, key: str) -> DataFrame:
-    """``total_plays`` and ``n_rows`` for each value of ``key``."""
-    return plays.groupBy(key).agg(F.sum("plays").alias("total_plays"), F.count("*").alias("n_rows"))
-
-
-def distinct_songs_per_user(triplets: DataFrame) -> DataFrame:
-    """``n_songs`` for each user. The pairs of one user spread over all tasks."""
-    pairs = triplets.select("user_id", "song_id").dropDuplicates()
-    return pairs.groupBy("user_id").agg(F.count("*").alias("n_songs"))
-
-
-def extreme_counts(plays: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows by ``plays`` and by the text of ``play_count``, rising and falling.
-
-    A scan of the counts alone finds the at most ``n`` values in each of the four lists. One full
-    scan then picks out their rows, and each task passes on no more than ``n`` per list.
-    """
-    sort_columns = {"numeric": "plays", "text": "play_count"}
-    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(n))))
-    counts = plays.groupBy("plays", "play_count").count().withColumn("copy", copies)
-    heads = union_all(
-        top_n(counts, [ordered(column)], n).selectExpr(
-            f"'{sort_by}' AS sort_by",
-            f"'{direction}' AS direction",
-            f"string({column}) AS value",
-            "rank_no",
-        )
-        for sort_by, column in sort_columns.items()
-        for direction, ordered in (("asc", F.asc), ("desc", F.desc))
-    )
-    places = heads.groupBy("sort_by", "direction", "value").agg(F.min("rank_no").alias("place"))
-
-    values = ", ".join(f"'{name}', string({column})" for name, column in sort_columns.items())
-    candidates = plays.selectExpr("*", f"stack(2, {values}) AS (sort_by, value)").join(
-        F.broadcast(places), ["sort_by", "value"]
-    )
-    in_list = Window.partitionBy("sort_by", "direction").orderBy("place", *plays.columns)
-    ranked = candidates.withColumn("rank_no", F.row_number().over(in_list))
-    listed = ranked.filter(F.col("rank_no") <= n)
-    return listed.select("sort_by", "direction", "rank_no", *plays.columns)
-
-
-def aggregate_by_each(frame: DataFrame, keys: Mapping[str, str], *aggregates: Column) -> DataFrame:
-    """Aggregate by each of several columns on its own, in one scan and one shuffle.
-
-    ``keys`` maps a name to each column. That name is the ``kind`` of the rows grouped by the
-    column; the other key columns are null in them.
-    """
-    columns = list(keys.values())
-    kind = F.coalesce(*(F.when(F.grouping(column) == 0, name) for name, column in keys.items()))
-    grouped = frame.groupingSets([[column] for column in columns], *columns)
-    return grouped.agg(kind.alias("kind"), *aggregates)
-
-
-def _by_user_and_by_song(pairs: DataFrame, *aggregates: Column) -> tuple[DataFrame, Column, Column]:
-    entities = aggregate_by_each(pairs, {"user": "user_id", "song": "song_id"}, *aggregates)
-    return entities, F.col("kind") == "user", F.col("kind") == "song"
-
-
-def profile(triplets: DataFrame) -> DataFrame:
-    """One row on a listening table: its size, most varied listener and extremes of plays."""
-    pairs = (
-        with_plays(triplets)
-        .groupBy("user_id", "song_id")
-        .agg(F.count("*").alias("n_rows"), F.sum("plays").alias("plays"))
-    )
-    entities, is_user, is_song = _by_user_and_by_song(
-        pairs,
-        F.count("*").alias("n_pairs"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("plays").alias("plays"),
-    )
-    user_plays, song_plays = F.when(is_user, F.col("plays")), F.when(is_song, F.col("plays"))
-    most_varied = F.min(F.when(is_user, F.struct(-F.col("n_pairs"), "user_id")))
-    return entities.agg(
-        total("n_rows", is_user).alias("n_rows"),
-        F.count_if(is_user).alias("n_users"),
-        F.count_if(is_song).alias("n_songs"),
-        most_varied["user_id"].alias("top_user_id"),
-        F.max(F.when(is_user, F.col("n_pairs"))).alias("top_user_songs"),
-        F.sum(user_plays).alias("total_plays"),
-        F.min(user_plays).alias("min_user_plays"),
-        F.min(song_plays).alias("min_song_plays"),
-        F.max(song_plays).alias("max_song_plays"),
-    )
-
-
-def threshold_funnel(triplets: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """Rows, users, songs, pairs, plays and density of all readable rows and above each threshold.
-
-    All stages share one scan and one shuffle of the user and song pairs.
-    """
-    passes = {"all": F.lit(True)} | {f"over_{n}": F.col("plays") > n for n in sorted(thresholds)}
-    stages = range(len(passes))
-    pairs = (
-        readable(triplets)
-        .groupBy("user_id", "song_id")
-        .agg(
-            *(F.count_if(test).alias(f"rows_{i}") for i, test in enumerate(passes.values())),
-            *(total("plays", test).alias(f"plays_{i}") for i, test in enumerate(passes.values())),
-        )
-    )
-    entities, is_user, is_song = _by_user_and_by_song(
-        pairs,
-        *(F.count_if(F.col(f"rows_{i}") > 0).alias(f"pairs_{i}") for i in stages),
-        *(F.sum(f"rows_{i}").alias(f"rows_{i}") for i in stages),
-        *(F.sum(f"plays_{i}").alias(f"plays_{i}") for i in stages),
-    )
-    summaries = [
-        F.struct(
-            F.lit(name).alias("stage"),
-            total(f"rows_{i}", is_user).alias("n_rows"),
-            F.count_if(is_user & (F.col(f"rows_{i}") > 0)).alias("n_users"),
-            F.count_if(is_song & (F.col(f"rows_{i}") > 0)).alias("n_songs"),
-            total(f"pairs_{i}", is_user).alias("n_pairs"),
-            total(f"plays_{i}", is_user).alias("total_plays"),
-        )
-        for i, name in enumerate(passes)
-    ]
-    funnel = entities.agg(F.array(*summaries).alias("stages")).select(F.inline("stages"))
-    cells = F.col("n_users").cast("double") * F.col("n_songs")
-    return funnel.withColumn("density", ratio("n_pairs", cells))

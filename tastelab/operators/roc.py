@@ -17,6 +17,12 @@ from tastelab.operators.metrics import case_count, with_binary_metrics
 from tastelab.operators.ordering import running_totals
 from tastelab.storage import checkpoint
 
+# What a cut-off can be chosen by: the F1 score, and Youden's J.
+CUT_OFF_RULES = {
+    "best_f1": "try_divide(2 * tp, 2 * tp + fp + fn)",
+    "best_separation": "pos_recall - false_positive_rate",
+}
+
 
 def _count_per_score(
     frame: DataFrame, score: str, by: Sequence[str], weight: str | None
@@ -75,6 +81,15 @@ def roc_curve(
     return with_binary_metrics(outcomes)
 
 
+def best_cut_offs(frame: DataFrame, score: str) -> dict[str, float | None]:
+    """The threshold of the ROC curve that is best by each of ``CUT_OFF_RULES``; ties go up."""
+    best = (
+        F.max_by("threshold", F.struct(F.expr(merit), "threshold")).alias(rule)
+        for rule, merit in CUT_OFF_RULES.items()
+    )
+    return roc_curve(frame, score).agg(*best).first().asDict()
+
+
 def roc_area(
     frame: DataFrame, score: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastelab.frames import union_all
-from tastelab.functions.aggregates import count_values
+from tastelab.functions.aggregates import total
 from tastelab.functions.numbers import bin_start, ratio
 from tastelab.functions.text import quote_name
 from tastelab.operators.ordering import running_totals
+from tastelab.operators.skew import per_key
 
 # The descriptive statistics of a numeric column, as SQL. Extremes keep the column's type.
 STATISTICS = {
@@ -31,7 +32,7 @@ def describe_values(frame: DataFrame, column: str, by: Sequence[str]) -> DataFra
 
 
 def describe_columns(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The same statistics for several columns of one type in a single pass, named in ``feature``."""
+    """The same statistics for several columns of one type in one pass, named in ``feature``."""
     structs = [
         F.struct(F.lit(column).alias("feature"), *map(F.expr, _statistics_of(column)))
         for column in columns
@@ -70,22 +71,37 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def aggregate_by_each(frame: DataFrame, keys: Mapping[str, str], *aggregates: Column) -> DataFrame:
+    """Aggregate by each of several columns on its own, in one scan and one shuffle.
+
+    ``keys`` maps a name to each column. That name is the ``kind`` of the rows grouped by the
+    column; the other key columns are null in them.
+    """
+    columns = list(keys.values())
+    kind = F.coalesce(*(F.when(F.grouping(column) == 0, name) for name, column in keys.items()))
+    grouped = frame.groupingSets([[column] for column in columns], *columns)
+    return grouped.agg(kind.alias("kind"), *aggregates)
+
+
 def count_distinct_values(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``n_rows`` and the number of distinct values per column, null included, in one pass.
 
     ``columns`` maps each name in the result to the column it counts.
     """
-    distinct = (count_values(column).alias(name) for name, column in columns.items())
-    return frame.agg(F.count("*").alias("n_rows"), *distinct)
+    values = aggregate_by_each(frame, columns, F.count("*").alias("n_rows"))
+    n_rows = total("n_rows", F.col("kind") == next(iter(columns))).alias("n_rows")
+    return values.agg(n_rows, *(F.count_if(F.col("kind") == name).alias(name) for name in columns))
 
 
 def duplicate_keys(frame: DataFrame, key: str) -> DataFrame:
     """The non-null keys with several rows: ``n_rows``, and ``n_variants`` that differ."""
-    variants = frame.filter(F.col(key).isNotNull()).groupBy(*frame.columns).count()
-    keys = variants.groupBy(key).agg(
-        F.sum("count").alias("n_rows"), F.count("*").alias("n_variants")
-    )
-    return keys.filter(F.col("n_rows") > 1)
+
+    def count_variants(rows: DataFrame) -> DataFrame:
+        keys = rows.groupBy(*rows.columns).count().groupBy(key)
+        return keys.agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
+
+    keyed = frame.filter(F.col(key).isNotNull())
+    return per_key(keyed, key, count_variants).filter(F.col("n_rows") > 1)
 
 
 def key_coverage(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -113,7 +113,7 @@ def correlated_feature_pairs(
         ],
         "set_no int, feature_set string, positions array<int>, names array<string>",
     )
-    return strong.join(layouts, "set_no").selectExpr(
+    return strong.join(F.broadcast(layouts), "set_no").selectExpr(
         "feature_set",
         "positions[a] AS position_a",
         "positions[b] AS position_b",
@@ -184,7 +184,7 @@ def load_feature_sets_inferred(
         types[row.feature_set][row.field_position] = row.spark_type
 
     numbers = small_frame(spark, enumerate(types), "set_no int, feature_set string")
-    by_set = store(lines.join(numbers, "feature_set"), partition_by="set_no")
+    by_set = store(lines.join(F.broadcast(numbers), "feature_set"), partition_by="set_no")
     tables = {
         name: feature_lines.as_inferred_columns(by_set.filter(f"set_no = {no}"), types[name])
         for no, name in enumerate(types)

@@ -1,19 +1,28 @@
-"""Predicting a track's top genre with one-vs-rest logistic regression."""
+"""Predicting a track's top genre with one-vs-rest logistic regression.
+
+Examples are the labelled rows with a top genre and all five model features. Genres are numbered
+from 0 by falling frequency, and three tenths of the tracks are held out by a hash of their id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.functions.labels import is_test, is_train
-from tastelab.models.one_vs_rest import OneVsRestModel, fit_one_vs_rest
-from tastelab.operators.encoding import apply_label_index, assemble, class_names, label_index_of
+from tastelab.models.one_vs_rest import ITERATIONS, OneVsRestModel, fit_one_vs_rest
+from tastelab.operators.encoding import assemble, class_names, label_of
 from tastelab.operators.joins import look_up
-from tastelab.operators.metrics import class_metrics, weighted_metrics
+from tastelab.operators.metrics import class_metrics, confusion_matrix, weighted_metrics
 from tastelab.operators.tracks import GENRE_SPLIT, MODEL_FEATURES
 from tastelab.plans.inputs import read_labelled, read_moments
 from tastelab.sources.tables import read_table
 from tastelab.storage import Outputs, store
 
-__all__ = ["genre_model_metrics", "genre_one_vs_rest", "predict_missing_genres"]
+__all__ = [
+    "genre_model_confusion",
+    "genre_model_metrics",
+    "genre_one_vs_rest",
+    "predict_missing_genres",
+]
 
 MODEL_FILE = "model.json"
 
@@ -23,21 +32,20 @@ def _genre_examples(labelled: DataFrame) -> tuple[DataFrame, list[str]]:
     tracks = labelled.select("track_id", *MODEL_FEATURES, "top_genre").dropna(subset="top_genre")
     tracks = store(tracks.withColumn("split", GENRE_SPLIT.column()))
     genres = class_names(tracks, "top_genre")
-    index = label_index_of(tracks.sparkSession, genres, "top_genre")
-    examples = apply_label_index(tracks, index, "top_genre", "skip")
-    examples = examples.select("track_id", *MODEL_FEATURES, "top_genre", "label", "split")
+    label = label_of("top_genre", genres).alias("label")
+    examples = tracks.select("track_id", *MODEL_FEATURES, "top_genre", label, "split")
     return assemble(examples, MODEL_FEATURES), genres
 
 
-def _train_and_predict(labelled: DataFrame) -> tuple[OneVsRestModel, DataFrame]:
+def _train_and_predict(labelled: DataFrame, iterations: int) -> tuple[OneVsRestModel, DataFrame]:
     examples, genres = _genre_examples(labelled)
-    model = fit_one_vs_rest(examples.filter(is_train()), genres)
+    model = fit_one_vs_rest(examples.filter(is_train()), genres, iterations)
     return model, model.predict(examples).drop("features")
 
 
-def study_genres(labelled: DataFrame, outputs: Outputs) -> DataFrame:
+def study_genres(labelled: DataFrame, outputs: Outputs, iterations: int = ITERATIONS) -> DataFrame:
     """Train on seven tenths of the tracks; save the model, all predictions and a test report."""
-    model, predicted = _train_and_predict(labelled)
+    model, predicted = _train_and_predict(labelled, iterations)
     model.save(outputs.spark, outputs.path(MODEL_FILE))
     predicted = outputs.write("predicted_genres", predicted.drop("predicted_class"))
     held_out = weighted_metrics(predicted.filter(is_test()), "label", "prediction")
@@ -46,25 +54,46 @@ def study_genres(labelled: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def genre_one_vs_rest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Number the top genres, train the genre model and predict the genre of every example.
 
     Saves the model with its genre names, writes ``predicted_genres`` and reports on the test side.
     """
     outputs = Outputs(spark, "genre_one_vs_rest", output_dir)
-    return study_genres(read_labelled(spark, data_dir), outputs)
+    return study_genres(read_labelled(spark, data_dir), outputs, iterations)
+
 
+def genre_model_metrics(
+    spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS
+) -> DataFrame:
+    """Give the genre model's held-out precision and recall for each genre.
 
-def genre_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the genre model's held-out precision and recall for each genre."""
-    _, predicted = _train_and_predict(read_labelled(spark, data_dir))
+    Overall accuracy hides that small genres are hardly ever predicted; a row per genre shows it.
+    """
+    _, predicted = _train_and_predict(read_labelled(spark, data_dir), iterations)
     sizes = predicted.groupBy("top_genre").agg(F.count_if(is_train()).alias("n_train"))
     judged = class_metrics(predicted.filter(is_test()), "top_genre", "predicted_class")
     judged = judged.withColumnsRenamed({"class": "top_genre", "n_true": "n_test"})
     return sizes.join(judged, "top_genre", "left").fillna(0, ["n_test", "n_predicted", "n_correct"])
 
 
+def genre_model_confusion(
+    spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS
+) -> DataFrame:
+    """Show which genres the genre model takes for which others on the held-out tracks.
+
+    A row for each true and predicted genre that occur together, with their share of either.
+    """
+    _, predicted = _train_and_predict(read_labelled(spark, data_dir), iterations)
+    held_out = predicted.filter(is_test()).withColumnRenamed("predicted_class", "predicted_genre")
+    return confusion_matrix(held_out, "top_genre", "predicted_genre")
+
+
 def predict_missing_genres(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastelab.frames import union_all
 from tastelab.functions.aggregates import total
 from tastelab.functions.numbers import ratio
-from tastelab.operators.encoding import apply_label_index, learn_label_index
+from tastelab.operators.encoding import Policy, apply_label_index, learn_label_index
 from tastelab.operators.statistics import duplicate_keys, key_coverage
 from tastelab.operators.tracks import genre_table
 from tastelab.plans.inputs import (
@@ -93,7 +93,7 @@ def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_label_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, on_unseen: str = "skip"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, on_unseen: Policy = "skip"
 ) -> DataFrame:
     """Number the top genres by falling frequency, and label the modelling table with them.
 

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import small_frame
 from tastelab.functions.aggregates import count_values
-from tastelab.operators import listening
+from tastelab.operators import activity, listening
 from tastelab.operators.listening import FREQUENT_PLAYS, RATING_PLAYS
 from tastelab.operators.ordering import running_totals, top_n
-from tastelab.operators.statistics import count_distinct_values, histogram, percentiles
+from tastelab.operators.statistics import (
+    aggregate_by_each,
+    count_distinct_values,
+    histogram,
+    percentiles,
+)
 from tastelab.sources.tables import read_table
 
 __all__ = [
@@ -48,17 +53,17 @@ def _triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the listening table: size, most varied listener, and least and most plays."""
-    return listening.profile(_triplets(spark, data_dir))
+    return activity.profile(_triplets(spark, data_dir))
 
 
 def songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct songs of every user."""
-    return listening.distinct_songs_per_user(_triplets(spark, data_dir))
+    return activity.distinct_songs_per_user(_triplets(spark, data_dir))
 
 
 def most_varied_listeners(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """Rank the users who played the most distinct songs."""
-    return top_n(songs_per_user(spark, data_dir), [F.desc("n_songs"), "user_id"], n)
+    return activity.most_varied(_triplets(spark, data_dir), n)
 
 
 def user_distinct_songs(
@@ -79,12 +84,12 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the plays of every song."""
-    return listening.play_totals(listening.readable(_triplets(spark, data_dir)), "song_id")
+    return activity.play_totals(listening.readable(_triplets(spark, data_dir)), "song_id")
 
 
 def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the plays of every user."""
-    return listening.play_totals(listening.readable(_triplets(spark, data_dir)), "user_id")
+    return activity.play_totals(listening.readable(_triplets(spark, data_dir)), "user_id")
 
 
 def top_songs_by_plays(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
@@ -112,7 +117,7 @@ def frequent_plays_per_user(
     spark: SparkSession, data_dir: str, *, above: int = FREQUENT_PLAYS
 ) -> DataFrame:
     """Total every user's plays over their frequently played rows only."""
-    return listening.play_totals(frequent_plays(spark, data_dir, above=above), "user_id")
+    return activity.play_totals(frequent_plays(spark, data_dir, above=above), "user_id")
 
 
 def least_active_frequent_listeners(
@@ -133,12 +138,10 @@ def top_clean_songs(
     """
     plays = frequent_plays(spark, data_dir, above=above)
     mismatched = listening.mismatched_songs(read_table(spark, data_dir, "mismatches"))
-    totals = listening.play_totals(plays, "song_id").join(mismatched, "song_id", "anti")
+    totals = activity.play_totals(plays, "song_id").join(mismatched, "song_id", "anti")
     winners = top_n(totals.drop("n_rows"), [F.desc("total_plays"), "song_id"], n)
-    listeners = plays.selectExpr("song_id AS played", "user_id").join(
-        winners, F.col("played").eqNullSafe(F.col("song_id"))
-    )
-    return listeners.groupBy(*winners.columns).agg(count_values("user_id").alias("n_users"))
+    listeners = count_values("user_id").alias("n_users")
+    return activity.count_partners(plays, winners, "song_id", listeners)
 
 
 def extreme_play_counts(
@@ -149,7 +152,7 @@ def extreme_play_counts(
     The text order, in which '100' precedes '6', is what sorting the untyped column gives.
     """
     plays = listening.played_more_than(_triplets(spark, data_dir), above)
-    return listening.extreme_counts(plays, n)
+    return activity.extreme_counts(plays, n)
 
 
 def play_threshold_funnel(
@@ -159,7 +162,7 @@ def play_threshold_funnel(
     thresholds: tuple[int, ...] = (FREQUENT_PLAYS, RATING_PLAYS),
 ) -> DataFrame:
     """Show how many rows, users and songs survive each play threshold."""
-    return listening.threshold_funnel(_triplets(spark, data_dir), thresholds)
+    return activity.threshold_funnel(_triplets(spark, data_dir), thresholds)
 
 
 def song_popularity_histogram(spark: SparkSession, data_dir: str, *, width: int = 50) -> DataFrame:
@@ -207,7 +210,7 @@ def approx_play_quantiles(
     """
     plays = listening.readable(_triplets(spark, data_dir)).withColumn("row_plays", F.col("plays"))
     populations = {"row": "row_plays", "song": "song_id", "user": "user_id"}
-    members = listening.aggregate_by_each(
+    members = aggregate_by_each(
         plays, populations, F.count("*").alias("n_rows"), F.try_sum("plays").alias("summed")
     )
     frequencies = members.groupBy(

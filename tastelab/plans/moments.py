@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import small_frame
 from tastelab.operators.correlation import correlation_matrix, redundant_columns
-from tastelab.operators.encoding import assemble, is_complete
+from tastelab.operators.encoding import Policy, assemble, is_complete
 from tastelab.operators.statistics import describe_columns, describe_weighted
 from tastelab.operators.tracks import MODEL_FEATURES
 from tastelab.plans.inputs import read_moments, read_weighted_labelled
@@ -63,7 +63,7 @@ def select_uncorrelated_features(
 
 
 def assemble_feature_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, on_null: str = "skip"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, on_null: Policy = "skip"
 ) -> DataFrame:
     """Put the five model features of every analysed track into one vector.
 
@@ -71,7 +71,8 @@ def assemble_feature_vectors(
     """
     moments = read_moments(spark, data_dir, MODEL_FEATURES)
     vectors = assemble(moments, MODEL_FEATURES, on_null)
-    n_rows, n_with_null = moments.agg(F.count("*"), F.count_if(~is_complete(MODEL_FEATURES))).first()
+    has_null = ~is_complete(MODEL_FEATURES)
+    n_rows, n_with_null = moments.agg(F.count("*"), F.count_if(has_null)).first()
     n_skipped = n_with_null if on_null == "skip" else 0
     Outputs(spark, "assemble_feature_vectors", output_dir).report(
         {"n_rows": n_rows, "n_with_null": n_with_null, "n_skipped": n_skipped}

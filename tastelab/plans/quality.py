@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import union_all
 from tastelab.functions.text import is_blank
-from tastelab.operators import listening
+from tastelab.operators import activity, listening
 from tastelab.plans.inputs import read_moments
 from tastelab.sources.schemas import ID_PATTERNS, LABEL_TABLES
 from tastelab.sources.tables import read_table, read_tables
@@ -48,14 +48,12 @@ def repeated_listening_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal ``min_plays`` and ``max_plays`` point to a file that was delivered again, unequal ones to
     a count that was updated.
     """
-    identified = read_table(spark, data_dir, "triplets").dropna(subset=["user_id", "song_id"])
-    pairs = (
-        listening.readable(identified)
-        .groupBy("user_id", "song_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("plays").alias("min_plays"),
-            F.max("plays").alias("max_plays"),
-        )
+    triplets = read_table(spark, data_dir, "triplets")
+    pairs = activity.aggregate_pairs(
+        listening.readable(triplets.dropna(subset=["user_id", "song_id"])),
+        F.count("*").alias("n_rows"),
+        F.min("plays").alias("min_plays"),
+        F.max("plays").alias("max_plays"),
+        keys_like=triplets,
     )
     return pairs.filter(F.col("n_rows") > 1)

@@ -17,6 +17,7 @@ from tastelab.operators.joins import look_up
 from tastelab.operators.listening import RATING_PLAYS, RATING_SPLIT
 from tastelab.operators.ordering import number_rows
 from tastelab.operators.sampling import random_split
+from tastelab.operators.statistics import aggregate_by_each
 from tastelab.session import in_parallel
 from tastelab.sources.tables import read_table
 from tastelab.storage import Outputs, store
@@ -85,7 +86,7 @@ def rating_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_test(), F.col("plays")).alias("test"),
     )
     predictors = {"global_mean": "everything", "song_mean": "song_id", "user_mean": "user_id"}
-    groups = listening.aggregate_by_each(
+    groups = aggregate_by_each(
         sides,
         predictors,
         F.count("test").alias("n_test"),

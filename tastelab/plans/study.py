@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import union_all
 from tastelab.functions.labels import is_test
-from tastelab.operators import listening
+from tastelab.operators import activity, listening
 from tastelab.operators.joins import join_on_key
 from tastelab.operators.metrics import weighted_metrics
 from tastelab.operators.statistics import count_rows
@@ -29,9 +29,9 @@ from tastelab.sources.tables import is_parquet, read_table, read_tables
 from tastelab.storage import (
     Outputs,
     finished_attempt,
-    read_json,
+    read_note,
     run_once,
-    write_json,
+    write_note,
     write_table,
 )
 
@@ -50,11 +50,9 @@ def study_table(spark: SparkSession, output_dir: str, stage: str) -> DataFrame:
 
 def _bind_to_input(outputs: Outputs, data_dir: str) -> None:
     """Refuse to resume in a folder whose finished steps came from other data."""
-    spark, wanted = outputs.spark, str(data_dir).rstrip("/")
-    record = run_once(
-        spark, outputs.path("input"), lambda path: write_json(spark, f"{path}/source.json", wanted)
-    )
-    recorded = read_json(spark, f"{record}/source.json")
+    wanted = str(data_dir).rstrip("/")
+    write_note(outputs.spark, outputs.path("input"), wanted)
+    recorded = read_note(outputs.spark, outputs.path("input"))
     if recorded != wanted:
         raise ValueError(f"{outputs.folder} holds a study of {recorded}, not of {wanted}")
 
@@ -82,7 +80,9 @@ def _build_tables(outputs: Outputs, data_dir: str) -> dict[str, DataFrame]:
 
     def label() -> None:
         genres = stage("genre_table", lambda: genre_table(assignments)).drop("style")
-        stage("labelled_tracks", lambda: with_label(join_on_key(features, "track_id", inner=[genres])))
+        stage(
+            "labelled_tracks", lambda: with_label(join_on_key(features, "track_id", inner=[genres]))
+        )
 
     in_parallel(spark, clean, rate, label)
     return dict(sorted(tables.items()))
@@ -123,7 +123,7 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
         return figures
 
     def cleaning(_: Outputs) -> list[DataFrame]:
-        profile = listening.profile(inputs["triplets"])
+        profile = activity.profile(inputs["triplets"])
         return [_figures(profile, F.lit("triplets")), _figures(count_rows(tables), "source")]
 
     def feature_loading(folder: Outputs) -> list[DataFrame]:

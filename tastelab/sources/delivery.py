@@ -10,7 +10,7 @@ A delivery is a folder like this. Each entry is one file or a folder of parts, c
     features/<set>           the set's comma-separated lines
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,9 @@ ATTRIBUTE_COLUMNS = ("attr_name", "attr_type")
 ATTRIBUTE_FILE_SCHEMA = StructType([SCHEMAS["attribute_catalogue"][c] for c in ATTRIBUTE_COLUMNS])
 # A line id has the number of its file above this many bits, and its place in the file below.
 PLACE_BITS = 40
+# Spark's increasing ids count a task's rows in this many low bits.
+ROW_BITS = 33
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def _sets_in(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -80,6 +83,21 @@ def read_catalogue(spark: SparkSession, delivery: str) -> DataFrame:
     return union_all([small_frame(spark, [], SCHEMAS["attribute_catalogue"]), *files])
 
 
+def _place_in_file(lines: DataFrame) -> DataFrame:
+    """Add the ``file`` and a ``place`` that rises through it, with gaps but without a shuffle.
+
+    A line's place is the byte at which its block starts plus its row number in the task. A task
+    reads no more than one whole block, so that sum stays below the start of the next.
+    """
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    row = F.monotonically_increasing_id() % 2**ROW_BITS
+    numbered = lines.withColumn("row", row).withColumn("file", F.input_file_name())
+    fits = (F.col("row") < length) | (start + length == F.col("_metadata.file_size"))
+    crowded = F.raise_error("cannot number the lines; raise spark.sql.files.maxPartitionNum")
+    place = F.when(fits, start + F.col("row")).otherwise(crowded)
+    return numbered.select("raw_line", "file", place.alias("place"))
+
+
 def read_feature_lines(spark: SparkSession, delivery: str) -> DataFrame:
     """The lines of all sets. ``line_id`` rises with the file's name and the place in the file."""
     paths = _sets_in(spark, f"{delivery}/{FEATURES}")
@@ -87,20 +105,14 @@ def read_feature_lines(spark: SparkSession, delivery: str) -> DataFrame:
         raise FileNotFoundError(f"no feature sets in {delivery}/{FEATURES}")
     scans = {name: read_lines(spark, path) for name, path in paths.items()}
     files = [file for scan in scans.values() for file in sorted(scan.inputFiles())]
+    numbers = small_frame(spark, enumerate(files), "file_no bigint, file string")
+    if len(files) <= MAX_BROADCAST_FILES:
+        numbers = F.broadcast(numbers)
     lines = union_all(
-        scan.select(
-            "raw_line",
-            F.input_file_name().alias("file"),
-            F.input_file_block_start().alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        ).withColumn("feature_set", F.lit(name))
-        for name, scan in scans.items()
+        _place_in_file(scan).withColumn("feature_set", F.lit(name)) for name, scan in scans.items()
     )
-    numbers = small_frame(spark, enumerate(files), "file_no bigint, file string")
-    in_block = F.row_number().over(Window.partitionBy("file_no", "block").orderBy("row"))
-    line_id = F.shiftleft("file_no", PLACE_BITS) + F.col("block") + in_block
-    numbered = lines.join(numbers, "file", "left")
-    return numbered.select(line_id.alias("line_id"), "feature_set", "raw_line")
+    line_id = (F.shiftleft("file_no", PLACE_BITS) + F.col("place")).alias("line_id")
+    return lines.join(numbers, "file", "left").select(line_id, "feature_set", "raw_line")
 
 
 def read_moment_features(spark: SparkSession, delivery: str) -> DataFrame:

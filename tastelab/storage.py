@@ -97,8 +97,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder under the shared root that no other run uses."""
-    return f"{shared_root(spark)}/tastelab/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder under the shared root, with all others of this application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/tastelab/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -149,6 +150,19 @@ def run_once(spark: SparkSession, folder: str, write: Callable[[str], Any]) -> s
     return finished_attempt(spark, folder) or attempt(spark, folder, write)
 
 
+def write_note(spark: SparkSession, folder: str, content: Any) -> None:
+    """Keep a small JSON document in a folder, unless an earlier run left a whole one there."""
+    run_once(spark, folder, lambda path: write_json(spark, f"{path}/note.json", content))
+
+
+def read_note(spark: SparkSession, folder: str) -> Any:
+    """The document that ``write_note`` kept in a folder."""
+    path = finished_attempt(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"nothing has been noted in {folder}")
+    return read_json(spark, f"{path}/note.json")
+
+
 class Outputs:
     """The folder in which one run of a job leaves its tables, models and report.
 

@@ -1,6 +1,7 @@
 """A folder into which files of one input table keep arriving."""
 
 from dataclasses import dataclass
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tastelab.sources.files import split_tabs
 from tastelab.sources.schemas import SCHEMAS
 
-FILE_FORMATS = ("tsv", "parquet")
+FileFormat = Literal["tsv", "parquet"]
 
 
 @dataclass(frozen=True)
@@ -21,15 +22,15 @@ class Arrivals:
     """
 
     folder: str
-    file_format: str = "tsv"
+    file_format: FileFormat = "tsv"
     files_per_batch: int | None = None
     bytes_per_batch: int = 16 * 2**30
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the columns of the input table of that name."""
-        if self.file_format not in FILE_FORMATS:
-            raise ValueError(f"expected one of {FILE_FORMATS}, not {self.file_format!r}")
+        if self.file_format not in get_args(FileFormat):
+            raise ValueError(f"expected one of {get_args(FileFormat)}, not {self.file_format!r}")
         # By default Spark ignores a file that is a week older than the newest it has seen.
         reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:

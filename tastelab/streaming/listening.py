@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tastelab.operators import listening
+from tastelab.operators import activity, listening
 from tastelab.sources.tables import read_table
 from tastelab.storage import Outputs, store
 from tastelab.streaming.arrivals import Arrivals
@@ -24,6 +24,8 @@ def stream_clean_triplets(
     """
     outputs = Outputs(spark, "stream_clean_triplets", output_dir)
     mismatched = store(listening.mismatched_songs(read_table(spark, data_dir, "mismatches")))
+    # Spark broadcasts the stored list while it is small. Beyond that it splits the partitions of a
+    # hit song by adaptive execution, which a stream without state may use.
     kept = arrivals.read(spark, "triplets").join(mismatched, "song_id", "anti")
     kept = kept.select("user_id", "song_id", "play_count")
     clean = listening.readable(kept).drop("play_count")
@@ -41,7 +43,7 @@ def stream_song_play_totals(
 ) -> DataFrame:
     """Keep every song's total plays up to date in the keyed table ``song_totals``."""
     outputs = Outputs(spark, "stream_song_play_totals", output_dir)
-    totals = listening.play_totals(listening.readable(arrivals.read(spark, "triplets")), "song_id")
+    totals = activity.play_totals(listening.readable(arrivals.read(spark, "triplets")), "song_id")
     table = KeyedTable(outputs.path("song_totals"), totals.schema, "song_id", version="n_rows")
     run_to_the_end([start_upserting(totals, table, arrivals, outputs)])
     return table.read(spark)
@@ -64,7 +66,7 @@ def stream_songs_per_user(
     outputs = Outputs(spark, "stream_songs_per_user", output_dir)
     pairs = arrivals.read(spark, "triplets").select("user_id", "song_id")
     # A stream drops duplicates only after the shuffle, which would send all copies to one task.
-    counts = listening.distinct_songs_per_user(pairs.mapInArrow(_without_copies, pairs.schema))
+    counts = activity.count_songs(pairs.mapInArrow(_without_copies, pairs.schema))
     table = KeyedTable(outputs.path("songs_per_user"), counts.schema, "user_id", version="n_songs")
     run_to_the_end([start_upserting(counts, table, arrivals, outputs)])
     return table.read(spark)

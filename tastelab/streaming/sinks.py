@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tastelab.frames import small_frame
 from tastelab.session import temporary_settings
-from tastelab.storage import Outputs, attempt, finished_attempt, list_names
+from tastelab.storage import Outputs, attempt, finished_attempt, list_names, read_note, write_note
 from tastelab.streaming.arrivals import Arrivals
 
 # State grows with the number of keys, so it is kept on disk rather than in the executors' heaps.
@@ -23,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_LAYOUT = "_layout"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -39,6 +41,11 @@ class KeyedTable:
     version: str
     batches_per_snapshot: int = 50
 
+    def create(self, spark: SparkSession) -> None:
+        """Note the table's layout in its folder, for ``read_keyed_table``."""
+        layout = {"schema": self.schema.jsonValue(), "key": self.key, "version": self.version}
+        write_note(spark, f"{self.folder}/{_LAYOUT}", layout)
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows into the table."""
         spark = changes.sparkSession
@@ -67,7 +74,16 @@ class KeyedTable:
         return rows.groupBy(self.key).agg(newest).select("newest.*")
 
 
-def _start(writer: DataStreamWriter, name: str, arrivals: Arrivals, outputs: Outputs):
+def read_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A keyed table as of its last finished batch. Its stream may go on running meanwhile."""
+    layout = read_note(spark, f"{folder}/{_LAYOUT}")
+    schema = StructType.fromJson(layout["schema"])
+    return KeyedTable(str(folder), schema, layout["key"], layout["version"]).read(spark)
+
+
+def _start(
+    writer: DataStreamWriter, name: str, arrivals: Arrivals, outputs: Outputs
+) -> StreamingQuery:
     writer = arrivals.paced(writer).option("checkpointLocation", outputs.path(f"progress/{name}"))
     with temporary_settings(outputs.spark, STATE_SETTINGS):
         return writer.start()
@@ -85,6 +101,7 @@ def start_upserting(
     rows: DataFrame, table: KeyedTable, arrivals: Arrivals, outputs: Outputs
 ) -> StreamingQuery:
     """Upsert a stream's new and changed rows into a keyed table."""
+    table.create(outputs.spark)
     writer = rows.writeStream.outputMode("update").foreachBatch(table.upsert)
     return _start(writer, table.folder.rpartition("/")[2], arrivals, outputs)
 

@@ -12,9 +12,15 @@ from tastelab.plans.inputs import read_labelled, read_moments
 from tastelab.sources.catalogue import loadable_feature_set
 from tastelab.sources.schemas import MOMENT_FEATURES, MOMENTS_SET
 from tastelab.sources.tables import read_table
-from tastelab.storage import Outputs, run_once
+from tastelab.storage import Outputs, finished_attempt, run_once
 from tastelab.streaming.arrivals import Arrivals
-from tastelab.streaming.sinks import KeyedTable, run_to_the_end, start_appending, start_upserting
+from tastelab.streaming.sinks import (
+    KeyedTable,
+    read_keyed_table,
+    run_to_the_end,
+    start_appending,
+    start_upserting,
+)
 
 __all__ = ["stream_moment_upsert", "stream_score_tracks"]
 
@@ -32,8 +38,7 @@ def stream_moment_upsert(
     layout = loadable_feature_set(read_table(spark, data_dir, "attribute_catalogue"), MOMENTS_SET)
     typed = typed_moments(arrivals.read(spark, "feature_lines"), layout)
     analyses = typed.dropna(subset="track_id").select("track_id", "line_id", *MOMENT_FEATURES)
-    stored = read_moments(spark, data_dir)
-    copy = run_once(spark, outputs.path("stored_moments"), stored.write.parquet)
+    run_once(spark, outputs.path("stored_moments"), read_moments(spark, data_dir).write.parquet)
 
     table = KeyedTable(outputs.path("new_moments"), analyses.schema, "track_id", version="line_id")
     unidentified = typed.filter(F.isnull("track_id")).drop("track_id")
@@ -43,8 +48,16 @@ def stream_moment_upsert(
             start_appending(unidentified, "lines_without_track", arrivals, outputs),
         ]
     )
-    newest = table.read(spark)
-    stored = spark.read.schema(stored.schema).parquet(copy)
+    return read_upserted_moments(spark, outputs.folder)
+
+
+def read_upserted_moments(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that ``stream_moment_upsert`` keeps in a folder, as of its last finished batch.
+
+    Stored rows that no line has replaced have a null ``line_id``.
+    """
+    newest = read_keyed_table(spark, f"{output_dir}/new_moments")
+    stored = spark.read.parquet(finished_attempt(spark, f"{output_dir}/stored_moments"))
     untouched = look_up(stored, newest.select("track_id"), "track_id", "anti")
     return newest.unionByName(untouched, allowMissingColumns=True)
 

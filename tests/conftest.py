@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tastelab.operators import joins
+from tastelab.operators import skew
 from tastelab.session import build_session, temporary_settings
 from tests import made_up
 
@@ -25,7 +25,8 @@ def spark():
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small tables down the paths of large ones: no broadcast, many partitions, hot keys."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(skew, "MIN_BYTES_TO_GATHER", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

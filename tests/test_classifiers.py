@@ -196,6 +196,22 @@ def test_penalty_search_cross_validates_on_the_train_side(spark, small_dir):
         assert (log_loss, area) == pytest.approx((np.mean(losses), np.mean(areas)), abs=1e-4)
 
 
+def test_cut_offs_are_the_best_on_the_train_side(spark, small_dir):
+    rules = model_selection.electronic_cut_off_choice(spark, small_dir).toPandas().set_index("rule")
+    _, train, test = sides(electronic_models.electronic_logistic_regression(spark, small_dir))
+    cut_offs, truly = np.unique(train.score), train.label.to_numpy() == 1
+    said = train.score.to_numpy() >= cut_offs[:, None]
+    f1 = 2 * said[:, truly].sum(axis=1) / (said.sum(axis=1) + truly.sum())
+    separation = said[:, truly].mean(axis=1) - said[:, ~truly].mean(axis=1)
+    best = {"best_f1": cut_offs[f1.argmax()], "best_separation": cut_offs[separation.argmax()]}
+    assert rules.cut_off.to_dict() == pytest.approx({"even_odds": 0.5, **best})
+    for rule in rules.itertuples():
+        found = test[test.score >= rule.cut_off]
+        assert (rule.tp, rule.tp + rule.fp) == (found.label.sum(), len(found))
+        assert rule.tp + rule.fp + rule.tn + rule.fn == len(test)
+    assert rules.pos_recall["best_f1"] > rules.pos_recall["even_odds"] + 0.2
+
+
 def test_classifier_comparison(spark, small_dir, tmp_path):
     result = model_selection.electronic_classifier_comparison(spark, small_dir, tmp_path)
     models = {row.model: row for row in result.collect()}
@@ -267,6 +283,10 @@ def test_one_vs_rest_predicts_like_an_independent_fit(spark, small_dir, tmp_path
         assert row.class_precision == (row.n_correct / said.sum() if said.any() else None)
         assert row.class_recall == (row.n_correct / truly.sum() if truly.any() else None)
 
+    cells = genre_models.genre_model_confusion(spark, small_dir).collect()
+    confusions = {(index[cell[0]], index[cell[1]]): cell.n_cases for cell in cells}
+    assert confusions == test.value_counts(["label", "prediction"]).to_dict()
+
 
 def test_a_class_without_examples_is_never_predicted(spark, tmp_path):
     examples = spark.range(40).selectExpr("array(double(id)) features", "int(id div 20 * 2) label")

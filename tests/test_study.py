@@ -55,14 +55,16 @@ def test_the_full_study_reports_every_section_and_runs_once(spark, tiny_dir, sma
     report = rows_of(study.full_study_run(spark, tiny_dir, tmp_path))
     figures = {row[:3]: row[3] for row in report}
     assert len(figures) == len(report)
-    assert figures["inventory", "triplets", "n_rows"] > figures["cleaning", "clean_triplets", "n_rows"]
+    n_clean = figures["cleaning", "clean_triplets", "n_rows"]
+    assert figures["inventory", "triplets", "n_rows"] > n_clean
     assert figures["feature_loading", "moments", "n_records"] > 0
     assert -1 <= figures["statistics", "sd1 ~ sd2", "r"] <= 1
     assert figures["binary_classifiers", "majority", "auroc"] == 0.5
     for model in ("logistic", "forest", "tree"):
         assert figures["binary_classifiers", model, "accuracy"] > 0.5
     assert figures["genre_classifier", "one_vs_rest", "accuracy"] > 0.3
-    assert figures["recommender", "train", "rmse"] < figures["recommender", "train", "baseline_rmse"]
+    baseline = figures["recommender", "train", "baseline_rmse"]
+    assert figures["recommender", "train", "rmse"] < baseline
 
     before = attempts(tmp_path)
     assert rows_of(study.full_study_run(spark, tiny_dir, tmp_path)) == report
@@ -91,6 +93,21 @@ def test_command_line_runs_a_job_with_options(spark, tiny_dir, tmp_path, capsys)
     assert "total_plays" in capsys.readouterr().out
 
 
+def test_command_line_sets_single_fields_of_the_settings(spark, tiny_dir, tmp_path):
+    saved = str(tmp_path / "result")
+    options = ["--data-dir", tiny_dir, "--rank", "3", "--iterations", "1", "--save", saved]
+    cli.main(["recommender_factors", *options, "--show", "0"])
+    assert {len(row.factors) for row in spark.read.parquet(saved).collect()} == {3}
+
+
+def test_command_line_takes_lists_and_refuses_unknown_choices():
+    parser = cli.build_parser(cli.all_jobs())
+    funnel = parser.parse_args(["play_threshold_funnel", "--data-dir=x", "--thresholds", "1", "9"])
+    assert funnel.thresholds == [1, 9]
+    with pytest.raises(SystemExit):
+        parser.parse_args(["assemble_feature_vectors", "--data-dir=x", "--on-null", "guess"])
+
+
 @pytest.mark.parametrize("name", cli.all_jobs())
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as stop:
