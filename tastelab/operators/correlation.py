@@ -131,8 +131,8 @@ def correlation_matrix(
     vectors = frame.select(F.lit(0).alias("group"), F.array(*columns).alias("values"))
     cells = small_frame(
         frame.sparkSession,
-        [(a, b, first, second) for a, first in enumerate(columns) for b, second in enumerate(columns)],
-        "a int, b int, feature_a string, feature_b string",
+        [(*first, *second) for first in enumerate(columns) for second in enumerate(columns)],
+        "a int, feature_a string, b int, feature_b string",
     )
     matrix = cells.join(vector_correlations(vectors, "group", "values"), ["a", "b"], "left")
     return matrix.select("feature_a", "feature_b", F.zeroifnull("n_rows").alias("n_rows"), "r")

@@ -4,10 +4,8 @@ Rows are first counted per distinct score, so ties never pile up in one task. Ro
 score are left out.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,9 @@ from tastelab.functions.aggregates import total
 from tastelab.functions.numbers import ratio
 from tastelab.operators.metrics import case_count, with_binary_metrics
 from tastelab.operators.ordering import running_totals
-from tastelab.storage import checkpoint
+
+# No task merges the quantile sketches of more tasks than this.
+SKETCHES_PER_MERGE = 100
 
 # What a cut-off can be chosen by: the F1 score, and Youden's J.
 CUT_OFF_RULES = {
@@ -104,59 +104,34 @@ def roc_area(
 
 
 def approximate_roc_areas(
-    frame: DataFrame,
-    scores: Sequence[str],
-    weight: str | None = None,
-    thresholds: int = 1000,
-    seed: int = 0,
+    frame: DataFrame, scores: Sequence[str], weight: str | None = None, thresholds: int = 1000
 ) -> DataFrame:
     """The ROC area of each score column, named in ``feature``, from a coarse curve.
 
-    About ``thresholds`` randomly drawn scores cut each column into bins. All rows are counted
-    into those bins, and only the counts are shuffled. A threshold is a bin of its own, so a very
-    common score adds no error.
+    One pass sketches the scores of each label, and half of the ``thresholds`` then stand in for
+    them as evenly spaced quantiles. The area is off by at most 4 / ``thresholds`` whatever the
+    scores look like. ``n_positive`` and ``n_negative`` are exact.
     """
-    rows = checkpoint(
-        frame.select(
-            *(F.col(score).cast("double") for score in scores),
-            "label",
-            case_count(weight).alias("weight"),
-            F.rand(seed).alias("draw"),
+    if thresholds < 2:
+        raise ValueError(f"a curve needs a threshold for each label, not {thresholds}")
+    n_points = thresholds // 2
+    ranks = F.expr(f"array({', '.join(f'{(i + 0.5) / n_points}D' for i in range(n_points))})")
+    sketches = (
+        F.struct(
+            F.lit(score).alias("feature"),
+            (F.count(score) * F.col("_copies")).alias("n_cases"),
+            F.percentile_approx(F.col(score).cast("double"), ranks, thresholds).alias("points"),
         )
+        for score in scores
     )
-    cases = rows.agg(*(total("weight", F.isnotnull(score)) for score in scores)).first()
-    drawn = rows.agg(
-        *(
-            F.collect_set(F.when(F.col("draw") * n < F.col("weight") * thresholds, F.col(score)))
-            for score, n in zip(scores, cases, strict=True)
-        )
-    ).first()
-    cuts = {score: np.unique(values) for score, values in zip(scores, drawn, strict=True)}
-
-    bins = (
-        rows.drop("draw")
-        .mapInArrow(
-            lambda batches: _count_into_bins(batches, cuts),
-            "feature string, bin bigint, negatives bigint, positives bigint",
-        )
-        .groupBy("feature", "bin")
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    # A sketch takes no weights, so rows of each weight get their own.
+    lane = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    rows = frame.withColumns({"_copies": case_count(weight), "_lane": lane})
+    sketched = rows.groupBy("label", "_copies", "_lane").agg(F.array(*sketches).alias("sketches"))
+    points = sketched.select("label", F.inline("sketches")).withColumn("score", F.explode("points"))
+    return roc_area(points, "score", ["feature"], "n_cases").selectExpr(
+        "feature",
+        f"n_positive div {n_points} AS n_positive",
+        f"n_negative div {n_points} AS n_negative",
+        "auroc",
     )
-    return _area(_merge_steps(_with_ties(bins), ["feature"], "bin"), ["feature"])
-
-
-def _count_into_bins(
-    batches: Iterable[pa.RecordBatch], cuts: Mapping[str, np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """Even bins lie between two cuts, odd bins on one."""
-    counts = {score: np.zeros((2 * len(cut) + 1, 2), np.int64) for score, cut in cuts.items()}
-    for batch in batches:
-        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        for score, cut in cuts.items():
-            values = batch[score].to_numpy(zero_copy_only=False)
-            bins = np.searchsorted(cut, values, "left") + np.searchsorted(cut, values, "right")
-            np.add.at(counts[score], (bins, labels), np.where(np.isnan(values), 0, weights))
-    for score, table in counts.items():
-        used = np.flatnonzero(table.any(axis=1))
-        columns = [pa.repeat(score, len(used)), used, table[used, 0], table[used, 1]]
-        yield pa.record_batch(columns, ["feature", "bin", "negatives", "positives"])

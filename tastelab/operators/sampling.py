@@ -10,7 +10,6 @@ from tastelab.frames import collect_small, union_all
 from tastelab.functions.labels import BUCKETS, hash_bucket, in_hash_share, split_name
 from tastelab.operators.encoding import MAX_CLASSES
 from tastelab.operators.ordering import number_rows
-from tastelab.storage import checkpoint
 
 DRAWS_PER_TASK = 5_000_000
 
@@ -53,9 +52,11 @@ def hash_sample_by_class(
     return frame.filter(_per_class(label, chosen))
 
 
-def undersample(frame: DataFrame, key: str, seed: int, label: str = "label") -> DataFrame:
-    """Keep the smallest class whole and, by key hash, about as many rows of every other."""
-    rows = checkpoint(frame)
+def undersample(rows: DataFrame, key: str, seed: int, label: str = "label") -> DataFrame:
+    """Keep the smallest class whole and, by key hash, about as many rows of every other.
+
+    The rows are read twice, so they should be stored.
+    """
     sizes = class_sizes(rows, label)
     room = BUCKETS * min(sizes.values(), default=0)
     kept = {name: hash_bucket(seed, key) * size < room for name, size in sizes.items()}
@@ -87,12 +88,12 @@ def poisson_bootstrap(frame: DataFrame, mean_copies: float, seed: int) -> DataFr
     return ordered.sample(withReplacement=True, fraction=float(mean_copies), seed=seed)
 
 
-def oversample(frame: DataFrame, seed: int, label: str = "label") -> DataFrame:
+def oversample(rows: DataFrame, seed: int, label: str = "label") -> DataFrame:
     """Keep the largest class as it is, and redraw every other to the same size.
 
-    Among classes of equal size, the smallest label counts as the largest class.
+    Among classes of equal size, the smallest label counts as the largest class. The rows are read
+    several times, so they should be stored.
     """
-    rows = checkpoint(frame)
     sizes = class_sizes(rows, label)
     if len(sizes) < 2:
         return rows

@@ -19,7 +19,7 @@ HOT_SHARE_OF_PARTITION = 0.1
 SAMPLED_ROWS_PER_HOT_KEY = 15
 MAX_HOT_KEYS = 1_000
 # Below this size a second shuffle costs less than the scans that it takes to avoid it.
-MIN_BYTES_TO_GATHER = 128 * 2**20
+MIN_BYTES_TO_GATHER = 64 * 2**20
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -38,7 +38,11 @@ def preview_triplets(spark: SparkSession, data_dir: str, *, n: int = 10) -> Data
 
 
 def parse_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the song and track id out of every line of both match reports, flagging broken lines."""
+    """Cut the song and track id out of every line of both match reports, flagging broken lines.
+
+    Ids are taken by position, whatever surrounds them, and are null where a line has nothing there.
+    ``is_complete`` tells that both have their full length. No line is dropped.
+    """
     lines = union_all(
         report.select(F.lit(source).alias("source"), "raw_line")
         for source, report in read_tables(spark, data_dir, MATCH_REPORTS).items()
@@ -68,8 +72,9 @@ def clean_listening_data(
 ) -> DataFrame:
     """Drop all plays of the songs in the mismatch report.
 
-    Writes ``clean_triplets`` and the report's ``lines_without_song``, and reports the table's size
-    before and after.
+    Accepted matches make no difference here. The other rows stay as they are, with null ids,
+    repeats and unreadable counts. Writes ``clean_triplets`` and the report's
+    ``lines_without_song``, and reports the table's size before and after.
     """
     outputs = Outputs(spark, "clean_listening_data", output_dir)
     triplets = read_table(spark, data_dir, "triplets")
@@ -88,13 +93,21 @@ def clean_listening_data(
 
 
 def clean_triplets_keep_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the plays of mismatched songs, unless all a song's reported matches were accepted."""
+    """Drop the plays of mismatched songs, unless all a song's reported matches were accepted.
+
+    A milder form of ``clean_listening_data``. Acceptance is by pair of song and track, so a song
+    that was reported with two tracks stays only if both pairs were accepted.
+    """
     blocked = listening.mismatched_songs(*read_tables(spark, data_dir, MATCH_REPORTS).values())
     return listening.without_songs(read_table(spark, data_dir, "triplets"), blocked)
 
 
 def mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each mismatched song, show the rows, listeners and plays that cleaning removes."""
+    """For each mismatched song, show the rows, listeners and plays that cleaning removes.
+
+    Songs that nobody played are listed with zeros. Many plays together with ``has_accepted`` mark
+    the reports that are worth a second look.
+    """
     lines = parse_mismatch_lines(spark, data_dir).dropna(subset="song_id")
     is_report = F.col("source") == "mismatches"
     named = lines.groupBy("song_id").agg(
@@ -119,7 +132,8 @@ def export_triplets_csv(
 ) -> DataFrame:
     """Export the listening table as headerless comma-separated files, and read them back.
 
-    The files go straight into ``output_dir``, which must not exist yet.
+    Every value survives the trip unchanged, except that an empty one comes back as null. The files
+    go straight into ``output_dir``, which must not exist yet.
     """
     target = Outputs(spark, "export_triplets_csv", output_dir).folder
     triplets = read_table(spark, data_dir, "triplets")

@@ -136,7 +136,11 @@ def electronic_decision_tree(
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weights of the logistic regression on all examples; null without both labels."""
+    """List the weights of the logistic regression on all examples; null without both labels.
+
+    A row per feature and for the intercept. Weights are on the features' own scale, so their signs
+    can be compared but not their sizes.
+    """
     examples = binary_examples(read_labelled(spark, data_dir)).withColumn("group", F.lit(0))
     problem = Problem(penalty=PENALTY)
     sizes, models = in_parallel(
@@ -150,7 +154,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much the random forest relies on each of the five model features."""
+    """Show how much the random forest relies on each of the five model features.
+
+    ``importance`` is a feature's share of the impurity that all splits together remove.
+    """
     examples = binary_examples(read_labelled(spark, data_dir))
     shares = fit_forest(examples.filter(is_train()), MODEL_FEATURES).importances(MODEL_FEATURES)
     return small_frame(spark, shares.items(), "feature string, importance double")

@@ -26,21 +26,34 @@ def _for_every_feature(areas: DataFrame) -> DataFrame:
 
 
 def feature_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact ROC area of each moment feature as a score for electronic tracks."""
+    """Give the exact ROC area of each moment feature as a score for electronic tracks.
+
+    The area is the chance that an electronic row has a higher value than another row, ties counting
+    half. Below 0.5 it is low values that point to electronic. Nulls are left out feature by
+    feature.
+    """
     tracks = read_weighted_labelled(spark, data_dir, MOMENT_FEATURES)
     scores = tracks.unpivot(["label", "weight"], list(MOMENT_FEATURES), "feature", "score")
     return _for_every_feature(roc.roc_area(scores, "score", ["feature"], "weight"))
 
 
 def approx_roc_area(spark: SparkSession, data_dir: str, *, thresholds: int = 1000) -> DataFrame:
-    """Estimate each moment feature's ROC area from a coarse curve, without ranking the tracks."""
+    """Estimate each moment feature's ROC area from a coarse curve, without ranking the tracks.
+
+    Only sketches are shuffled, however many distinct values there are. With the default number of
+    ``thresholds``, an estimate is within 0.004 of ``feature_roc_area``.
+    """
     tracks = read_weighted_labelled(spark, data_dir, MOMENT_FEATURES)
     areas = roc.approximate_roc_areas(tracks, MOMENT_FEATURES, "weight", thresholds)
     return _for_every_feature(areas.withColumnRenamed("auroc", "approx_auroc"))
 
 
 def roc_threshold_sweep(spark: SparkSession, data_dir: str, *, feature: str = "sd1") -> DataFrame:
-    """Give confusion counts, precision and recall at every value of a feature, to pick a cut-off."""
+    """Give confusion counts, precision and recall at each value of a feature, to pick a cut-off.
+
+    At each ``threshold``, the rows that reach it are called electronic. Rows without a value are
+    left out.
+    """
     tracks = read_weighted_labelled(spark, data_dir, [feature])
     return roc.roc_curve(tracks, feature, weight="weight").select(
         "threshold", *metrics.OUTCOMES, "pos_precision", "pos_recall", "false_positive_rate"
@@ -50,7 +63,11 @@ def roc_threshold_sweep(spark: SparkSession, data_dir: str, *, feature: str = "s
 def binary_confusion_metrics(
     spark: SparkSession, data_dir: str, *, feature: str = "sd1", cut_off: float = 0.3
 ) -> DataFrame:
-    """Judge the 'rule' that a feature above a cut-off means electronic, against 'never' saying so."""
+    """Judge the rule that a feature above a cut-off means electronic, against never saying so.
+
+    A row of confusion counts and metrics for 'rule', which takes a null for no, and for 'never'.
+    The high accuracy of 'never' shows how little that figure means with a rare class.
+    """
     rule = F.zeroifnull(above(F.col(feature), cut_off))
     predictions = (
         read_weighted_labelled(spark, data_dir, [feature])
@@ -64,7 +81,11 @@ def binary_confusion_metrics(
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what always predicting the commonest class scores in the binary and the genre task."""
+    """Show what always predicting the commonest class scores in the binary and the genre task.
+
+    A classifier has learnt something only if it beats these figures. The task 'genre' leaves out
+    the rows without a top genre.
+    """
     classes = (
         read_weighted_labelled(spark, data_dir)
         .selectExpr("weight", "string(label) AS binary", "top_genre AS genre")
@@ -76,12 +97,20 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiclass_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give accuracy and weighted precision and recall of the genres against the top genres."""
+    """Give accuracy and weighted precision and recall of the genres against the top genres.
+
+    One row on how far the two labellings agree, taking the top genre as the truth. Every pairing of
+    a track's non-null labels is a case.
+    """
     cases = genre_cases(read_assignments(spark, data_dir))
     return metrics.weighted_metrics(cases, "top_genre", "genre", weight="weight")
 
 
 def genre_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which top genres the genre assignments take for which others."""
+    """Show which top genres the genre assignments take for which others.
+
+    A row for each top genre and genre that share a track. Where the two are equal,
+    ``share_of_true`` is the genre's recall and ``share_of_predicted`` its precision.
+    """
     cases = genre_cases(read_assignments(spark, data_dir))
     return metrics.confusion_matrix(cases, "top_genre", "genre", weight="weight")

@@ -12,7 +12,8 @@ WITH ranked AS (
            rank() OVER (PARTITION BY feature ORDER BY value)
                + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mean_rank
     FROM {feature_values(LABELLED)})
-SELECT feature, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+SELECT feature, count(*) FILTER (label = 1) AS n_positive,
+       count(*) FILTER (label = 0) AS n_negative,
        (sum(mean_rank * label) - n_positive * (n_positive + 1) / 2)
            / nullif(n_positive * n_negative, 0) AS auroc
 FROM {FEATURE_NAMES} LEFT JOIN ranked USING (feature) GROUP BY 1
@@ -31,7 +32,8 @@ FROM (SELECT DISTINCT sd1 AS threshold,
 
 BINARY_CONFUSION_METRICS = " UNION ALL ".join(
     f"""SELECT '{predictor}' AS predictor,
-               count(*) FILTER (label = 1 AND says) AS tp, count(*) FILTER (label = 0 AND says) AS fp,
+               count(*) FILTER (label = 1 AND says) AS tp,
+               count(*) FILTER (label = 0 AND says) AS fp,
                count(*) FILTER (label = 0 AND NOT says) AS tn,
                count(*) FILTER (label = 1 AND NOT says) AS fn,
                tp / nullif(tp + fp, 0) AS pos_precision, tp / nullif(tp + fn, 0) AS pos_recall,

@@ -53,7 +53,11 @@ def _write_sets(outputs: Outputs, tables: Mapping[str, DataFrame]) -> dict[str,
 
 
 def catalogue_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every feature set's field names and types, and flag sets with an unknown type."""
+    """Derive every feature set's field names and types, and flag sets with an unknown type.
+
+    One row per set, its fields listed by position. A set that is not ``is_valid`` cannot be loaded
+    until its catalogue is corrected.
+    """
     known = (
         F.when(F.col("attr_type") == name, data_type.simpleString())
         for name, data_type in CATALOGUE_TYPES.items()
@@ -71,25 +75,41 @@ def catalogue_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_line_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each set's lines against the width it declares, before trusting field positions."""
+    """Check each set's lines against the width it declares, before trusting field positions.
+
+    A missing or surplus comma shifts all later values into the wrong columns without any error.
+    Sets that only the lines or only the catalogue know are listed too.
+    """
     return feature_lines.line_widths(_lines(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each numeric attribute, the values that typing silently turns into null."""
+    """Count, for each numeric attribute, the values that typing silently turns into null.
+
+    ``n_present`` fields hold some text, and ``n_lost`` of them are no number or too large. Rounding
+    does not count as a loss.
+    """
     losses = feature_lines.typing_losses(_lines(spark, data_dir))
     catalogue = _catalogue(spark, data_dir)
     return feature_lines.for_numeric_attributes(losses, catalogue, counts=["n_present", "n_lost"])
 
 
 def feature_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the sets' record counts, and show how many tracks each one lacks."""
+    """Compare the sets' record counts, and show how many tracks each one lacks.
+
+    ``n_missing`` counts the tracks that some other catalogued set has, and so the rows that would
+    get nulls from this set in a merge.
+    """
     sets = feature_sets(_catalogue(spark, data_dir))
     return feature_lines.track_coverage(_lines(spark, data_dir), sets)
 
 
 def describe_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give descriptive statistics of every numeric attribute of every set, in one scan."""
+    """Give descriptive statistics of every numeric attribute of every set, in one scan.
+
+    Count, mean, sample standard deviation and extremes of the values that could be typed. An
+    attribute without any is listed with a count of 0.
+    """
     fields = feature_lines.fields(_lines(spark, data_dir))
     values = fields.withColumn("value", parse_decimal(F.col("text")))
     described = describe_values(values, "value", by=feature_lines.ATTRIBUTE_KEY)
@@ -100,7 +120,11 @@ def describe_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_feature_pairs(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.9
 ) -> DataFrame:
-    """List the strongly correlated attribute pairs within each set, as candidates to drop."""
+    """List the strongly correlated attribute pairs within each set, as candidates to drop.
+
+    Pearson's ``r`` is taken over a set's ``n_rows`` lines without nulls. A pair is listed once, if
+    ``r`` is beyond the ``threshold`` in either direction.
+    """
     sets = feature_sets(_catalogue(spark, data_dir))
     typed = feature_lines.typed_records(_lines(spark, data_dir), sets)
     pairs = vector_correlations(typed, "set_no", "feature_values")
@@ -198,7 +222,9 @@ def merge_feature_sets(
 ) -> DataFrame:
     """Merge all sets into one table with a row per track, the newest analysis of each winning.
 
-    Writes ``merged_features``, and ``merged_columns`` to say what each array index holds.
+    ``feature_values`` holds the numbers of all sets end to end, sets in the order of their names,
+    with nulls where a set lacks the track. Writes ``merged_features``, and ``merged_columns`` to
+    say what each array index holds.
     """
     outputs = Outputs(spark, "merge_feature_sets", output_dir)
     lines = _lines(spark, data_dir)

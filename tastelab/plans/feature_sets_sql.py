@@ -70,7 +70,8 @@ HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value) AND abs(r) >
 """
 
 _MOMENT_COLUMNS = ", ".join(
-    f"max(value) FILTER (attr_name = '{name}') AS {short}" for short, name in MOMENT_ATTRIBUTES.items()
+    f"max(value) FILTER (attr_name = '{name}') AS {short}"
+    for short, name in MOMENT_ATTRIBUTES.items()
 )
 LOAD_MOMENT_FEATURES = f"""
 SELECT line_id, track_id, {_MOMENT_COLUMNS}

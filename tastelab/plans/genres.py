@@ -1,4 +1,8 @@
-"""Building and checking the genre labels and the modelling table."""
+"""Building and checking the genre labels and the modelling table.
+
+The modelling table joins each analysis of a track to the track's genre, top genre and style rows.
+Its ``label`` is 1 for the top genre 'Electronic', spelt exactly so, and 0 for any other or none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,11 @@ __all__ = [
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the assignments and the distinct tracks of each genre, top genre and style."""
+    """Count the assignments and the distinct tracks of each genre, top genre and style.
+
+    ``source`` names the table. Labels are taken as spelt, so misspelt and null ones show up as
+    categories of their own.
+    """
     assignments = union_all(
         table.toDF("track_id", "category").withColumn("source", F.lit(source))
         for source, table in read_tables(spark, data_dir, LABEL_TABLES).items()
@@ -42,7 +50,11 @@ def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_track_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the repeated track ids that multiply rows in the feature and genre joins."""
+    """Find the repeated track ids that multiply rows in the feature and genre joins.
+
+    ``n_variants`` is 1 where a track's rows are mere copies, and more where they contradict each
+    other.
+    """
     tables = read_tables(spark, data_dir, LABEL_TABLES)
     tables["moment_features"] = read_moments(spark, data_dir)
     return union_all(
@@ -52,7 +64,11 @@ def duplicate_track_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tracks by which tables know them, to show what the joins lose."""
+    """Count the tracks by which tables know them, to show what the joins lose.
+
+    One row for each combination of the four flags. Only tracks with both features and a genre reach
+    the modelling table.
+    """
     assignments = read_assignments(spark, data_dir)
     tables = {
         "has_features": read_moments(spark, data_dir, features=()),
@@ -66,7 +82,11 @@ def genre_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_genre_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Combine the genre, top genre and style assignments, and write ``genre_table``."""
+    """Combine the genre, top genre and style assignments, and write ``genre_table``.
+
+    Every genre row is kept, once for each combination of its track's top genre and style rows, and
+    with nulls where there are none.
+    """
     combined = genre_table(read_assignments(spark, data_dir))
     return Outputs(spark, "build_genre_table", output_dir).write("genre_table", combined)
 
@@ -74,7 +94,11 @@ def build_genre_table(
 def build_labelled_tracks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the modelling table ``labelled_tracks``, and report its rows and its positives."""
+    """Write the modelling table ``labelled_tracks``, and report its rows and its positives.
+
+    A row has the five model features, ``genre``, ``top_genre`` and ``label``. Rows with null
+    features stay; the models skip them.
+    """
     outputs = Outputs(spark, "build_labelled_tracks", output_dir)
     labelled = outputs.write("labelled_tracks", read_labelled(spark, data_dir))
     sizes = labelled.agg(F.count("*").alias("n_rows"), total("label").alias("n_positive"))
@@ -83,7 +107,10 @@ def build_labelled_tracks(
 
 
 def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how rare electronic tracks are in the modelling table."""
+    """Measure how rare electronic tracks are in the modelling table.
+
+    One row with both class sizes and the ``positive_share``, to decide whether to rebalance.
+    """
     sizes = read_weighted_labelled(spark, data_dir).agg(
         total("weight").alias("n_rows"),
         total("weight", F.col("label") == 1).alias("n_positive"),

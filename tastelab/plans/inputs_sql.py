@@ -68,7 +68,8 @@ TYPED_FIELDS = f"""(
 
 def bucket(seed: int, *keys: str) -> str:
     """SQL for a key's hash bucket."""
-    return f"CAST('0x' || left(md5(concat_ws(':', '{seed}', {', '.join(keys)})), 8) AS BIGINT) % 1000"
+    digest = f"md5(concat_ws(':', '{seed}', {', '.join(keys)}))"
+    return f"CAST('0x' || left({digest}, 8) AS BIGINT) % 1000"
 
 
 def feature_values(table: str) -> str:

@@ -22,7 +22,10 @@ __all__ = [
 
 
 def dataset_line_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines of every dataset in a raw delivery, compressed or not, in one job."""
+    """Count the lines of every dataset in a raw delivery, compressed or not, in one job.
+
+    A dataset that is expected but empty or missing shows 0, so that gaps in a delivery stand out.
+    """
     return count_lines(spark, delivery.dataset_folders(spark, data_dir))
 
 

@@ -1,7 +1,9 @@
 """Profiles and rankings of listeners and songs.
 
-Rows whose count cannot be read are skipped wherever plays matter. Rankings break ties by id, null
-first, so they are the same on every run.
+A play count is text that holds a whole number. Rows where it does not are skipped wherever plays
+matter; zero and negative counts are added like any other. A null id is one more user or song.
+Rankings are numbered from 1 in ``rank_no`` and break ties by id, null first, so they are the same
+on every run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,7 @@ __all__ = [
     "user_distinct_songs",
 ]
 
+# The account that all anonymous listeners share, and so by far the heaviest user.
 GUEST_ACCOUNT = "9e579e579e579e579e579e579e579e579e579e57"
 PLAY_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -52,48 +55,76 @@ def _triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the listening table: size, most varied listener, and least and most plays."""
+    """Sum up the listening table: size, most varied listener, and least and most plays.
+
+    One row, as a first look at a delivery before anything is cleaned. The sizes and the most varied
+    listener take every row into account, also those with an unreadable count.
+    """
     return activity.profile(_triplets(spark, data_dir))
 
 
 def songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct songs of every user."""
+    """Count the distinct songs of every user.
+
+    The breadth of a user's history, ``n_songs``, limits what a recommender can learn of them. Play
+    counts do not matter here.
+    """
     return activity.distinct_songs_per_user(_triplets(spark, data_dir))
 
 
 def most_varied_listeners(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
-    """Rank the users who played the most distinct songs."""
+    """Rank the users who played the most distinct songs.
+
+    Shared accounts and robots stand out at the top of this list.
+    """
     return activity.most_varied(_triplets(spark, data_dir), n)
 
 
 def user_distinct_songs(
     spark: SparkSession, data_dir: str, *, user_id: str = GUEST_ACCOUNT
 ) -> DataFrame:
-    """Look up one user's number of rows and of distinct songs."""
+    """Look up one user's number of rows and of distinct songs.
+
+    Always one row; a user who never listened has zeros. The filter reaches the Parquet scan.
+    """
     rows = _triplets(spark, data_dir).filter(F.col("user_id") == user_id)
     counts = count_distinct_values(rows, {"n_songs": "song_id"})
     return counts.select(F.lit(user_id).alias("user_id"), "*")
 
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users who played exactly, and at least, each number of distinct songs."""
+    """Count the users who played exactly, and at least, each number of distinct songs.
+
+    ``n_users_at_least`` tells how many users a minimum number of songs would leave.
+    """
     users = songs_per_user(spark, data_dir).groupBy("n_songs").agg(F.count("*").alias("n_users"))
     cumulative = running_totals(users, [F.desc("n_songs")], ["n_users"])
     return cumulative.selectExpr("n_songs", "n_users", "running_n_users AS n_users_at_least")
 
 
 def plays_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the plays of every song."""
+    """Total the plays of every song.
+
+    ``n_rows`` says how many rows went into ``total_plays``. A song without a readable row is
+    absent.
+    """
     return activity.play_totals(listening.readable(_triplets(spark, data_dir)), "song_id")
 
 
 def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the plays of every user."""
+    """Total the plays of every user.
+
+    ``n_rows`` says how many rows went into ``total_plays``. A user without a readable row is
+    absent.
+    """
     return activity.play_totals(listening.readable(_triplets(spark, data_dir)), "user_id")
 
 
 def top_songs_by_plays(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
-    """Rank the most played songs."""
+    """Rank the most played songs.
+
+    This is the chart of the raw data; ``top_clean_songs`` gives it after cleaning.
+    """
     totals = plays_per_song(spark, data_dir).drop("n_rows")
     return top_n(totals, [F.desc("total_plays"), "song_id"], n)
 
@@ -123,7 +154,10 @@ def frequent_plays_per_user(
 def least_active_frequent_listeners(
     spark: SparkSession, data_dir: str, *, above: int = FREQUENT_PLAYS, n: int = 20
 ) -> DataFrame:
-    """Rank the users with the fewest plays once rarely played rows are dropped."""
+    """Rank the users with the fewest plays once rarely played rows are dropped.
+
+    The threshold applies to each row before summing, so a user with no row above it is not ranked.
+    """
     totals = frequent_plays_per_user(spark, data_dir, above=above).drop("n_rows")
     return top_n(totals, ["total_plays", "user_id"], n)
 
@@ -161,18 +195,28 @@ def play_threshold_funnel(
     *,
     thresholds: tuple[int, ...] = (FREQUENT_PLAYS, RATING_PLAYS),
 ) -> DataFrame:
-    """Show how many rows, users and songs survive each play threshold."""
+    """Show how many rows, users and songs survive each play threshold.
+
+    A row for the stage 'all' and for each 'over_<threshold>'. ``density`` is the share of the
+    remaining user and song matrix that is filled, which decides how well it can be factorised.
+    """
     return activity.threshold_funnel(_triplets(spark, data_dir), thresholds)
 
 
 def song_popularity_histogram(spark: SparkSession, data_dir: str, *, width: int = 50) -> DataFrame:
-    """Bin the songs by their total plays."""
+    """Bin the songs by their total plays.
+
+    A bin runs from ``bin_start``, a multiple of ``width``, up to the next. Empty bins are left out.
+    """
     bins = histogram(plays_per_song(spark, data_dir), "total_plays", width)
     return bins.toDF("bin_start", "n_songs", "total_plays")
 
 
 def song_popularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all songs by plays with their cumulative share, to show the long tail."""
+    """Rank all songs by plays with their cumulative share, to show the long tail.
+
+    ``cumulative_share`` is the part of all plays that goes to a song and those ranked before it.
+    """
     songs = plays_per_song(spark, data_dir).selectExpr("song_id", "total_plays", "1L AS songs")
     ranked = running_totals(songs, [F.desc("total_plays"), "song_id"], ["songs", "total_plays"])
     return ranked.selectExpr(

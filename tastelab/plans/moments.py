@@ -24,23 +24,37 @@ __all__ = [
 
 
 def describe_moment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, mean, standard deviation and numeric extremes of each moment feature."""
+    """Give the count, mean, standard deviation and numeric extremes of each moment feature.
+
+    Each feature is described over its own non-null values, in all rows, labelled or not.
+    """
     return describe_columns(read_moments(spark, data_dir), MOMENT_FEATURES)
 
 
 def feature_profile_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each moment feature per top genre, to see which features set genres apart."""
+    """Describe each moment feature per top genre, to see which features set genres apart.
+
+    Count, mean and sample standard deviation over the modelling table. Rows without a top genre
+    form a group of their own.
+    """
     tracks = read_weighted_labelled(spark, data_dir, MOMENT_FEATURES)
     return describe_weighted(tracks, MOMENT_FEATURES, ["top_genre"], "weight")
 
 
 def moment_correlation_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the moment features with each other, to see which are redundant."""
+    """Correlate the moment features with each other, to see which are redundant.
+
+    The whole matrix, a row per cell, over the rows that have all ten features. ``r`` is null for a
+    constant feature.
+    """
     return correlation_matrix(read_moments(spark, data_dir), MOMENT_FEATURES, "pearson")
 
 
 def moment_correlation_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the ranks of the moment features, which their long tails do not distort."""
+    """Correlate the ranks of the moment features, which their long tails do not distort.
+
+    Laid out like ``moment_correlation_pearson``. Equal values share their mean rank.
+    """
     return correlation_matrix(read_moments(spark, data_dir), MOMENT_FEATURES, "spearman")
 
 
@@ -49,7 +63,8 @@ def select_uncorrelated_features(
 ) -> DataFrame:
     """Drop each moment feature that correlates strongly with an earlier one that is kept.
 
-    Writes ``selected_features``: the moment table without the dropped columns.
+    A row per feature; ``dropped_for`` and ``r`` give the reason for a drop. Writes
+    ``selected_features``: the moment table without the dropped columns.
     """
     dropped = redundant_columns(read_moments(spark, data_dir), MOMENT_FEATURES, threshold)
     moments = read_table(spark, data_dir, "moment_features")

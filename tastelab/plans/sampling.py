@@ -36,7 +36,11 @@ def _draws_per_track(labelled: DataFrame, drawn: DataFrame) -> DataFrame:
 
 
 def hash_split_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign labelled tracks to train and test for both tasks; adding data never moves a track."""
+    """Assign labelled tracks to train and test for both tasks; adding data never moves a track.
+
+    A quarter of the tracks is held out for the binary task and three tenths for the genre task.
+    These are the splits that the classifiers use.
+    """
     return read_labelled(spark, data_dir, features=()).select(
         "track_id",
         "label",
@@ -53,7 +57,11 @@ def stratified_half_sample(
     positive_share: float = 0.5,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """Keep a random share of each class's rows. Equal shares leave the imbalance as it was."""
+    """Keep a random share of each class's rows. Equal shares leave the imbalance as it was.
+
+    Rows are drawn one by one, so a repeated track may be kept in part. ``hash_half_sample`` keeps
+    or drops whole tracks, and the same ones on every cluster.
+    """
     shares = {0: negative_share, 1: positive_share}
     return sampling.sample_by_class(_features_and_label(spark, data_dir), shares, seed)
 
@@ -75,15 +83,23 @@ def hash_half_sample(
 def hash_undersample_majority(
     spark: SparkSession, data_dir: str, *, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Balance the classes reproducibly: the whole minority, and a matching share of the rest."""
-    return sampling.undersample(_features_and_label(spark, data_dir), "track_id", seed)
+    """Balance the classes reproducibly: the whole minority, and a matching share of the rest.
+
+    Whole tracks are kept or dropped by a hash of their id, so the classes come out about equal
+    rather than exactly so.
+    """
+    return sampling.undersample(checkpoint(_features_and_label(spark, data_dir)), "track_id", seed)
 
 
 def oversample_minority(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = RESAMPLE_SEED
 ) -> DataFrame:
-    """Redraw the minority class to the size of the majority, and write ``balanced_tracks``."""
-    balanced = sampling.oversample(_features_and_label(spark, data_dir), seed)
+    """Redraw the minority class to the size of the majority, and write ``balanced_tracks``.
+
+    Every majority row stays once, and both classes end up exactly equal. A table with a single
+    class is left as it is.
+    """
+    balanced = sampling.oversample(checkpoint(_features_and_label(spark, data_dir)), seed)
     return Outputs(spark, "oversample_minority", output_dir).write("balanced_tracks", balanced)
 
 
@@ -95,7 +111,11 @@ def bootstrap_exact(
     n_draws: int = BOOTSTRAP_DRAWS,
     seed: int = RESAMPLE_SEED,
 ) -> DataFrame:
-    """Draw an exact number of rows with replacement into ``drawn_tracks``; count them per track."""
+    """Draw an exact number of rows with replacement into ``drawn_tracks``; count them per track.
+
+    Every row of the modelling table is equally likely. The result sets each track's ``n_draws``
+    beside its ``n_rows``, also for tracks that were never drawn.
+    """
     outputs = Outputs(spark, "bootstrap_exact", output_dir)
     labelled = checkpoint(read_labelled(spark, data_dir))
     drawn = outputs.write("drawn_tracks", sampling.bootstrap(labelled, n_draws, seed))
@@ -110,7 +130,11 @@ def bootstrap_approximate(
     mean_copies: float = 1.0,
     seed: int = RESAMPLE_SEED,
 ) -> DataFrame:
-    """Draw a bootstrap of about the table's size into ``drawn_tracks``; count it per track."""
+    """Draw a bootstrap of about the table's size into ``drawn_tracks``; count it per track.
+
+    Each row is copied a Poisson-distributed number of times. That spares the sort and the join of
+    ``bootstrap_exact``, but leaves the total to chance.
+    """
     outputs = Outputs(spark, "bootstrap_approximate", output_dir)
     labelled = checkpoint(read_labelled(spark, data_dir))
     drawn = outputs.write("drawn_tracks", sampling.poisson_bootstrap(labelled, mean_copies, seed))

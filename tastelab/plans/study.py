@@ -41,7 +41,7 @@ REPORT_SCHEMA = "section string, subject string, metric string, value double"
 
 
 def study_table(spark: SparkSession, output_dir: str, stage: str) -> DataFrame:
-    """Read the finished table of one stage of ``prepare_study_tables``."""
+    """Read the table of a finished stage of either study job, or the full study's 'report'."""
     path = finished_attempt(spark, f"{output_dir}/{stage}")
     if path is None:
         raise FileNotFoundError(f"stage {stage!r} has not finished in {output_dir}")
@@ -111,6 +111,7 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The sections are inventory, cleaning, feature loading, statistics, the three binary classifiers,
     the genre classifier and the recommender. Each keeps its tables and models in its own folder.
+    The ``report`` has a row for each ``section``, ``subject`` and ``metric``.
     """
     outputs = Outputs(spark, "full_study_run", output_dir)
     inputs = read_tables(spark, data_dir, SCHEMAS)
@@ -170,4 +171,5 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
         "recommender": recommender,
     }
     paths = in_parallel(spark, *(partial(run_section, *section) for section in sections.items()))
-    return spark.read.schema(REPORT_SCHEMA).parquet(*paths)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(*paths)
+    return spark.read.parquet(run_once(spark, outputs.path("report"), report.write.parquet))

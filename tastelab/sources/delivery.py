@@ -49,11 +49,15 @@ def _sets_in(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def dataset_folders(spark: SparkSession, delivery: str) -> dict[str, str]:
-    """The folder of each dataset in a delivery, feature sets that are only described included."""
+    """The folder of each dataset that a delivery holds or ought to hold.
+
+    That includes feature sets which are only described, and further entries that no job reads.
+    """
     described = _sets_in(spark, f"{delivery}/{ATTRIBUTES}")
     sets = {name: f"{delivery}/{FEATURES}/{name}" for name in described}
     sets |= _sets_in(spark, f"{delivery}/{FEATURES}")
-    plain = {name: f"{delivery}/{name}" for name in ("triplets", "mismatches", "genre", ATTRIBUTES)}
+    entries = {"triplets", "mismatches", "genre", ATTRIBUTES, *list_names(spark, delivery)}
+    plain = {name: f"{delivery}/{name}" for name in sorted(entries - {FEATURES})}
     return plain | {f"{FEATURES}/{name}": path for name, path in sets.items()}
 
 

@@ -22,6 +22,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file with line breaks inside its values cannot be split among tasks, so none may grow large.
+RECORDS_PER_CSV_FILE = 2_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +76,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> N
     Every value is quoted, or readers would drop a byte order mark at the start of a file's first.
     """
     writer = frame.write.options(**CSV_DIALECT, lineSep="\n", quoteAll=True).mode("errorifexists")
-    writer.save(path, format="csv", partitionBy=partition_by)
+    writer.save(path, "csv", partitionBy=partition_by, maxRecordsPerFile=RECORDS_PER_CSV_FILE)
 
 
 def count_lines(spark: SparkSession, datasets: Mapping[str, str]) -> DataFrame:

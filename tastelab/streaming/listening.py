@@ -41,7 +41,11 @@ def stream_clean_triplets(
 def stream_song_play_totals(
     spark: SparkSession, arrivals: Arrivals, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every song's total plays up to date in the keyed table ``song_totals``."""
+    """Keep every song's total plays up to date in the keyed table ``song_totals``.
+
+    The table always equals ``plays_per_song`` over the files taken in so far. ``read_keyed_table``
+    reads it while the job runs.
+    """
     outputs = Outputs(spark, "stream_song_play_totals", output_dir)
     totals = activity.play_totals(listening.readable(arrivals.read(spark, "triplets")), "song_id")
     table = KeyedTable(outputs.path("song_totals"), totals.schema, "song_id", version="n_rows")

@@ -83,7 +83,7 @@ def forest_scores(x, y, new_x) -> np.ndarray:
 
 
 def best_vectors(ratings: pd.DataFrame, key: str, other: str, fixed: dict, penalty=0.01) -> dict:
-    """The least-squares vector for each value of ``key``, given the ``fixed`` vectors of ``other``."""
+    """The least-squares vector for each ``key``, given the ``fixed`` vectors of ``other``."""
     vectors = {}
     for name, rows in ratings.groupby(key):
         design = np.array([fixed[partner] for partner in rows[other]])

@@ -62,7 +62,8 @@ def test_parse_decimal_is_quick_on_absurd_exponents(spark):
 
 
 def test_bin_start_goes_down_for_negative_values(spark):
-    starts = evaluate(spark, lambda x: numbers.bin_start(x, 50), [49, 50, 0, -1, -50, -51], "bigint")
+    values = [49, 50, 0, -1, -50, -51]
+    starts = evaluate(spark, lambda x: numbers.bin_start(x, 50), values, "bigint")
     assert starts == [0, 50, 0, -50, -50, -100]
     with pytest.raises(ValueError, match="width"):
         numbers.bin_start(F.lit(1), 0)

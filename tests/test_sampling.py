@@ -57,7 +57,8 @@ def test_exact_bootstrap_draws_evenly(spark, small_dir, tmp_path):
     assert drawn.count() == tracks.n_draws.sum() == 379_954 and "top_genre" in drawn.columns
     assert tracks.n_rows.sum() == counted(small_dir, TRACKS).total()
     positive = tracks[tracks.label == 1]
-    assert abs(positive.n_draws.sum() - 379_954 * positive.n_rows.sum() / tracks.n_rows.sum()) < 1600
+    fair_share = 379_954 * positive.n_rows.sum() / tracks.n_rows.sum()
+    assert abs(positive.n_draws.sum() - fair_share) < 1600
     single = tracks[tracks.n_rows == 1].n_draws
     assert single.var() == pytest.approx(single.mean(), rel=0.15)
 

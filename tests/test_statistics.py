@@ -117,7 +117,9 @@ def test_weighted_metrics_agree_with_spark_ml(spark, n_classes):
         assert all(result[ours] == pytest.approx(expected) for result in results)
 
 
-def test_coarse_roc_area_holds_for_heavy_ties_and_a_narrow_rare_class(spark):
+@pytest.mark.parametrize("per_merge", [2, 100])
+def test_coarse_roc_area_holds_for_ties_and_a_narrow_rare_class(spark, monkeypatch, per_merge):
+    monkeypatch.setattr(roc, "SKETCHES_PER_MERGE", per_merge)
     rng = np.random.default_rng(4)
     label = (rng.random(60_000) < 0.01).astype(int)
     noise = rng.normal(size=60_000)
@@ -126,11 +128,12 @@ def test_coarse_roc_area_holds_for_heavy_ties_and_a_narrow_rare_class(spark):
         "tied": np.where(label, 1e-9, np.where(rng.random(60_000) < 0.5, 0, noise)),
         "long_tailed": np.exp(10 * (noise + label)),
     }
-    areas = roc.approximate_roc_areas(frame_of(spark, label=label, **scores), list(scores)).collect()
+    rows = frame_of(spark, label=label, **scores)
+    areas = roc.approximate_roc_areas(rows, list(scores)).collect()
     assert len(areas) == 3
     for name, n_positive, n_negative, area in areas:
         assert (n_positive, n_negative) == (label.sum(), 60_000 - label.sum())
-        assert area == pytest.approx(brute_force.roc_area(scores[name], label), abs=0.005)
+        assert area == pytest.approx(brute_force.roc_area(scores[name], label), abs=0.004)
 
 
 @pytest.mark.parametrize("data", DATA_DIRS)
@@ -138,7 +141,7 @@ def test_approximate_roc_areas_are_near_the_exact_ones(spark, request, data):
     data_dir = request.getfixturevalue(data)
     coarse = rows_of(evaluation.approx_roc_area(spark, data_dir))
     exact = rows_of(evaluation.feature_roc_area(spark, data_dir))
-    assert coarse == [(*row[:3], pytest.approx(row[3], abs=0.005)) for row in exact]
+    assert coarse == [(*row[:3], pytest.approx(row[3], abs=0.004)) for row in exact]
 
 
 @pytest.mark.parametrize("data", DATA_DIRS)

@@ -1,6 +1,8 @@
 """The resumable end-to-end jobs and the command line."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -68,6 +70,7 @@ def test_the_full_study_reports_every_section_and_runs_once(spark, tiny_dir, sma
 
     before = attempts(tmp_path)
     assert rows_of(study.full_study_run(spark, tiny_dir, tmp_path)) == report
+    assert rows_of(study.study_table(spark, tmp_path, "report")) == report
     assert attempts(tmp_path) == before
     with pytest.raises(ValueError, match="holds a study of"):
         study.full_study_run(spark, small_dir, tmp_path)
@@ -113,3 +116,8 @@ def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main([name, "--help"])
     assert stop.value.code == 0 and "--save" in capsys.readouterr().out
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert set(re.findall(r"^- `(\w+)`:", readme, re.MULTILINE)) == set(cli.all_jobs())

@@ -32,9 +32,11 @@ def test_cleaning_reports_sizes_and_unusable_lines(spark, awkward_dir, tmp_path,
 
 def test_every_triplet_is_either_typed_or_rejected(spark, tmp_path, written):
     rows = [("u", "s", " 7 "), ("u", "s", "5.5"), (None, None, " ")]
-    cleaning.validate_triplets(spark, made_up.write_tables(tmp_path / "in", triplets=rows), tmp_path)
+    data_dir = made_up.write_tables(tmp_path / "in", triplets=rows)
+    cleaning.validate_triplets(spark, data_dir, tmp_path)
     assert_rows(written("typed_triplets"), [(*rows[0], 7)])
-    assert_rows(written("rejected_triplets"), [(*rows[1], "bad_count"), (*rows[2], "missing_count")])
+    rejected = [(*rows[1], "bad_count"), (*rows[2], "missing_count")]
+    assert_rows(written("rejected_triplets"), rejected)
 
 
 def test_lookup_tables_agree_with_the_indexed_ratings(spark, awkward_dir, tmp_path, written):
@@ -81,7 +83,11 @@ def test_inferred_sets_keep_every_value(spark, awkward_dir, tmp_path, written):
     feature_sets.load_feature_sets_inferred(spark, awkward_dir, tmp_path)
     tables = report_in(tmp_path)["tables"]
     stray, draft = (written(tables[name]).drop("line_id") for name in ("stray", "draft"))
-    assert stray.dtypes == [("field_1", "decimal(38,0)"), ("field_2", "double"), ("field_4", "string")]
+    assert stray.dtypes == [
+        ("field_1", "decimal(38,0)"),
+        ("field_2", "double"),
+        ("field_4", "string"),
+    ]
     assert_rows(stray.fillna(-1.0), [(Decimal("9" * 25), -1.0, "x"), (-2, 3.0, None)])
     assert rows_of(draft)[0] == (20, 1, "9" * 50, made_up.track(20))
 
