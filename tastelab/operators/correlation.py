@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastelab.arrays import matrices_by_group
 from tastelab.frames import small_frame
-from tastelab.operators.joins import look_up
+from tastelab.operators.joins import look_up_each
 from tastelab.operators.ordering import running_totals
 from tastelab.storage import store
 
@@ -113,11 +113,11 @@ def average_ranks(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     counted = running_totals(counts, ["value"], ["count"], within=["column"])
     rank = F.col("running_count") - (F.col("count") - 1) / 2
     ranks = store(counted.select("column", "value", rank.alias("rank")))
-    ranked = rows
-    for index, column in enumerate(columns):
-        of_column = ranks.filter(F.col("column") == column).drop("column")
-        ranked = look_up(ranked, of_column.toDF(column, f"_rank_{index}"), column, keys_like=rows)
-    return ranked.drop(*columns).toDF(*columns)
+    tables = {
+        column: ranks.filter(F.col("column") == column).drop("column").toDF(column, f"_rank_{no}")
+        for no, column in enumerate(columns)
+    }
+    return look_up_each(rows, tables).drop(*columns).toDF(*columns)
 
 
 def correlation_matrix(

@@ -6,7 +6,8 @@ partitions in the table that has the most of them, and copied to each partition
 Milder skew is left to adaptive execution. The result is always that of the plain join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import will_broadcast
 from tastelab.operators.skew import hot_keys, is_among, shuffle_partitions
+from tastelab.session import in_parallel
 
 _SALT = "_salt"
 _MATCHED = "_matched"
+_ORIGIN = "_origin"
 
 Side = tuple[DataFrame, str]
 
@@ -54,15 +57,31 @@ def look_up(
 ) -> DataFrame:
     """Join rows to a table that has each key once; ``how`` is inner, left, semi or anti.
 
-    Hot keys are sought in ``keys_like`` if given: a table with the same keys as ``rows`` that is
-    cheaper to scan.
+    Hot keys are sought in ``keys_like`` if given: a table with about the same keys as ``rows``,
+    for when those cannot be sampled, as in a stream.
     """
-    table = table.filter(F.col(key).isNotNull())
-    sampled = rows if keys_like is None else keys_like
-    owners = {} if will_broadcast(table) else hot_keys([sampled], key)
+    owners = _hot_among(rows if keys_like is None else keys_like, key, table)
     return _join(rows, [(table, how)], key, owners)
 
 
+def look_up_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """``look_up`` by several keys in turn; ``tables`` has the table for each key.
+
+    All joins spread their hot rows by the partition that those started in. Spread by where the last
+    join left them, they would crowd into fewer tasks with every join.
+    """
+    searches = (partial(_hot_among, rows, key, table) for key, table in tables.items())
+    hot = in_parallel(rows.sparkSession, *searches)
+    joined = rows.withColumn(_ORIGIN, F.spark_partition_id()) if any(hot) else rows
+    for (key, table), owners in zip(tables.items(), hot, strict=True):
+        joined = _join(joined, [(table, how)], key, owners)
+    return joined.drop(_ORIGIN)
+
+
+def _hot_among(rows: DataFrame, key: str, table: DataFrame) -> dict[Any, int]:
+    return {} if will_broadcast(table) else hot_keys([rows], key)
+
+
 def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, int]) -> DataFrame:
     if owners:
         joined = _join_salted(base, sides, key, owners)
@@ -85,8 +104,9 @@ def _join_salted(
     def salted(table: DataFrame, index: int) -> DataFrame:
         # The input partition spreads even identical rows, and unlike a random number it sends
         # every row to the same place when a lost task is run again.
+        origin = F.col(_ORIGIN) if _ORIGIN in table.columns else F.spark_partition_id()
         salts = (
-            F.when(owned_by(index), F.array(F.spark_partition_id() % n_salts))
+            F.when(owned_by(index), F.array(origin % n_salts))
             .when(is_hot, F.sequence(F.lit(0), F.lit(n_salts - 1)))
             .otherwise(F.array(F.lit(0)))
         )

@@ -13,7 +13,7 @@ from tastelab.functions.aggregates import squared_error_around
 from tastelab.functions.labels import is_test, is_train
 from tastelab.functions.numbers import ratio
 from tastelab.operators import listening
-from tastelab.operators.joins import look_up
+from tastelab.operators.joins import look_up_each
 from tastelab.operators.listening import RATING_PLAYS, RATING_SPLIT
 from tastelab.operators.ordering import number_rows
 from tastelab.operators.sampling import random_split
@@ -49,8 +49,7 @@ def indexed_ratings(
         partial(write_index, "user_id", "user_index"),
         partial(write_index, "song_id", "song_index"),
     )
-    indexed = look_up(ratings, users, "user_id", "left")
-    indexed = look_up(indexed, songs, "song_id", "left", keys_like=ratings)
+    indexed = look_up_each(ratings, {"user_id": users, "song_id": songs}, "left")
     columns = ["user_id", "song_id", "user_index", "song_index", "plays"]
     return outputs.write("indexed_ratings", indexed.select(*columns))
 

@@ -31,6 +31,14 @@ TAB_SEPARATED = {
 REPORTS = {"mismatches": "mismatches/reported", "accepted_matches": "mismatches/accepted"}
 ATTRIBUTES = "attributes"
 FEATURES = "features"
+# The entry of a delivery that each table is read from.
+ENTRIES = {
+    **TAB_SEPARATED,
+    **REPORTS,
+    "attribute_catalogue": ATTRIBUTES,
+    "feature_lines": FEATURES,
+    "moment_features": FEATURES,
+}
 
 ATTRIBUTE_COLUMNS = ("attr_name", "attr_type")
 ATTRIBUTE_FILE_SCHEMA = StructType([SCHEMAS["attribute_catalogue"][c] for c in ATTRIBUTE_COLUMNS])

@@ -5,13 +5,13 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastelab.sources.delivery import read_delivered
+from tastelab.sources.delivery import ENTRIES, read_delivered
 from tastelab.sources.schemas import SCHEMAS
 from tastelab.storage import exists, modified_at
 
 
 class InputError(ValueError):
-    """An input table does not have the columns that the jobs expect."""
+    """An input table is missing, or does not have the columns that the jobs expect."""
 
 
 def is_parquet(spark: SparkSession, data_dir: str, table: str) -> bool:
@@ -22,9 +22,11 @@ def is_parquet(spark: SparkSession, data_dir: str, table: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``<table>.parquet`` if the folder has it, else the table's raw text files.
 
-    Raises ``InputError`` if a column is missing or has another type.
+    Raises ``InputError`` if it has neither, or if a column is missing or has another type.
     """
     if not is_parquet(spark, data_dir, table):
+        if not exists(spark, f"{data_dir}/{ENTRIES[table]}"):
+            raise InputError(f"{data_dir} has neither {table}.parquet nor {ENTRIES[table]}")
         return read_delivered(spark, str(data_dir), table)
     path = f"{data_dir}/{table}.parquet"
     _check_columns(spark, table, path, modified_at(spark, path))

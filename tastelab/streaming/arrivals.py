@@ -3,8 +3,8 @@
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tastelab.sources.files import split_tabs
 from tastelab.sources.schemas import SCHEMAS
@@ -29,14 +29,20 @@ class Arrivals:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the columns of the input table of that name."""
-        if self.file_format not in get_args(FileFormat):
-            raise ValueError(f"expected one of {get_args(FileFormat)}, not {self.file_format!r}")
         # By default Spark ignores a file that is a week older than the newest it has seen.
-        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+            return self._rows(reader.option("maxFilesPerTrigger", self.files_per_batch), table)
+        return self._rows(reader.option("maxBytesPerTrigger", self.bytes_per_batch), table)
+
+    def read_so_far(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows that have arrived by now, as a plain table."""
+        return self._rows(spark.read, table)
+
+    def _rows(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
+        if self.file_format not in get_args(FileFormat):
+            raise ValueError(f"expected one of {get_args(FileFormat)}, not {self.file_format!r}")
+        reader = reader.option("recursiveFileLookup", True)
         if self.file_format == "parquet":
             return reader.schema(SCHEMAS[table]).parquet(self.folder)
         return split_tabs(reader.text(self.folder).toDF("raw_line"), SCHEMAS[table])

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastelab.operators import activity, listening
+from tastelab.operators.joins import look_up
 from tastelab.sources.tables import read_table
 from tastelab.storage import Outputs, store
 from tastelab.streaming.arrivals import Arrivals
@@ -24,10 +25,10 @@ def stream_clean_triplets(
     """
     outputs = Outputs(spark, "stream_clean_triplets", output_dir)
     mismatched = store(listening.mismatched_songs(read_table(spark, data_dir, "mismatches")))
-    # Spark broadcasts the stored list while it is small. Beyond that it splits the partitions of a
-    # hit song by adaptive execution, which a stream without state may use.
-    kept = arrivals.read(spark, "triplets").join(mismatched, "song_id", "anti")
-    kept = kept.select("user_id", "song_id", "play_count")
+    # Should the list be too long to broadcast, the hits among the files so far are salted. Later
+    # hits are split by adaptive execution, which a stream without state may use.
+    so_far = arrivals.read_so_far(spark, "triplets")
+    kept = look_up(arrivals.read(spark, "triplets"), mismatched, "song_id", "anti", so_far)
     clean = listening.readable(kept).drop("play_count")
     run_to_the_end(
         [

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastelab.operators.joins import join_on_key, look_up
+from tastelab.operators.joins import join_on_key, look_up, look_up_each
 from tests.comparing import physical_plan, rows_of
 
 
@@ -55,3 +55,15 @@ def test_each_table_is_shuffled_once(spark, as_if_large):
     base, *sides = (table(spark, name, hot_key) for hot_key, name in enumerate("abcd"))
     plan = physical_plan(join_on_key(base, "key", inner=sides[:1], left=sides[1:]))
     assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_hot_rows_stay_spread_through_a_chain_of_look_ups(spark, as_if_large):
+    keys = [f"key_{n}" for n in range(8)]
+    rows = table(spark, "a", 3).selectExpr(*(f"key + {n} AS {key}" for n, key in enumerate(keys)))
+    tables = {key: spark.range(20).selectExpr(f"id AS {key}", f"-id AS of_{key}") for key in keys}
+    joined, plain = look_up_each(rows, tables, "left"), rows
+    for key, known in tables.items():
+        plain = plain.join(known, key, "left")
+    assert rows_of(joined) == rows_of(plain.select(*joined.columns))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.key_0 == 3}) >= 4
