@@ -13,15 +13,20 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastelab.frames import will_broadcast
+from tastelab.frames import estimated_bytes, will_broadcast
 from tastelab.operators.skew import hot_keys, is_among, shuffle_partitions
 from tastelab.session import in_parallel
 
+# A lookup table is hashed in memory if it has no more than this much for each shuffle partition.
+HASHED_BYTES_PER_PARTITION = 8 * 2**20
+
 _SALT = "_salt"
 _MATCHED = "_matched"
 _ORIGIN = "_origin"
 
+# A table with its kind of join; and each hot key with the index of the table that it fills most.
 Side = tuple[DataFrame, str]
+Owners = Mapping[Any, int]
 
 
 def join_on_key(
@@ -34,8 +39,8 @@ def join_on_key(
 ) -> DataFrame:
     """Join tables that share a key column; repeated keys multiply and null matches nothing.
 
-    Each table is shuffled at most once. A key may be hot in any of them, or only in ``base`` if
-    the others are ``aggregated_sides``.
+    The joins share one shuffle of each table. A key may be hot in any of them, or only in ``base``
+    if the others are ``aggregated_sides``.
     """
     has_key = F.col(key).isNotNull()
     sides = [(table.filter(has_key), "inner") for table in inner]
@@ -60,7 +65,7 @@ def look_up(
     Hot keys are sought in ``keys_like`` if given: a table with about the same keys as ``rows``,
     for when those cannot be sampled, as in a stream.
     """
-    owners = _hot_among(rows if keys_like is None else keys_like, key, table)
+    table, owners = _prepare_look_up(rows if keys_like is None else keys_like, key, table)
     return _join(rows, [(table, how)], key, owners)
 
 
@@ -70,19 +75,26 @@ def look_up_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "i
     All joins spread their hot rows by the partition that those started in. Spread by where the last
     join left them, they would crowd into fewer tasks with every join.
     """
-    searches = (partial(_hot_among, rows, key, table) for key, table in tables.items())
-    hot = in_parallel(rows.sparkSession, *searches)
-    joined = rows.withColumn(_ORIGIN, F.spark_partition_id()) if any(hot) else rows
-    for (key, table), owners in zip(tables.items(), hot, strict=True):
-        joined = _join(joined, [(table, how)], key, owners)
-    return joined.drop(_ORIGIN)
-
-
-def _hot_among(rows: DataFrame, key: str, table: DataFrame) -> dict[Any, int]:
-    return {} if will_broadcast(table) else hot_keys([rows], key)
-
-
-def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, int]) -> DataFrame:
+    steps = (partial(_prepare_look_up, rows, key, table) for key, table in tables.items())
+    prepared = in_parallel(rows.sparkSession, *steps)
+    if any(owners for _, owners in prepared):
+        rows = rows.withColumn(_ORIGIN, F.spark_partition_id())
+    for key, (table, owners) in zip(tables, prepared, strict=True):
+        rows = _join(rows, [(table, how)], key, owners)
+    return rows.drop(_ORIGIN)
+
+
+def _prepare_look_up(rows: DataFrame, key: str, table: DataFrame) -> tuple[DataFrame, Owners]:
+    """The table as it is best joined for its size, and the keys that need salt."""
+    if will_broadcast(table):
+        return table, {}
+    # Unique keys divide evenly among the partitions, and hashing them spares the rows a sort.
+    if estimated_bytes(table) <= HASHED_BYTES_PER_PARTITION * shuffle_partitions(table):
+        table = table.hint("shuffle_hash")
+    return table, hot_keys([rows], key)
+
+
+def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: Owners) -> DataFrame:
     if owners:
         joined = _join_salted(base, sides, key, owners)
     else:
@@ -92,9 +104,7 @@ def _join(base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, in
     return joined.select(*base.columns, *(c for c in joined.columns if c not in base.columns))
 
 
-def _join_salted(
-    base: DataFrame, sides: Sequence[Side], key: str, owners: dict[Any, int]
-) -> DataFrame:
+def _join_salted(base: DataFrame, sides: Sequence[Side], key: str, owners: Owners) -> DataFrame:
     n_salts = shuffle_partitions(base)
     is_hot = is_among(key, owners)
 

@@ -12,6 +12,8 @@ from tastelab.operators.encoding import MAX_CLASSES
 from tastelab.operators.ordering import number_rows
 
 DRAWS_PER_TASK = 5_000_000
+# So few rows are broadcast to the draws, since each of them gets a large share of those.
+MAX_BROADCAST_ROWS = 10_000
 
 
 def class_sizes(frame: DataFrame, label: str = "label") -> dict[Any, int]:
@@ -79,6 +81,8 @@ def bootstrap(frame: DataFrame, n_draws: int, seed: int) -> DataFrame:
     draws = spark.range(n_draws, numPartitions=tasks).select(
         F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n_rows)).alias("_row")
     )
+    if n_rows <= MAX_BROADCAST_ROWS:
+        numbered = F.broadcast(numbered)
     return draws.join(numbered, "_row").select(*frame.columns)
 
 

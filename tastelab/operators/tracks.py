@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastelab.frames import union_all
 from tastelab.functions.labels import HashSplit, binary_label
 from tastelab.functions.text import unquote
 from tastelab.operators.encoding import assemble, is_complete
@@ -80,6 +81,26 @@ def weighted_labelled_rows(moments: DataFrame, assignments: Assignments) -> Data
     return with_label(joined.select(*moments.columns, "top_genre", weight))
 
 
+def weighted_binary_rows(moments: DataFrame, assignments: Assignments) -> DataFrame:
+    """The same without ``top_genre``, which takes one aggregation and one join instead of three."""
+    genres, top_genres, styles = assignments
+    kinds = [
+        genres.select("track_id", F.lit("genre").alias("kind")),
+        styles.select("track_id", F.lit("style").alias("kind")),
+        with_label(top_genres).selectExpr("track_id", "IF(label = 1, 'yes', 'no') AS kind"),
+    ]
+    n_genres, n_styles, n_yes, n_no = (
+        F.count_if(F.col("kind") == kind) for kind in ("genre", "style", "yes", "no")
+    )
+    # As in a left join, a track without a style or without a top genre still counts once.
+    repeats = n_genres * F.greatest(n_styles, F.lit(1))
+    weights = F.array(repeats * F.greatest(n_no, 1 - n_yes), repeats * n_yes).alias("weights")
+    tracks = union_all(kinds).groupBy("track_id").agg(weights)
+    joined = join_on_key(moments, "track_id", inner=[tracks], aggregated_sides=True)
+    by_label = joined.select(*moments.columns, F.posexplode("weights").alias("label", "weight"))
+    return by_label.filter(F.col("weight") > 0)
+
+
 def binary_examples(labelled: DataFrame) -> DataFrame:
     """The labelled rows that have all model features, with their ``split`` and ``features``.
 

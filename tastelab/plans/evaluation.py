@@ -7,7 +7,7 @@ from tastelab.frames import with_every_name
 from tastelab.functions.labels import above
 from tastelab.operators import metrics, roc
 from tastelab.operators.tracks import genre_cases
-from tastelab.plans.inputs import read_assignments, read_weighted_labelled
+from tastelab.plans.inputs import read_assignments, read_weighted_binary, read_weighted_labelled
 from tastelab.sources.schemas import MOMENT_FEATURES
 
 __all__ = [
@@ -32,7 +32,7 @@ def feature_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     half. Below 0.5 it is low values that point to electronic. Nulls are left out feature by
     feature.
     """
-    tracks = read_weighted_labelled(spark, data_dir, MOMENT_FEATURES)
+    tracks = read_weighted_binary(spark, data_dir, MOMENT_FEATURES)
     scores = tracks.unpivot(["label", "weight"], list(MOMENT_FEATURES), "feature", "score")
     return _for_every_feature(roc.roc_area(scores, "score", ["feature"], "weight"))
 
@@ -43,7 +43,7 @@ def approx_roc_area(spark: SparkSession, data_dir: str, *, thresholds: int = 100
     Only sketches are shuffled, however many distinct values there are. With the default number of
     ``thresholds``, an estimate is within 0.004 of ``feature_roc_area``.
     """
-    tracks = read_weighted_labelled(spark, data_dir, MOMENT_FEATURES)
+    tracks = read_weighted_binary(spark, data_dir, MOMENT_FEATURES)
     areas = roc.approximate_roc_areas(tracks, MOMENT_FEATURES, "weight", thresholds)
     return _for_every_feature(areas.withColumnRenamed("auroc", "approx_auroc"))
 
@@ -54,7 +54,7 @@ def roc_threshold_sweep(spark: SparkSession, data_dir: str, *, feature: str = "s
     At each ``threshold``, the rows that reach it are called electronic. Rows without a value are
     left out.
     """
-    tracks = read_weighted_labelled(spark, data_dir, [feature])
+    tracks = read_weighted_binary(spark, data_dir, [feature])
     return roc.roc_curve(tracks, feature, weight="weight").select(
         "threshold", *metrics.OUTCOMES, "pos_precision", "pos_recall", "false_positive_rate"
     )
@@ -70,7 +70,7 @@ def binary_confusion_metrics(
     """
     rule = F.zeroifnull(above(F.col(feature), cut_off))
     predictions = (
-        read_weighted_labelled(spark, data_dir, [feature])
+        read_weighted_binary(spark, data_dir, [feature])
         .withColumns({"rule": rule, "never": F.lit(0)})
         .unpivot(["label", "weight"], ["rule", "never"], "predictor", "prediction")
     )

@@ -17,7 +17,7 @@ from tastelab.plans.inputs import (
     read_assignments,
     read_labelled,
     read_moments,
-    read_weighted_labelled,
+    read_weighted_binary,
 )
 from tastelab.sources.schemas import LABEL_TABLES
 from tastelab.sources.tables import read_tables
@@ -111,7 +111,7 @@ def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row with both class sizes and the ``positive_share``, to decide whether to rebalance.
     """
-    sizes = read_weighted_labelled(spark, data_dir).agg(
+    sizes = read_weighted_binary(spark, data_dir).agg(
         total("weight").alias("n_rows"),
         total("weight", F.col("label") == 1).alias("n_positive"),
         total("weight", F.col("label") == 0).alias("n_negative"),

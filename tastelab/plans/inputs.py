@@ -9,6 +9,7 @@ from tastelab.operators.tracks import (
     Assignments,
     labelled_rows,
     short_moments,
+    weighted_binary_rows,
     weighted_labelled_rows,
 )
 from tastelab.sources.schemas import LABEL_TABLES, MOMENT_FEATURES
@@ -40,3 +41,11 @@ def read_weighted_labelled(
     """The modelling table for statistics, with repeats counted in ``weight``."""
     moments = read_moments(spark, data_dir, features)
     return weighted_labelled_rows(moments, read_assignments(spark, data_dir))
+
+
+def read_weighted_binary(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = ()
+) -> DataFrame:
+    """The same for statistics that need the ``label`` but not the top genre."""
+    moments = read_moments(spark, data_dir, features)
+    return weighted_binary_rows(moments, read_assignments(spark, data_dir))

@@ -32,7 +32,7 @@ class KeyedTable:
 
     A batch writes only the rows it changed, so its cost does not grow with the table, and writing
     it twice or out of order does no harm. Every ``batches_per_snapshot`` batches the whole table is
-    written instead, and older folders are no longer read.
+    written instead. Older folders are then no longer read, and may be left to expire.
     """
 
     folder: str

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tastelab.operators import joins
 from tastelab.operators.joins import join_on_key, look_up, look_up_each
 from tests.comparing import physical_plan, rows_of
 
@@ -51,6 +52,13 @@ def test_small_sides_are_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize(("room", "join"), [(1000, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_a_lookup_table_is_hashed_only_if_it_fits(spark, as_if_large, monkeypatch, room, join):
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_PARTITION", room)
+    known = spark.range(10).selectExpr("id AS key", "-id AS b")
+    assert join in physical_plan(look_up(table(spark, "a", 3), known, "key", "left"))
+
+
 def test_each_table_is_shuffled_once(spark, as_if_large):
     base, *sides = (table(spark, name, hot_key) for hot_key, name in enumerate("abcd"))
     plan = physical_plan(join_on_key(base, "key", inner=sides[:1], left=sides[1:]))
