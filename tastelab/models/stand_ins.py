@@ -1,0 +1,74 @@
+"""Integer ids for Spark ML's ALS, with heavy users and songs split into several stand-ins.
+
+Spark ML keeps all ratings of one id in one task, which a shared account or a hit song would
+overwhelm. Such a key gets several ids instead, and each of its ratings is hashed to one of them.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tastelab.frames import collect_small
+from tastelab.operators.joins import look_up_each
+from tastelab.storage import store
+
+# Keys are hashed to lanes, and each lane numbers its own range of 32-bit ids. The range's length is
+# prime, so that the lanes do not all start in the same block.
+ID_LANES = 4_096
+IDS_PER_LANE = 2**19 - 1
+# A key with fewer ratings than this is never split.
+MIN_RATINGS_TO_SPLIT = 100_000
+MAX_HEAVY_KEYS = 10_000
+
+
+class StandIns(NamedTuple):
+    """Each ``key`` with its ``n_ratings``, and ``n_parts`` stand-ins numbered from ``id`` on.
+
+    The ``heavy`` keys are those with more than one.
+    """
+
+    key: str
+    table: DataFrame
+    heavy: list[str]
+
+    def vectors(self, fitted: DataFrame) -> DataFrame:
+        """Spark ML's vectors under the original keys; a heavy key gets its first stand-in's."""
+        factors = F.col("features").cast("array<double>").alias("factors")
+        return fitted.join(self.table, "id").select(self.key, "n_ratings", factors)
+
+
+def ratings_per_stand_in(n_ratings: int, blocks: int) -> int:
+    """A key is split once it would fill more than half a block."""
+    return max(MIN_RATINGS_TO_SPLIT, n_ratings // (2 * blocks))
+
+
+def number_stand_ins(ratings: DataFrame, key: str, share: int) -> StandIns:
+    """Give each key's stand-ins consecutive ids, which Spark ML deals out to different blocks."""
+    counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
+    lane = F.pmod(F.xxhash64(key), F.lit(ID_LANES))
+    counts = counts.withColumns({"n_parts": F.ceil(F.col("n_ratings") / share), "lane": lane})
+    so_far = Window.partitionBy("lane").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    used = F.sum("n_parts").over(so_far)
+    first_id = F.when(used <= IDS_PER_LANE, F.col("lane") * IDS_PER_LANE + used - F.col("n_parts"))
+    first_id = first_id.otherwise(F.raise_error(f"too many values of {key} for 32-bit ids"))
+    table = store(counts.select(key, "n_ratings", "n_parts", first_id.cast("int").alias("id")))
+    heavy = collect_small(table.filter("n_parts > 1"), MAX_HEAVY_KEYS, f"heavy values of {key}")
+    return StandIns(key, table, [row[key] for row in heavy])
+
+
+def rating_matrix(ratings: DataFrame, users: StandIns, songs: StandIns) -> DataFrame:
+    """``user``, ``item`` and ``rating`` as Spark ML takes them."""
+    # Masses of copies of one rating make both its keys heavy. Only their place tells them apart.
+    place = [F.spark_partition_id()] if users.heavy and songs.heavy else []
+    rows = ratings.withColumn("draw", F.xxhash64(*ratings.columns, *place))
+    roles = {"user": users, "item": songs}
+    tables = {
+        ids.key: ids.table.selectExpr(ids.key, f"id AS {role}_first", f"n_parts AS {role}_parts")
+        for role, ids in roles.items()
+    }
+    stand_ins = (
+        f"int({role}_first + pmod(xxhash64(draw, '{role}'), {role}_parts)) AS {role}"
+        for role in roles
+    )
+    return look_up_each(rows, tables, "left").selectExpr(*stand_ins, "rating")

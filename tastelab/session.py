@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A lone session needs no class loader of its own, which slows the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
