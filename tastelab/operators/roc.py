@@ -115,7 +115,9 @@ def approximate_roc_areas(
     if thresholds < 2:
         raise ValueError(f"a curve needs a threshold for each label, not {thresholds}")
     n_points = thresholds // 2
-    ranks = F.expr(f"array({', '.join(f'{(i + 0.5) / n_points}D' for i in range(n_points))})")
+    # As one text, the ranks do not add hundreds of literals to the plan for every score.
+    listed = ",".join(str((point + 0.5) / n_points) for point in range(n_points))
+    ranks = F.split(F.lit(listed), ",").cast("array<double>")
     sketches = (
         F.struct(
             F.lit(score).alias("feature"),
