@@ -130,10 +130,15 @@ def approximate_roc_areas(
     lane = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
     rows = frame.withColumns({"_copies": case_count(weight), "_lane": lane})
     sketched = rows.groupBy("label", "_copies", "_lane").agg(F.array(*sketches).alias("sketches"))
-    points = sketched.select("label", F.inline("sketches")).withColumn("score", F.explode("points"))
-    return roc_area(points, "score", ["feature"], "n_cases").selectExpr(
-        "feature",
-        f"n_positive div {n_points} AS n_positive",
-        f"n_negative div {n_points} AS n_negative",
-        "auroc",
+    # Every point weighs as much as its whole sketch, so the true sizes are carried along.
+    sizes = {
+        name: F.sum(F.col("n_cases") * is_member).over(Window.partitionBy("feature"))
+        for name, is_member in (("ones", F.col("label")), ("zeros", 1 - F.col("label")))
+    }
+    points = (
+        sketched.select("label", F.inline("sketches"))
+        .withColumns({**sizes, "mass": F.col("n_cases").cast("double")})
+        .withColumn("score", F.explode("points"))
     )
+    areas = roc_area(points, "score", ["feature", *sizes], "mass")
+    return areas.selectExpr("feature", "ones AS n_positive", "zeros AS n_negative", "auroc")

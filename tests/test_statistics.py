@@ -11,10 +11,10 @@ from tastelab.operators import metrics, roc
 from tastelab.operators.correlation import correlation_matrix, redundant_columns
 from tastelab.operators.ordering import number_rows, running_totals
 from tastelab.operators.statistics import describe_weighted
-from tastelab.plans import evaluation, listening, listening_sql, moments
+from tastelab.plans import evaluation, genres, listening, listening_sql, moments
 from tastelab.plans.inputs_sql import MOMENTS, PLAYS
 from tastelab.sources.schemas import MOMENT_ATTRIBUTES, MOMENT_FEATURES
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of, run_sql, sql_frame
 
 DATA_DIRS = ["small_dir", "awkward_dir", "empty_dir"]
@@ -144,6 +144,22 @@ def test_approximate_roc_areas_are_near_the_exact_ones(spark, request, data):
     assert coarse == [(*row[:3], pytest.approx(row[3], abs=0.004)) for row in exact]
 
 
+def test_a_track_that_is_heavy_in_every_table_is_counted_not_multiplied(spark, tmp_path):
+    n = 20_000
+    labels = [("T", "Electronic"), ("T", "Jazz"), ("T", "Jazz"), ("T", None)] * (n // 4)
+    data_dir = made_up.write_tables(
+        tmp_path,
+        moment_features=[("T", *[row % 3] * 10) for row in range(n)],
+        **dict.fromkeys(("track_genres", "track_top_genres", "track_styles"), labels),
+    )
+    sizes = (n**4 // 4, 3 * n**4 // 4)
+    assert_rows(genres.class_imbalance(spark, data_dir), [(n**4, *sizes, 0.25)])
+    for job in (evaluation.feature_roc_area, evaluation.approx_roc_area):
+        assert_rows(job(spark, data_dir), [(name, *sizes, 0.5) for name in MOMENT_FEATURES])
+    baselines = evaluation.majority_baseline(spark, data_dir).select("n_rows", "majority_class")
+    assert_rows(baselines, [(n**4, "0"), (3 * n**4 // 4, "Jazz")])
+
+
 @pytest.mark.parametrize("data", DATA_DIRS)
 def test_listener_estimates_are_near_the_true_counts(spark, request, data):
     data_dir = request.getfixturevalue(data)
