@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelt out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds."""
     file_system, location = _locate(spark, path)
