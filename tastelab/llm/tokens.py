@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 from collections.abc import Iterable
 from itertools import batched
 from pathlib import Path
@@ -14,7 +15,7 @@ from tastelab.llm.batches import Batches, as_binaries, borders, in_slices, place
 from tastelab.llm.tables import doc_id, text_or_empty
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-TEXT_BYTES_AT_ONCE = 8 * 2**20
+TEXT_BYTES_AT_ONCE = 4 * 2**20
 TEXTS_AT_ONCE = 256
 # A worker forgets the words that it has encoded once they and their ids take this much.
 MEMO_BYTES = 64 * 2**20
@@ -35,9 +36,11 @@ def token_pieces(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, []))
 
     def cut(batches: Batches) -> Batches:
+        # A task has one core, and every further thread would keep its own cache and heap.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, memo = Tokenizer.from_str(shared.value[0]), shared.value[1]
         for batch in in_slices(batches, max_bytes=TEXT_BYTES_AT_ONCE):
             if by_words:
@@ -58,15 +61,27 @@ def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> pa.ListArray:
-    if not memo or memo["words"].nbytes + memo["ids"].nbytes > MEMO_BYTES:
-        memo.update(words=pa.array([], texts.type), ids=_encode(tokenizer, []))
-    n_known = len(memo["words"])
+def _encode_by_words(
+    tokenizer: Tokenizer, texts: pa.Array, memo: list[pa.RecordBatch]
+) -> pa.ListArray:
+    """Only these texts' words are hashed; the memo is read past them in parts and never copied."""
+    if sum(part.nbytes for part in memo) > MEMO_BYTES:
+        memo.clear()
     words = pc.ascii_split_whitespace(texts)
-    coded = pa.concat_arrays([memo["words"], words.values]).dictionary_encode()
-    new_ids = _encode(tokenizer, coded.dictionary[n_known:].to_numpy(zero_copy_only=False))
-    memo.update(words=coded.dictionary, ids=pa.concat_arrays([memo["ids"], new_ids]))
-    per_word = memo["ids"].take(coded.indices[n_known:])
+    coded = words.values.dictionary_encode()
+    known = pa.chunked_array([part["word"] for part in memo], texts.type)
+    codes = pc.index_in(known, coded.dictionary)
+    is_new = np.ones(len(coded.dictionary), bool)
+    is_new[codes.drop_null().to_numpy()] = False
+    new_words = coded.dictionary.filter(is_new)
+    new_ids = _encode(tokenizer, new_words.to_numpy(zero_copy_only=False))
+
+    known_ids = pa.chunked_array([part["ids"] for part in memo], new_ids.type)
+    ids = pa.concat_arrays([*known_ids.filter(codes.is_valid()).chunks, new_ids])
+    by_code = np.argsort(np.concatenate([codes.drop_null().to_numpy(), np.flatnonzero(is_new)]))
+    if len(new_words):
+        memo.append(pa.record_batch({"word": new_words, "ids": new_ids}))
+    per_word = ids.take(by_code[coded.indices.to_numpy()])
     return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
 
