@@ -81,10 +81,8 @@ def near_duplicate_groups(
     link like any other. Rows without an id still link; a group with no id at all has a null
     ``component_id``. Other columns are ignored.
     """
-    members, leaders = _groups(docs, shingle_words, max_distance)
-    return look_up(members, leaders, "fingerprint").select(
-        "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
-    )
+    led = _with_leaders(docs, shingle_words, max_distance)
+    return led.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -94,23 +92,32 @@ def drop_near_duplicates(
 
     Among rows that tie in id a hash of the text decides, and of repeated rows one stays.
     """
-    _, leaders = _groups(docs, shingle_words, max_distance)
-    kept = settle(leaders.filter(F.col("leader") == F.col("first")).select("leader").toDF("key"))
-    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = keyed_rows(docs).withColumn("copy", F.row_number().over(repeats))
-    return join_findings(rows.filter(F.col("copy") == 1), kept, "inner").select("row.*")
-
-
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """All rows' fingerprints; and per fingerprint its ``first`` key and its group's ``leader``."""
+    is_leader = (F.col("key") == F.col("leader")).alias("is_leader")
+    keys = _with_leaders(docs, shingle_words, max_distance).groupBy("key", is_leader).count()
+    surplus = settle(keys.filter(~F.col("is_leader") | (F.col("count") > 1)))
+    kept = join_findings(keyed_rows(docs), surplus, "anti").select("row")
+    if not (repeated_leaders := surplus.filter("is_leader")).isEmpty():
+        repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
+        rows = keyed_rows(docs).withColumn("copy", F.row_number().over(repeats))
+        firsts = join_findings(rows.filter(F.col("copy") == 1), repeated_leaders, "inner")
+        kept = kept.union(firsts.select("row"))
+    return kept.select("row.*")
+
+
+def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``key``, ``fingerprint`` and ``leader``, the least key of its group."""
     members = settle(fingerprints(docs, shingle_words))
-    distinct = settle(members.groupBy("fingerprint").agg(_least("key").alias("first")))
+    summary = _least("key").alias("first"), F.count("*").alias("n_rows")
+    distinct = settle(members.groupBy("fingerprint").agg(*summary))
     components = connected_components(hamming_links(distinct, max_distance))
-    linked = settle(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    leaders = settle(linked.groupBy("component").agg(_least("first").alias("leader")))
-    led = distinct.join(look_up(linked, leaders, "component").drop("first"), "fingerprint", "left")
-    leader = F.coalesce("leader", "first").alias("leader")
-    return members, led.select("fingerprint", "first", leader)
+
+    placed = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+    in_company = placed.filter(F.col("component").isNotNull() | (F.col("n_rows") > 1))
+    grouped = settle(in_company.withColumn("component", F.coalesce("component", "fingerprint")))
+    leaders = settle(grouped.groupBy("component").agg(_least("first").alias("leader")))
+    leader_of = settle(look_up(grouped, leaders, "component").select("fingerprint", "leader"))
+    led = look_up(members, leader_of, "fingerprint", "left")
+    return led.withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _least(key: str) -> Column:
