@@ -23,6 +23,8 @@ def in_slices(
         slice_no = np.cumsum(sizes, dtype=np.int64) // max_bytes
         for start, end in pairwise([*run_starts(slice_no), len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would each keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.frames import will_broadcast
+from tastelab.llm.batches import SLICE_BYTES
 from tastelab.session import temporary_settings
 from tastelab.storage import store
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LEAN_SETTINGS = {
+    # Once a table is stored, nothing needs the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's usual batches suit narrow rows; of whole documents they hold tens of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 9 // 10),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -50,6 +57,6 @@ def join_findings(keyed: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Store a table in the shared folder and let Spark free the shuffles that led to it."""
-    with temporary_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+    """Store a table in the shared folder, with little memory and no shuffle files left over."""
+    with temporary_settings(frame.sparkSession, _LEAN_SETTINGS):
         return store(frame)
