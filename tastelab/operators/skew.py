@@ -47,17 +47,6 @@ def is_among(key: str, values: Collection[Any]) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def gather_by_key(rows: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """Shuffle the rows of each key to one task, except that those of a hot key stay spread out.
-
-    This pays before an aggregation whose sums are wider than its rows: tasks that see each key only
-    once would combine nothing and shuffle more than they read.
-    """
-    hot = hot_keys([rows if keys_like is None else keys_like], key)
-    salt = F.when(is_among(key, hot), F.spark_partition_id())
-    return rows.withColumn("_salt", salt).repartition(key, "_salt").drop("_salt")
-
-
 def per_key(
     rows: DataFrame,
     key: str,

@@ -92,9 +92,9 @@ def best_vectors(ratings: pd.DataFrame, key: str, other: str, fixed: dict, penal
     return vectors
 
 
-def fit_factors(ratings: pd.DataFrame) -> tuple[dict, dict]:
+def fit_factors(ratings: pd.DataFrame, users: dict | None = None) -> tuple[dict, dict]:
     rng = np.random.default_rng(0)
-    users = {user: rng.normal(size=10) / np.sqrt(10) for user in ratings.user_id.unique()}
+    users = users or {user: rng.normal(size=10) / np.sqrt(10) for user in ratings.user_id.unique()}
     for _ in range(5):
         songs = best_vectors(ratings, "song_id", "user_id", users)
         users = best_vectors(ratings, "user_id", "song_id", songs)

@@ -47,15 +47,6 @@ def test_ordinary_keys_are_shuffled_once(spark, as_if_large):
     assert physical_plan(activity.distinct_songs_per_user(rows)).count("Exchange") == 1
 
 
-def test_gathering_splits_none_but_the_hot_key(spark, as_if_large):
-    rows = listening(spark, "guest")
-    gathered = skew.gather_by_key(rows, "user_id")
-    placed = gathered.withColumn("task", F.spark_partition_id())
-    tasks = dict(placed.groupBy("user_id").agg(F.count_distinct("task")).collect())
-    assert rows_of(gathered) == rows_of(rows)
-    assert tasks.pop("guest") > 4 and set(tasks.values()) == {1}
-
-
 @pytest.mark.parametrize(
     ("spare", "counts_everyone"), [(0, True), (3, True), (4, False), (9, False)]
 )
