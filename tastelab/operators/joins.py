@@ -12,8 +12,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tastelab.frames import estimated_bytes, will_broadcast
+from tastelab.functions.text import quote_name
 from tastelab.operators.skew import hot_keys, is_among, shuffle_partitions
 from tastelab.session import in_parallel
 
@@ -112,11 +114,13 @@ def _join_salted(base: DataFrame, sides: Sequence[Side], key: str, owners: Owner
         return is_among(key, [value for value, owner in owners.items() if owner == index])
 
     def salted(table: DataFrame, index: int) -> DataFrame:
-        # The input partition spreads even identical rows, and unlike a random number it sends
-        # every row to the same place when a lost task is run again.
+        # A row's values spread the rows of one large file, and its input partition identical rows.
+        # Unlike a random number, both send it to the same place when a lost task is run again.
         origin = F.col(_ORIGIN) if _ORIGIN in table.columns else F.spark_partition_id()
+        plain = (f.name for f in table.schema if isinstance(f.dataType, AtomicType))
+        values = F.hash(*(quote_name(name) for name in plain if name != _ORIGIN)).cast("long")
         salts = (
-            F.when(owned_by(index), F.array(origin % n_salts))
+            F.when(owned_by(index), F.array(F.pmod(values + origin, F.lit(n_salts)).cast("int")))
             .when(is_hot, F.sequence(F.lit(0), F.lit(n_salts - 1)))
             .otherwise(F.array(F.lit(0)))
         )

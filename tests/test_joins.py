@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastelab.operators import joins
 from tastelab.operators.joins import join_on_key, look_up, look_up_each
+from tastelab.storage import store
 from tests.comparing import physical_plan, rows_of
 
 
@@ -47,6 +48,12 @@ def test_identical_hot_rows_are_spread_over_tasks(spark, as_if_large, hot_side):
     assert sum(per_task) == hot.filter("key = 3").count() and max(per_task) <= 60
 
 
+def test_a_hot_key_in_one_file_is_spread_over_tasks(spark, as_if_large):
+    rows = store(spark.range(400, numPartitions=1).withColumn("key", F.lit(1)))
+    joined = look_up(rows, rows.select("key").distinct(), "key")
+    assert joined.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_small_sides_are_broadcast_without_salt(spark):
     plan = physical_plan(join_on_key(table(spark, "a", 3), "key", left=[table(spark, "b", 4)]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
