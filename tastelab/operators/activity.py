@@ -16,6 +16,7 @@ from tastelab.operators.listening import readable, with_plays
 from tastelab.operators.ordering import top_n
 from tastelab.operators.skew import per_key
 from tastelab.operators.statistics import aggregate_by_each
+from tastelab.storage import store
 
 # How many of the busiest users are examined beyond those asked for, to find the most varied ones.
 SPARE_CANDIDATES = 200
@@ -56,14 +57,16 @@ def count_partners(rows: DataFrame, leaders: DataFrame, key: str, partners: Colu
     return own_rows.groupBy(*leaders.columns).agg(partners)
 
 
-def most_varied(triplets: DataFrame, n: int) -> DataFrame:
+def most_varied(triplets: DataFrame, n: int, sizes: DataFrame | None = None) -> DataFrame:
     """``rank_no``, ``user_id`` and ``n_songs`` of the ``n`` users with the most distinct songs.
 
     Nobody has more songs than rows, so songs are first counted for the busiest users alone. Only if
     one of the others could still make the list are everyone's pairs shuffled and counted.
+    ``sizes`` saves a scan if each user's ``n_rows`` are known already.
     """
     n_candidates = n + SPARE_CANDIDATES
-    sizes = triplets.groupBy("user_id").agg(F.count("*").alias("n_rows"))
+    if sizes is None:
+        sizes = triplets.groupBy("user_id").agg(F.count("*").alias("n_rows"))
     busiest = top_n(sizes, [F.desc("n_rows"), "user_id"], n_candidates).drop("rank_no")
     counted = count_partners(triplets, busiest, "user_id", count_values("song_id").alias("n_songs"))
     candidates = counted.collect()
@@ -116,10 +119,12 @@ def _by_user_and_by_song(rows: DataFrame, *aggregates: Column) -> tuple[DataFram
 
 def profile(triplets: DataFrame) -> DataFrame:
     """One row on a listening table: its size, most varied listener and extremes of plays."""
-    _, top_user, top_user_songs = most_varied(triplets, 1).first() or (None, None, None)
     entities, is_user, is_song = _by_user_and_by_song(
         with_plays(triplets), F.count("*").alias("n_rows"), F.sum("plays").alias("plays")
     )
+    entities = store(entities)
+    sizes = entities.filter(is_user).select("user_id", "n_rows")
+    _, top_user, top_user_songs = most_varied(triplets, 1, sizes).first() or (None, None, None)
     user_plays, song_plays = F.when(is_user, F.col("plays")), F.when(is_song, F.col("plays"))
     return entities.agg(
         total("n_rows", is_user).alias("n_rows"),

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelab.arrays import matrices_by_group
-from tastelab.frames import small_frame
-from tastelab.operators.joins import look_up_each
+from tastelab.frames import small_frame, will_broadcast
+from tastelab.operators.joins import look_up, look_up_each
 from tastelab.operators.ordering import running_totals
 from tastelab.storage import store
 
@@ -106,13 +106,16 @@ def average_ranks(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows without nulls, each value replaced by its rank in its column; ties share their mean.
 
     Distinct values are ranked rather than rows, so a very common value is never sorted in one
-    task, and rows need no shuffle at all while the ranks are few enough to broadcast.
+    task, and rows need no shuffle at all while the ranks are few enough to broadcast. Beyond that
+    it takes one join and one regrouping, whatever the number of columns.
     """
     rows = frame.select(*columns).dropna()
     counts = rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count()
     counted = running_totals(counts, ["value"], ["count"], within=["column"])
     rank = F.col("running_count") - (F.col("count") - 1) / 2
     ranks = store(counted.select("column", "value", rank.alias("rank")))
+    if not will_broadcast(ranks):
+        return _ranks_by_one_join(rows, ranks)
     tables = {
         column: ranks.filter(F.col("column") == column).drop("column").toDF(column, f"_rank_{no}")
         for no, column in enumerate(columns)
@@ -120,6 +123,16 @@ def average_ranks(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return look_up_each(rows, tables).drop(*columns).toDF(*columns)
 
 
+def _ranks_by_one_join(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    numbered = store(rows.withColumn("_row", F.monotonically_increasing_id()))
+    # Adding zero gives a negative zero the spelling under which it was ranked.
+    cell = F.concat_ws(":", "column", F.col("value") + 0).alias("cell")
+    cells = numbered.unpivot("_row", rows.columns, "column", "value").select("_row", cell)
+    ranked = look_up(cells, ranks.select(cell, "column", "rank"), "cell")
+    per_column = (F.max(F.when(F.col("column") == c, F.col("rank"))).alias(c) for c in rows.columns)
+    return ranked.groupBy("_row").agg(*per_column).drop("_row")
+
+
 def correlation_matrix(
     frame: DataFrame, columns: Sequence[str], method: str = "pearson"
 ) -> DataFrame:

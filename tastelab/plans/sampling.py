@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastelab.operators import sampling
 from tastelab.operators.tracks import BINARY_SPLIT, GENRE_SPLIT, RESAMPLE_SEED, SAMPLE_SEED
 from tastelab.plans.inputs import read_labelled
-from tastelab.storage import Outputs, checkpoint
+from tastelab.storage import Outputs, checkpoint, store
 
 __all__ = [
     "bootstrap_approximate",
@@ -117,7 +117,7 @@ def bootstrap_exact(
     beside its ``n_rows``, also for tracks that were never drawn.
     """
     outputs = Outputs(spark, "bootstrap_exact", output_dir)
-    labelled = checkpoint(read_labelled(spark, data_dir))
+    labelled = store(read_labelled(spark, data_dir))
     drawn = outputs.write("drawn_tracks", sampling.bootstrap(labelled, n_draws, seed))
     return _draws_per_track(labelled, drawn)
 

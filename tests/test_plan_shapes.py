@@ -2,14 +2,16 @@
 
 import pytest
 
+from tastelab.operators import activity
+from tastelab.operators.correlation import average_ranks
 from tastelab.plans import cleaning, feature_sets, genres, listening, moments, ratings, sampling
+from tastelab.sources.tables import read_table
 from tests.comparing import physical_plan
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        listening.listening_profile,
         listening.play_threshold_funnel,
         ratings.rating_baseline_rmse,
         moments.describe_moment_features,
@@ -37,6 +39,26 @@ def test_rankings_do_not_sort_the_table(spark, tiny_dir, job):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_the_listening_profile_reads_the_triplets_twice(spark, small_dir):
+    triplets, n_read = read_table(spark, small_dir, "triplets"), spark.sparkContext.accumulator(0)
+
+    def count_records(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    profile = activity.profile(triplets.mapInArrow(count_records, triplets.schema)).first()
+    assert n_read.value == 2 * profile.n_rows
+
+
+def test_ranking_more_columns_takes_no_more_shuffles(spark, as_if_large):
+    columns = [f"c{n}" for n in range(6)]
+    table = spark.range(60).selectExpr(*(f"(id - 30) * 0D AS {c}" for c in columns))
+    few, many = (average_ranks(table, some) for some in (columns[:2], columns))
+    assert physical_plan(few).count("Exchange") == physical_plan(many).count("Exchange") == 3
+    assert many.collect() == [(30.5,) * 6] * 60
+
+
 def test_a_user_lookup_reaches_the_scan(spark, tiny_dir):
     plan = physical_plan(listening.user_distinct_songs(spark, tiny_dir, user_id="someone"))
     assert "EqualTo(user_id,someone)" in plan and "play_count" not in plan
