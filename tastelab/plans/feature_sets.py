@@ -19,7 +19,7 @@ from tastelab.operators.statistics import describe_values
 from tastelab.session import in_parallel
 from tastelab.sources.catalogue import MAX_ATTRIBUTES, feature_sets, loadable_feature_set
 from tastelab.sources.schemas import CATALOGUE_TYPES, MOMENTS_SET
-from tastelab.sources.tables import read_table
+from tastelab.sources.tables import is_parquet, read_table
 from tastelab.storage import Outputs, folder_name, store
 
 __all__ = [
@@ -207,12 +207,14 @@ def load_feature_sets_inferred(
     for row in collect_small(inferred, MAX_ATTRIBUTES, "columns in all feature sets"):
         types[row.feature_set][row.field_position] = row.spark_type
 
-    numbers = small_frame(spark, enumerate(types), "set_no int, feature_set string")
-    by_set = store(lines.join(F.broadcast(numbers), "feature_set"), partition_by="set_no")
-    tables = {
-        name: feature_lines.as_inferred_columns(by_set.filter(f"set_no = {no}"), types[name])
-        for no, name in enumerate(types)
-    }
+    if is_parquet(spark, data_dir, "feature_lines"):
+        numbers = small_frame(spark, enumerate(types), "set_no int, feature_set string")
+        copy = store(lines.join(F.broadcast(numbers), "feature_set"), partition_by="set_no")
+        by_set = {name: copy.filter(f"set_no = {no}") for no, name in enumerate(types)}
+    else:
+        # A delivery has a folder for each set already, and such a filter reads only that one.
+        by_set = {name: lines.filter(F.col("feature_set") == name) for name in types}
+    tables = {name: feature_lines.as_inferred_columns(by_set[name], types[name]) for name in types}
     outputs.report({"tables": _write_sets(outputs, tables)})
     return inferred.drop("spark_type")
 

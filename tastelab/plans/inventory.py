@@ -41,7 +41,7 @@ def distinct_attribute_names(
 
     The report shows the first set's file on its own, read with the schema found for the folder.
     """
-    folder = f"{data_dir}/{delivery.ATTRIBUTES}"
+    folder = delivery.location(spark, data_dir, "attribute_catalogue")
     attributes = delivery.read_attribute_folder(spark, folder)
     if names := list_names(spark, folder):
         single = delivery.read_attribute_file(spark, f"{folder}/{names[0]}", attributes.schema)
@@ -66,7 +66,7 @@ def import_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
     The output folder then serves as the data folder of any job, which no longer has to parse text.
     """
     outputs = Outputs(spark, "import_delivery", output_dir)
-    tables = {name: delivery.read_delivered(spark, data_dir, name) for name in SCHEMAS}
+    tables = read_tables(spark, data_dir, SCHEMAS)
     written = in_parallel(
         spark, *(partial(outputs.write, f"{name}.parquet", rows) for name, rows in tables.items())
     )

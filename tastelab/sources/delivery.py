@@ -6,10 +6,14 @@ A delivery is a folder like this. Each entry is one file or a folder of parts, c
     mismatches/reported      the fixed-width mismatch report
     mismatches/accepted      matches accepted by hand, in the same layout
     genre/genres             track and label, tab-separated; likewise top_genres and styles
-    attributes/<set>.csv     name and type of each field of a feature set
-    features/<set>           the set's comma-separated lines
+    attributes/<set>.csv     name and type of each field of a set; or <set>.attributes.csv
+    features/<set>           the set's comma-separated lines; or <set>.csv
+
+A file ``locations.json`` in the folder may give any table another place, relative or absolute.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,10 +21,10 @@ from pyspark.sql.types import StructType
 from tastelab.frames import small_frame, union_all
 from tastelab.functions.numbers import parse_decimal
 from tastelab.functions.text import empty_to_null, field_at, fields_at, is_blank, split_fields
-from tastelab.sources.catalogue import loadable_feature_set
+from tastelab.sources.catalogue import FeatureSet, loadable_feature_set
 from tastelab.sources.files import read_csv, read_lines, read_tsv
 from tastelab.sources.schemas import MOMENT_ATTRIBUTES, MOMENTS_SET, SCHEMAS
-from tastelab.storage import list_names
+from tastelab.storage import exists, list_names, read_json
 
 TAB_SEPARATED = {
     "triplets": "triplets",
@@ -37,9 +41,11 @@ ENTRIES = {
     **REPORTS,
     "attribute_catalogue": ATTRIBUTES,
     "feature_lines": FEATURES,
-    "moment_features": FEATURES,
+    "moment_features": f"{FEATURES}/{MOMENTS_SET}",
 }
 
+LOCATIONS_FILE = "locations.json"
+
 ATTRIBUTE_COLUMNS = ("attr_name", "attr_type")
 ATTRIBUTE_FILE_SCHEMA = StructType([SCHEMAS["attribute_catalogue"][c] for c in ATTRIBUTE_COLUMNS])
 # A line id has the number of its file above this many bits, and its place in the file below.
@@ -49,23 +55,51 @@ ROW_BITS = 33
 MAX_BROADCAST_FILES = 1_000_000
 
 
-def _sets_in(spark: SparkSession, folder: str) -> dict[str, str]:
+def declared_locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The path of each table that the folder's ``locations.json`` names."""
+    file = f"{data_dir}/{LOCATIONS_FILE}"
+    declared = read_json(spark, file) if exists(spark, file) else {}
+    if unknown := sorted(declared.keys() - ENTRIES.keys()):
+        raise ValueError(f"{file} names unknown tables: {unknown}")
     return {
-        name.removesuffix(".gz").removesuffix(".csv"): f"{folder}/{name}"
-        for name in list_names(spark, folder)
+        table: path if re.match(r"/|\w+:/", path) else f"{data_dir}/{path}"
+        for table, path in declared.items()
     }
 
 
+def location(spark: SparkSession, delivery: str, table: str) -> str:
+    """The file or folder that a table is read from."""
+    declared = declared_locations(spark, delivery)
+    if table == "moment_features" and table not in declared:
+        features = location(spark, delivery, "feature_lines")
+        return _sets_in(spark, features).get(MOMENTS_SET, f"{features}/{MOMENTS_SET}")
+    return declared.get(table, f"{delivery}/{ENTRIES[table]}")
+
+
+def _sets_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    names = list_names(spark, folder)
+    sets = {re.sub(r"(\.attributes)?(\.csv)?(\.gz)?$", "", n): f"{folder}/{n}" for n in names}
+    if len(sets) < len(names):
+        raise ValueError(f"{folder} has several entries for one feature set")
+    return sets
+
+
 def dataset_folders(spark: SparkSession, delivery: str) -> dict[str, str]:
     """The folder of each dataset that a delivery holds or ought to hold.
 
-    That includes feature sets which are only described, and further entries that no job reads.
+    That includes feature sets which are only described, and further entries that no job reads. A
+    delivery that declares locations has a dataset for each table instead of each entry.
     """
-    described = _sets_in(spark, f"{delivery}/{ATTRIBUTES}")
-    sets = {name: f"{delivery}/{FEATURES}/{name}" for name in described}
-    sets |= _sets_in(spark, f"{delivery}/{FEATURES}")
-    entries = {"triplets", "mismatches", "genre", ATTRIBUTES, *list_names(spark, delivery)}
-    plain = {name: f"{delivery}/{name}" for name in sorted(entries - {FEATURES})}
+    features = location(spark, delivery, "feature_lines")
+    described = _sets_in(spark, location(spark, delivery, "attribute_catalogue"))
+    sets = {name: f"{features}/{name}" for name in described} | _sets_in(spark, features)
+    if declared_locations(spark, delivery):
+        tables = (*TAB_SEPARATED, *REPORTS, "attribute_catalogue")
+        paths = {table: location(spark, delivery, table) for table in tables}
+        plain = {table: path for table, path in paths.items() if not path.endswith(".parquet")}
+    else:
+        entries = {"triplets", "mismatches", "genre", ATTRIBUTES, *list_names(spark, delivery)}
+        plain = {name: f"{delivery}/{name}" for name in sorted(entries - {FEATURES})}
     return plain | {f"{FEATURES}/{name}": path for name, path in sets.items()}
 
 
@@ -80,8 +114,10 @@ def read_attribute_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_attribute_file(
     spark: SparkSession, path: str, schema: StructType = ATTRIBUTE_FILE_SCHEMA
 ) -> DataFrame:
-    """One set's attribute file, with each record's ``attr_position`` in it."""
-    records = read_csv(spark, path, schema, line_breaks_in_values=True).coalesce(1)
+    """One set's attributes with their ``attr_position``: by file name, then place in the file."""
+    order = {"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}
+    records = read_csv(spark, path, schema, line_breaks_in_values=True).withColumns(order)
+    records = records.coalesce(1).sortWithinPartitions(*order).drop(*order)
     position = (F.monotonically_increasing_id() + 1).cast("int")
     return records.select(position.alias("attr_position"), "*")
 
@@ -90,7 +126,7 @@ def read_catalogue(spark: SparkSession, delivery: str) -> DataFrame:
     """The attribute files of all sets as one catalogue."""
     files = (
         read_attribute_file(spark, path).withColumn("feature_set", F.lit(name))
-        for name, path in _sets_in(spark, f"{delivery}/{ATTRIBUTES}").items()
+        for name, path in _sets_in(spark, location(spark, delivery, "attribute_catalogue")).items()
     )
     return union_all([small_frame(spark, [], SCHEMAS["attribute_catalogue"]), *files])
 
@@ -112,9 +148,10 @@ def _place_in_file(lines: DataFrame) -> DataFrame:
 
 def read_feature_lines(spark: SparkSession, delivery: str) -> DataFrame:
     """The lines of all sets. ``line_id`` rises with the file's name and the place in the file."""
-    paths = _sets_in(spark, f"{delivery}/{FEATURES}")
+    folder = location(spark, delivery, "feature_lines")
+    paths = _sets_in(spark, folder)
     if not paths:
-        raise FileNotFoundError(f"no feature sets in {delivery}/{FEATURES}")
+        raise FileNotFoundError(f"no feature sets in {folder}")
     scans = {name: read_lines(spark, path) for name, path in paths.items()}
     files = [file for scan in scans.values() for file in sorted(scan.inputFiles())]
     numbers = small_frame(spark, enumerate(files), "file_no bigint, file string")
@@ -127,13 +164,11 @@ def read_feature_lines(spark: SparkSession, delivery: str) -> DataFrame:
     return lines.join(numbers, "file", "left").select(line_id, "feature_set", "raw_line")
 
 
-def read_moment_features(spark: SparkSession, delivery: str) -> DataFrame:
-    """The moments set, typed by its attribute file, with track ids as delivered."""
-    layout = loadable_feature_set(read_catalogue(spark, delivery), MOMENTS_SET)
+def parse_moments(lines: DataFrame, layout: FeatureSet) -> DataFrame:
+    """Lines of the moments set as rows of ``moment_features``, with track ids as delivered."""
     positions = F.lit(layout.positions_of(MOMENT_ATTRIBUTES.values()))
     line = F.col("raw_line")
     fields = split_fields(line)
-    lines = read_lines(spark, dataset_folders(spark, delivery)[f"{FEATURES}/{MOMENTS_SET}"])
     typed = lines.filter(~is_blank(line)).select(
         empty_to_null(field_at(fields, F.lit(layout.id_position))).alias("raw_track_id"),
         F.transform(fields_at(fields, positions), parse_decimal).alias("values"),
@@ -142,12 +177,18 @@ def read_moment_features(spark: SparkSession, delivery: str) -> DataFrame:
     return typed.select("raw_track_id", *values).toDF(*SCHEMAS["moment_features"].names)
 
 
+def read_moment_features(spark: SparkSession, delivery: str) -> DataFrame:
+    """The moments set, typed by its attribute file."""
+    layout = loadable_feature_set(read_catalogue(spark, delivery), MOMENTS_SET)
+    return parse_moments(read_lines(spark, location(spark, delivery, "moment_features")), layout)
+
+
 def read_delivered(spark: SparkSession, delivery: str, table: str) -> DataFrame:
     """One of the input tables, from its raw files."""
     if table in TAB_SEPARATED:
-        return read_tsv(spark, f"{delivery}/{TAB_SEPARATED[table]}", SCHEMAS[table])
+        return read_tsv(spark, location(spark, delivery, table), SCHEMAS[table])
     if table in REPORTS:
-        return read_lines(spark, f"{delivery}/{REPORTS[table]}")
+        return read_lines(spark, location(spark, delivery, table))
     readers = {
         "attribute_catalogue": read_catalogue,
         "feature_lines": read_feature_lines,

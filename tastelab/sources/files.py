@@ -3,15 +3,20 @@
 A path may be one file or a folder, which is read with all its subfolders.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import chain
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastelab.frames import small_frame, union_all
 from tastelab.functions.text import empty_to_null
-from tastelab.storage import exists
+from tastelab.storage import arrow_location, exists
 
 # RFC 4180 quoting with nothing trimmed, so that every value survives writing and reading.
 CSV_DIALECT = {
@@ -24,6 +29,12 @@ CSV_DIALECT = {
 }
 # A file with line breaks inside its values cannot be split among tasks, so none may grow large.
 RECORDS_PER_CSV_FILE = 2_000_000
+# The suffixes of compressed files, with Arrow's codec for each.
+PACKED_SUFFIXES = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd"}
+CHUNK_BYTES = 2**20
+
+_PACKED = rf"\.({'|'.join(PACKED_SUFFIXES)})$"
+_HADOOP_FRAMED = r"\.(snappy|lz4)$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -82,15 +93,41 @@ def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> N
 def count_lines(spark: SparkSession, datasets: Mapping[str, str]) -> DataFrame:
     """``dataset`` and ``n_lines`` for named folders, counted in one job.
 
-    Only a line feed ends a line, and text after the last one counts as a line too. A folder that
-    is empty or missing shows 0. Each task sends on a single count.
+    Lines are line feeds, as for ``wc -l``, so text after a file's last one does not count. A folder
+    that is empty or missing shows 0. Each task sends on a single count per file.
     """
+    plain, packed = [], []
+    for name, folder in datasets.items():
+        if not exists(spark, folder):
+            continue
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        packed += [(name, unquote(file)) for file in lines.inputFiles() if re.search(_PACKED, file)]
+        lines = lines.filter(~F.col("_metadata.file_name").rlike(_PACKED))
+        file = "_metadata.file_path", "_metadata.file_size"
+        plain.append(lines.select(F.lit(name).alias("dataset"), *file, "value"))
     zeros = small_frame(spark, [(name, 0) for name in datasets], "dataset string, n bigint")
-    lines = (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.lit(name).alias("dataset"), F.lit(1).alias("n")
-        )
-        for name, folder in datasets.items()
-        if exists(spark, folder)
-    )
-    return union_all([zeros, *lines]).groupBy("dataset").agg(F.sum("n").alias("n_lines"))
+    parts = [zeros, _line_feeds_of_plain(union_all(plain))] if plain else [zeros]
+    if packed:
+        paths = small_frame(spark, packed, "dataset string, path string")
+        parts.append(paths.mapInArrow(_line_feeds_of_packed, zeros.schema))
+    return union_all(parts).groupBy("dataset").agg(F.sum("n").alias("n_lines"))
+
+
+def _line_feeds_of_plain(lines: DataFrame) -> DataFrame:
+    """A file lacks its final line feed if its lines, each with one, are a byte longer than it."""
+    files = lines.groupBy("dataset", "file_path", "file_size")
+    # Spark hides a byte order mark, which makes the lines three bytes shorter.
+    surplus = F.pmod(F.sum(F.octet_length("value") + 1) - F.col("file_size"), F.lit(3))
+    refusal = F.raise_error(F.format_string("cannot count the line feeds of %s", "file_path"))
+    n = F.when(F.col("file_path").rlike(_HADOOP_FRAMED), refusal).otherwise(F.count("*") - surplus)
+    return files.agg(n.alias("n")).select("dataset", "n")
+
+
+def _line_feeds_of_packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nothing tells a compressed file's true size, so it is streamed and counted in chunks."""
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        file_system, location = arrow_location(file["path"])
+        codec = PACKED_SUFFIXES[location.rpartition(".")[2]]
+        with file_system.open_input_stream(location, codec) as stream:
+            n = sum(chunk.count(b"\n") for chunk in iter(partial(stream.read, CHUNK_BYTES), b""))
+        yield pa.record_batch({"dataset": [file["dataset"]], "n": [n]})

@@ -5,7 +5,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastelab.sources.delivery import ENTRIES, read_delivered
+from tastelab.sources.delivery import declared_locations, location, read_delivered
 from tastelab.sources.schemas import SCHEMAS
 from tastelab.storage import exists, modified_at
 
@@ -14,9 +14,15 @@ class InputError(ValueError):
     """An input table is missing, or does not have the columns that the jobs expect."""
 
 
+def parquet_path(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """The table's declared location, or else ``<table>.parquet``, if that is a Parquet table."""
+    path = declared_locations(spark, data_dir).get(table, f"{data_dir}/{table}.parquet")
+    return path if path.endswith(".parquet") and exists(spark, path) else None
+
+
 def is_parquet(spark: SparkSession, data_dir: str, table: str) -> bool:
-    """Whether the data folder holds a table as ``<table>.parquet``."""
-    return exists(spark, f"{data_dir}/{table}.parquet")
+    """Whether the data folder holds a table as Parquet."""
+    return parquet_path(spark, data_dir, table) is not None
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,11 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
     Raises ``InputError`` if it has neither, or if a column is missing or has another type.
     """
-    if not is_parquet(spark, data_dir, table):
-        if not exists(spark, f"{data_dir}/{ENTRIES[table]}"):
-            raise InputError(f"{data_dir} has neither {table}.parquet nor {ENTRIES[table]}")
+    if not (path := parquet_path(spark, data_dir, table)):
+        if not exists(spark, raw := location(spark, data_dir, table)):
+            entry = raw.removeprefix(f"{data_dir}/")
+            raise InputError(f"{data_dir} has neither {table}.parquet nor {entry}")
         return read_delivered(spark, str(data_dir), table)
-    path = f"{data_dir}/{table}.parquet"
     _check_columns(spark, table, path, modified_at(spark, path))
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 

@@ -13,7 +13,9 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tastelab.frames import will_broadcast
@@ -42,6 +44,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and location for a qualified path, with which a task can stream it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds."""
     file_system, location = _locate(spark, path)
