@@ -1,5 +1,7 @@
 """Typing, filtering and cleaning listening triplets of user, song and play count."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,6 @@ from tastelab.functions.text import fixed_width_field
 from tastelab.operators.joins import look_up
 from tastelab.storage import measured
 
-# Where a line of a match report has its ids: "ERROR: <SONG TRACK> artist - title != ...".
-ID_LENGTH = 18
-SONG_START = 9
-TRACK_START = 28
-
 # A row counts as frequent above the first number of plays, and as a rating above the second.
 FREQUENT_PLAYS = 5
 RATING_PLAYS = 8
@@ -21,6 +18,15 @@ RATING_PLAYS = 8
 RATING_SPLIT = HashSplit(("user_id", "song_id"), train_share=0.8, seed=12345)
 
 
+@dataclass(frozen=True)
+class ReportLayout:
+    """Where a line of a match report, "ERROR: <SONG TRACK> ...", has its ids, counted from 1."""
+
+    song_start: int = 9
+    track_start: int = 28
+    id_length: int = 18
+
+
 def with_plays(triplets: DataFrame) -> DataFrame:
     """Add ``plays``: the text of ``play_count`` as a number, null where it cannot be read."""
     return triplets.withColumn("plays", parse_bigint(F.col("play_count")))
@@ -50,29 +56,31 @@ def ratings(triplets: DataFrame, above: int = RATING_PLAYS) -> DataFrame:
     return played_more_than(identified, above).select("user_id", "song_id", "plays")
 
 
-def parse_match_report(lines: DataFrame) -> DataFrame:
+def parse_match_report(lines: DataFrame, layout: ReportLayout = ReportLayout()) -> DataFrame:
     """Add ``song_id``, ``track_id`` and whether both are whole to the lines of a match report."""
-    song = fixed_width_field(F.col("raw_line"), SONG_START, ID_LENGTH)
-    track = fixed_width_field(F.col("raw_line"), TRACK_START, ID_LENGTH)
-    is_complete = (F.length("song_id") + F.length("track_id")).eqNullSafe(2 * ID_LENGTH)
+    song = fixed_width_field(F.col("raw_line"), layout.song_start, layout.id_length)
+    track = fixed_width_field(F.col("raw_line"), layout.track_start, layout.id_length)
+    is_complete = (F.length("song_id") + F.length("track_id")).eqNullSafe(2 * layout.id_length)
     ids = lines.withColumns({"song_id": song, "track_id": track})
     return ids.withColumn("is_complete", is_complete)
 
 
-def reported_pairs(lines: DataFrame) -> DataFrame:
+def reported_pairs(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     """``song_id`` and ``track_id`` of each line of a match report that names a song."""
-    return parse_match_report(lines).dropna(subset="song_id").select("song_id", "track_id")
+    return parse_match_report(lines, layout).dropna(subset="song_id").select("song_id", "track_id")
 
 
-def mismatched_songs(mismatches: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
+def mismatched_songs(
+    mismatches: DataFrame, accepted: DataFrame | None = None, layout: ReportLayout = ReportLayout()
+) -> DataFrame:
     """The distinct songs that the mismatch report names.
 
     Given the ``accepted`` report, a song is left out if all its reported pairs were accepted.
     """
-    pairs = reported_pairs(mismatches)
+    pairs = reported_pairs(mismatches, layout)
     if accepted is not None:
         verdicts = pairs.withColumn("accepted", F.lit(False)).unionByName(
-            reported_pairs(accepted).withColumn("accepted", F.lit(True))
+            reported_pairs(accepted, layout).withColumn("accepted", F.lit(True))
         )
         verdicts = verdicts.groupBy("song_id", "track_id").agg(F.max("accepted").alias("accepted"))
         pairs = verdicts.filter(~F.col("accepted"))

@@ -13,6 +13,7 @@ from tastelab.frames import union_all
 from tastelab.functions.aggregates import count_values
 from tastelab.operators import listening
 from tastelab.operators.joins import look_up
+from tastelab.operators.listening import ReportLayout
 from tastelab.operators.statistics import count_distinct_values
 from tastelab.session import in_parallel
 from tastelab.sources.files import read_csv, write_csv
@@ -37,7 +38,9 @@ def preview_triplets(spark: SparkSession, data_dir: str, *, n: int = 10) -> Data
     return read_table(spark, data_dir, "triplets").limit(n)
 
 
-def parse_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_mismatch_lines(
+    spark: SparkSession, data_dir: str, *, layout: ReportLayout = ReportLayout()
+) -> DataFrame:
     """Cut the song and track id out of every line of both match reports, flagging broken lines.
 
     Ids are taken by position, whatever surrounds them, and are null where a line has nothing there.
@@ -47,7 +50,7 @@ def parse_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         report.select(F.lit(source).alias("source"), "raw_line")
         for source, report in read_tables(spark, data_dir, MATCH_REPORTS).items()
     )
-    return listening.parse_match_report(lines)
+    return listening.parse_match_report(lines, layout)
 
 
 def validate_triplets(
@@ -68,7 +71,11 @@ def validate_triplets(
 
 
 def clean_listening_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    layout: ReportLayout = ReportLayout(),
 ) -> DataFrame:
     """Drop all plays of the songs in the mismatch report.
 
@@ -79,8 +86,9 @@ def clean_listening_data(
     outputs = Outputs(spark, "clean_listening_data", output_dir)
     triplets = read_table(spark, data_dir, "triplets")
     mismatches = read_table(spark, data_dir, "mismatches")
-    kept = listening.without_songs(triplets, listening.mismatched_songs(mismatches))
-    unusable = listening.parse_match_report(mismatches).filter("song_id IS NULL").select("raw_line")
+    kept = listening.without_songs(triplets, listening.mismatched_songs(mismatches, None, layout))
+    parsed = listening.parse_match_report(mismatches, layout)
+    unusable = parsed.filter("song_id IS NULL").select("raw_line")
     cleaned, n_unusable, before = in_parallel(
         spark,
         lambda: outputs.write("clean_triplets", kept),
@@ -92,23 +100,28 @@ def clean_listening_data(
     return cleaned
 
 
-def clean_triplets_keep_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_triplets_keep_accepted(
+    spark: SparkSession, data_dir: str, *, layout: ReportLayout = ReportLayout()
+) -> DataFrame:
     """Drop the plays of mismatched songs, unless all a song's reported matches were accepted.
 
     A milder form of ``clean_listening_data``. Acceptance is by pair of song and track, so a song
     that was reported with two tracks stays only if both pairs were accepted.
     """
-    blocked = listening.mismatched_songs(*read_tables(spark, data_dir, MATCH_REPORTS).values())
+    reports = read_tables(spark, data_dir, MATCH_REPORTS).values()
+    blocked = listening.mismatched_songs(*reports, layout)
     return listening.without_songs(read_table(spark, data_dir, "triplets"), blocked)
 
 
-def mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatch_impact(
+    spark: SparkSession, data_dir: str, *, layout: ReportLayout = ReportLayout()
+) -> DataFrame:
     """For each mismatched song, show the rows, listeners and plays that cleaning removes.
 
     Songs that nobody played are listed with zeros. Many plays together with ``has_accepted`` mark
     the reports that are worth a second look.
     """
-    lines = parse_mismatch_lines(spark, data_dir).dropna(subset="song_id")
+    lines = parse_mismatch_lines(spark, data_dir, layout=layout).dropna(subset="song_id")
     is_report = F.col("source") == "mismatches"
     named = lines.groupBy("song_id").agg(
         F.count_if(is_report).alias("n_reports"), F.bool_or(~is_report).alias("has_accepted")

@@ -251,17 +251,19 @@ def approx_play_quantiles(
     """Give percentiles of the plays per row, song and user, to choose play thresholds.
 
     Plays repeat so much that counting each value is cheaper than a quantile sketch, and exact.
+    Totals beyond 64 bits are ranked like all others; the job fails only if it has to return one.
     """
     plays = listening.readable(_triplets(spark, data_dir)).withColumn("row_plays", F.col("plays"))
     populations = {"row": "row_plays", "song": "song_id", "user": "user_id"}
-    members = aggregate_by_each(
-        plays, populations, F.count("*").alias("n_rows"), F.try_sum("plays").alias("summed")
-    )
+    summed = F.sum(F.col("plays").cast("decimal(38,0)")).alias("summed")
+    members = aggregate_by_each(plays, populations, F.count("*").alias("n_rows"), summed)
     frequencies = members.groupBy(
         F.col("kind").alias("population"), F.coalesce("row_plays", "summed").alias("value")
     ).agg(F.sum(F.when(F.col("kind") == "row", F.col("n_rows")).otherwise(1)).alias("n"))
     wanted = small_frame(
         spark, [(name, pct) for name in populations for pct in pcts], "population string, pct int"
     )
-    found = percentiles(frequencies, "population", pcts).withColumnRenamed("value", "plays")
+    too_large = F.raise_error(F.format_string("a percentile of %s plays exceeds 64 bits", "value"))
+    plays = F.coalesce(F.col("value").try_cast("bigint"), too_large)
+    found = percentiles(frequencies, "population", pcts).withColumn("plays", plays).drop("value")
     return wanted.join(found, wanted.columns, "left").fillna(0, "n_values")

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tastelab.frames import union_all
 from tastelab.functions.text import is_blank
 from tastelab.operators import activity, listening
+from tastelab.operators.feature_lines import identified_records
+from tastelab.plans.cleaning import MATCH_REPORTS
 from tastelab.plans.inputs import read_moments
+from tastelab.sources.catalogue import feature_sets
 from tastelab.sources.schemas import ID_PATTERNS, LABEL_TABLES
 from tastelab.sources.tables import read_table, read_tables
 
@@ -29,9 +32,15 @@ def id_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All jobs compare ids exactly, so a padded or miscased id silently drops out of joins and counts
     as a user, song or track of its own. This shows how much a repair at the source would win.
+    All eight tables with ids are covered. Report lines are judged by what stands at the ids'
+    places, and feature lines if they are not blank and the catalogue knows their set.
     """
     tables = read_tables(spark, data_dir, ["triplets", *LABEL_TABLES])
     tables["moment_features"] = read_moments(spark, data_dir, features=())
+    for name, report in read_tables(spark, data_dir, MATCH_REPORTS).items():
+        tables[name] = listening.parse_match_report(report)
+    sets = feature_sets(read_table(spark, data_dir, "attribute_catalogue"))
+    tables["feature_lines"] = identified_records(read_table(spark, data_dir, "feature_lines"), sets)
     verdicts = union_all(
         table.select(
             F.lit(source).alias("source"),

@@ -1,6 +1,12 @@
 """What the quality checks return, as DuckDB statements."""
 
-from tastelab.plans.inputs_sql import MOMENTS, PLAYS
+from tastelab.plans.inputs_sql import (
+    IDENTIFIED_RECORDS,
+    MOMENTS,
+    PLAYS,
+    REPORTED_SONG,
+    REPORTED_TRACK,
+)
 
 ID_FORMAT_REPORT = f"""
 WITH ids(source, id_column, id) AS (
@@ -10,6 +16,11 @@ WITH ids(source, id_column, id) AS (
     UNION ALL SELECT 'track_top_genres', 'track_id', track_id FROM track_top_genres
     UNION ALL SELECT 'track_styles', 'track_id', track_id FROM track_styles
     UNION ALL SELECT 'moment_features', 'track_id', track_id FROM {MOMENTS}
+    UNION ALL SELECT 'feature_lines', 'track_id', track_id FROM {IDENTIFIED_RECORDS}
+    UNION ALL SELECT 'mismatches', 'song_id', {REPORTED_SONG} FROM mismatches
+    UNION ALL SELECT 'mismatches', 'track_id', {REPORTED_TRACK} FROM mismatches
+    UNION ALL SELECT 'accepted_matches', 'song_id', {REPORTED_SONG} FROM accepted_matches
+    UNION ALL SELECT 'accepted_matches', 'track_id', {REPORTED_TRACK} FROM accepted_matches
 ), formats(id_column, pattern) AS (
     VALUES ('user_id', '[0-9a-f]{{40}}'),
            ('song_id', 'SO[0-9A-Z]{{16}}'),
