@@ -5,7 +5,7 @@ and which also runs on streams, and it is saved as one JSON file.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,17 +24,21 @@ PENALTY = 0.3
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights on the features' own scale. Trained on nothing, it has none and scores null."""
+    """Weights on the features' own scale. Trained on nothing, it has none and scores null.
+
+    ``features`` names the columns that the weights belong to, where a saved model needs them.
+    """
 
     weights: Sequence[float] = ()
     intercept: float | None = None
+    features: Sequence[str] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(**read_json(spark, path))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, path: str, features: Sequence[str] = ()) -> None:
+        write_json(spark, path, asdict(replace(self, features=features or self.features)))
 
     def coefficients(self, names: Sequence[str]) -> dict[str, float | None]:
         """The weight of each named feature, and the 'intercept'."""

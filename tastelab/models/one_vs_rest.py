@@ -1,7 +1,7 @@
 """A classifier for many classes: one logistic regression for each class against the rest."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,15 @@ class OneVsRestModel:
 
     classes: Sequence[str]
     models: Sequence[LogisticModel]
+    features: Sequence[str] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         saved = read_json(spark, path)
-        return cls(saved["classes"], [LogisticModel(**model) for model in saved["models"]])
+        return cls(**saved | {"models": [LogisticModel(**model) for model in saved["models"]]})
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, path: str, features: Sequence[str] = ()) -> None:
+        write_json(spark, path, asdict(replace(self, features=features or self.features)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the best-scoring label as ``prediction`` and its name as ``predicted_class``."""

@@ -5,6 +5,7 @@ so repeated rows multiply as in any join.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,14 @@ SAMPLE_SEED = 1
 RESAMPLE_SEED = 123
 
 
+@dataclass(frozen=True)
+class Target:
+    """The moment features that a classifier takes, and the top genre that it looks for."""
+
+    features: tuple[str, ...] = MODEL_FEATURES
+    positive_genre: str = POSITIVE_GENRE
+
+
 class Assignments(NamedTuple):
     """The three tables that give tracks a ``genre``, a ``top_genre`` and a ``style``."""
 
@@ -43,9 +52,9 @@ def short_moments(moments: DataFrame, features: Sequence[str] = MOMENT_FEATURES)
     return moments.select(unquote(F.col("raw_track_id")).alias("track_id"), *renamed)
 
 
-def with_label(tracks: DataFrame) -> DataFrame:
-    """Add ``label``: 1 for electronic tracks, 0 for all others and for a null top genre."""
-    return tracks.withColumn("label", binary_label(F.col("top_genre"), POSITIVE_GENRE))
+def with_label(tracks: DataFrame, positive_genre: str = POSITIVE_GENRE) -> DataFrame:
+    """Add ``label``: 1 for tracks of that top genre, 0 for all others and for a null one."""
+    return tracks.withColumn("label", binary_label(F.col("top_genre"), positive_genre))
 
 
 def genre_table(assignments: Assignments) -> DataFrame:
@@ -54,14 +63,16 @@ def genre_table(assignments: Assignments) -> DataFrame:
     return join_on_key(genres, "track_id", left=[top_genres, styles])
 
 
-def labelled_rows(moments: DataFrame, assignments: Assignments) -> DataFrame:
+def labelled_rows(
+    moments: DataFrame, assignments: Assignments, positive_genre: str = POSITIVE_GENRE
+) -> DataFrame:
     """Feature rows of tracks with a genre, with ``genre``, ``top_genre`` and ``label``.
 
     A track with several styles comes once for each, although the style is not returned.
     """
     genres, top_genres, styles = assignments
     joined = join_on_key(moments, "track_id", inner=[genres], left=[top_genres, styles])
-    return with_label(joined.drop("style"))
+    return with_label(joined.drop("style"), positive_genre)
 
 
 def weighted_labelled_rows(moments: DataFrame, assignments: Assignments) -> DataFrame:
@@ -101,15 +112,15 @@ def weighted_binary_rows(moments: DataFrame, assignments: Assignments) -> DataFr
     return by_label.filter(F.col("weight") > 0)
 
 
-def binary_examples(labelled: DataFrame) -> DataFrame:
+def binary_examples(labelled: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The labelled rows that have all model features, with their ``split`` and ``features``.
 
     They are stored, so that the passes of a fit repeat neither the joins nor the hashing.
     """
-    tracks = labelled.filter(is_complete(MODEL_FEATURES)).select(
-        "track_id", *MODEL_FEATURES, "label", BINARY_SPLIT.column().alias("split")
+    tracks = labelled.filter(is_complete(features)).select(
+        "track_id", *features, "label", BINARY_SPLIT.column().alias("split")
     )
-    return assemble(store(tracks), MODEL_FEATURES)
+    return assemble(store(tracks), features)
 
 
 def genre_cases(assignments: Assignments) -> DataFrame:

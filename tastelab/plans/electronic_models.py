@@ -1,12 +1,13 @@
 """Classifiers that tell electronic tracks from others.
 
-Examples are the labelled rows with all five model features. They are split by a hash of the track
-id, so a repeated track is never on both sides. About one track in ten is electronic, which makes
-accuracy flattering: read it beside the majority baseline and the ROC area.
+Examples are the labelled rows with all model features. They are split by a hash of the track id,
+so a repeated track is never on both sides. About one track in ten is electronic, which makes
+accuracy flattering: read it beside the majority baseline and the ROC area. ``target`` chooses other
+features, such as those that ``select_uncorrelated_features`` keeps, or another genre to look for.
 """
 
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from tastelab.functions.labels import is_test, is_train
 from tastelab.models.linear import ITERATIONS, PENALTY, LogisticModel, fit_logistic
 from tastelab.models.newton import Problem, fit_together
 from tastelab.models.trees import TreeModel, fit_forest, fit_tree
+from tastelab.operators.encoding import assemble, is_complete
 from tastelab.operators.metrics import binary_metrics
 from tastelab.operators.roc import roc_area
 from tastelab.operators.sampling import class_sizes, oversample
-from tastelab.operators.tracks import MODEL_FEATURES, RESAMPLE_SEED, binary_examples
-from tastelab.plans.inputs import read_labelled
+from tastelab.operators.tracks import RESAMPLE_SEED, Target
+from tastelab.plans.inputs import read_examples, read_moments
 from tastelab.session import in_parallel
 from tastelab.storage import Outputs, checkpoint
 
@@ -31,9 +33,11 @@ __all__ = [
     "electronic_random_forest",
     "forest_feature_importance",
     "logistic_coefficients",
+    "score_tracks",
 ]
 
-# Where the weights themselves are the result, the fit goes on until they no longer move.
+# Where the weights themselves are the result, Newton steps go on until they no longer move. Spark
+# ML stops about a millionth short of that, whatever its tolerance.
 TIGHT_TOLERANCE = 1e-12
 
 
@@ -57,21 +61,27 @@ def electronic_logistic_regression(
     *,
     iterations: int = ITERATIONS,
     penalty: float = PENALTY,
+    target: Target = Target(),
 ) -> DataFrame:
     """Train a regularised logistic regression, score all examples and report on the test side.
 
     Writes ``model.json`` and ``scored_tracks``.
     """
     outputs = Outputs(spark, "electronic_logistic_regression", output_dir)
-    examples = binary_examples(read_labelled(spark, data_dir))
+    examples = read_examples(spark, data_dir, target)
     model = fit_logistic(examples.filter(is_train()), iterations, penalty)
-    model.save(spark, outputs.path("model.json"))
-    coefficients = model.coefficients(MODEL_FEATURES)
+    model.save(spark, outputs.path("model.json"), target.features)
+    coefficients = model.coefficients(target.features)
     return _score_and_report(model, examples, outputs, coefficients=coefficients)
 
 
 def electronic_balanced_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = RESAMPLE_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = RESAMPLE_SEED,
+    target: Target = Target(),
 ) -> DataFrame:
     """Train the logistic regression on oversampled classes, so that it finds some positives.
 
@@ -79,7 +89,7 @@ def electronic_balanced_training(
     and ``scored_tracks``.
     """
     outputs = Outputs(spark, "electronic_balanced_training", output_dir)
-    examples = binary_examples(read_labelled(spark, data_dir))
+    examples = read_examples(spark, data_dir, target)
     train = examples.filter(is_train()).select("features", "label")
     balanced = checkpoint(oversample(train, seed))
     model, before, after = in_parallel(
@@ -88,7 +98,7 @@ def electronic_balanced_training(
         partial(class_sizes, train),
         partial(class_sizes, balanced),
     )
-    model.save(spark, outputs.path("model.json"))
+    model.save(spark, outputs.path("model.json"), target.features)
     return _score_and_report(model, examples, outputs, sizes_before=before, sizes_after=after)
 
 
@@ -101,14 +111,15 @@ def electronic_random_forest(
     depth: int = 4,
     bins: int = 32,
     model_dir: str | None = None,
+    target: Target = Target(),
 ) -> DataFrame:
     """Train a random forest, score all examples and report on the test side.
 
     Writes ``scored_tracks``, and the forest as a Spark ML model if ``model_dir`` is given.
     """
     outputs = Outputs(spark, "electronic_random_forest", output_dir)
-    examples = binary_examples(read_labelled(spark, data_dir))
-    model = fit_forest(examples.filter(is_train()), MODEL_FEATURES, trees, depth, bins)
+    examples = read_examples(spark, data_dir, target)
+    model = fit_forest(examples.filter(is_train()), target.features, trees, depth, bins)
     if model_dir:
         model.save(model_dir)
     return _score_and_report(model, examples, outputs)
@@ -122,26 +133,29 @@ def electronic_decision_tree(
     depth: int = 30,
     bins: int = 32,
     model_dir: str | None = None,
+    target: Target = Target(),
 ) -> DataFrame:
     """Train a deep decision tree, score all examples and report on the test side.
 
     Writes ``scored_tracks``, and the tree as a Spark ML model if ``model_dir`` is given.
     """
     outputs = Outputs(spark, "electronic_decision_tree", output_dir)
-    examples = binary_examples(read_labelled(spark, data_dir))
-    model = fit_tree(examples.filter(is_train()), MODEL_FEATURES, depth, bins)
+    examples = read_examples(spark, data_dir, target)
+    model = fit_tree(examples.filter(is_train()), target.features, depth, bins)
     if model_dir:
         model.save(model_dir)
     return _score_and_report(model, examples, outputs)
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, *, target: Target = Target()
+) -> DataFrame:
     """List the weights of the logistic regression on all examples; null without both labels.
 
     A row per feature and for the intercept. Weights are on the features' own scale, so their signs
     can be compared but not their sizes.
     """
-    examples = binary_examples(read_labelled(spark, data_dir)).withColumn("group", F.lit(0))
+    examples = read_examples(spark, data_dir, target).withColumn("group", F.lit(0))
     problem = Problem(penalty=PENALTY)
     sizes, models = in_parallel(
         spark,
@@ -149,15 +163,59 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(fit_together, examples, [problem], ITERATIONS, TIGHT_TOLERANCE),
     )
     model = models[problem] if len(sizes) == 2 else LogisticModel()
-    terms = [(*term, sum(sizes.values())) for term in model.coefficients(MODEL_FEATURES).items()]
+    terms = [(*term, sum(sizes.values())) for term in model.coefficients(target.features).items()]
     return small_frame(spark, terms, "term string, weight double, n_examples bigint")
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much the random forest relies on each of the five model features.
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, *, target: Target = Target()
+) -> DataFrame:
+    """Show how much the random forest relies on each of the model features.
 
     ``importance`` is a feature's share of the impurity that all splits together remove.
     """
-    examples = binary_examples(read_labelled(spark, data_dir))
-    shares = fit_forest(examples.filter(is_train()), MODEL_FEATURES).importances(MODEL_FEATURES)
+    examples = read_examples(spark, data_dir, target)
+    shares = fit_forest(examples.filter(is_train()), target.features).importances(target.features)
     return small_frame(spark, shares.items(), "feature string, importance double")
+
+
+def score_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    kind: Literal["logistic", "tree", "forest"] = "logistic",
+    model_path: str | None = None,
+    target: Target = Target(),
+) -> DataFrame:
+    """Score every analysed track, labelled or not, with a saved model; write ``scored_tracks``.
+
+    ``model_path`` is a logistic regression's ``model.json`` or the folder of a tree or forest, as
+    ``kind`` says. The model brings the names of its features. Without a path, such a model is first
+    trained on all examples and saved. A track that lacks a feature gets no score.
+    """
+    outputs = Outputs(spark, "score_tracks", output_dir)
+    if model_path is None:
+        model = _train_and_save(read_examples(spark, data_dir, target), kind, target, outputs)
+    elif kind == "logistic":
+        model = LogisticModel.load(spark, model_path)
+    else:
+        model = TreeModel.load(model_path)
+    features = model.features or target.features
+    tracks = read_moments(spark, data_dir, features)
+    scored = model.score(assemble(tracks, features)).drop("features")
+    unscored = tracks.filter(~is_complete(features))
+    return outputs.write("scored_tracks", scored.unionByName(unscored, allowMissingColumns=True))
+
+
+def _train_and_save(
+    examples: DataFrame, kind: str, target: Target, outputs: Outputs
+) -> LogisticModel | TreeModel:
+    if kind == "logistic":
+        model = fit_logistic(examples)
+        model.save(outputs.spark, outputs.path("model.json"), target.features)
+        return model
+    model = {"tree": fit_tree, "forest": fit_forest}[kind](examples, target.features)
+    if model.fitted:
+        model.save(outputs.path("model"))
+    return model

@@ -1,9 +1,11 @@
 """Predicting a track's top genre with one-vs-rest logistic regression.
 
-Examples are the labelled rows with a top genre and all five model features. Genres are numbered
+Examples are the labelled rows with a top genre and all model ``features``. Genres are numbered
 from 0 by falling frequency, and three tenths of the tracks are held out by a hash of their id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,26 +29,34 @@ __all__ = [
 MODEL_FILE = "model.json"
 
 
-def _genre_examples(labelled: DataFrame) -> tuple[DataFrame, list[str]]:
+def _genre_examples(labelled: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The rows with a top genre and all features, labelled and split; and the genres by label."""
-    tracks = labelled.select("track_id", *MODEL_FEATURES, "top_genre").dropna(subset="top_genre")
+    tracks = labelled.select("track_id", *features, "top_genre").dropna(subset="top_genre")
     tracks = store(tracks.withColumn("split", GENRE_SPLIT.column()))
     genres = class_names(tracks, "top_genre")
     label = label_of("top_genre", genres).alias("label")
-    examples = tracks.select("track_id", *MODEL_FEATURES, "top_genre", label, "split")
-    return assemble(examples, MODEL_FEATURES), genres
+    examples = tracks.select("track_id", *features, "top_genre", label, "split")
+    return assemble(examples, features), genres
 
 
-def _train_and_predict(labelled: DataFrame, iterations: int) -> tuple[OneVsRestModel, DataFrame]:
-    examples, genres = _genre_examples(labelled)
+def _train_and_predict(
+    labelled: DataFrame, iterations: int, features: Sequence[str]
+) -> tuple[OneVsRestModel, DataFrame]:
+    examples, genres = _genre_examples(labelled, features)
     model = fit_one_vs_rest(examples.filter(is_train()), genres, iterations)
     return model, model.predict(examples).drop("features")
 
 
-def study_genres(labelled: DataFrame, outputs: Outputs, iterations: int = ITERATIONS) -> DataFrame:
+def study_genres(
+    labelled: DataFrame,
+    outputs: Outputs,
+    iterations: int = ITERATIONS,
+    *,
+    features: tuple[str, ...] = MODEL_FEATURES,
+) -> DataFrame:
     """Train on seven tenths of the tracks; save the model, all predictions and a test report."""
-    model, predicted = _train_and_predict(labelled, iterations)
-    model.save(outputs.spark, outputs.path(MODEL_FILE))
+    model, predicted = _train_and_predict(labelled, iterations, features)
+    model.save(outputs.spark, outputs.path(MODEL_FILE), features)
     predicted = outputs.write("predicted_genres", predicted.drop("predicted_class"))
     held_out = weighted_metrics(predicted.filter(is_test()), "label", "prediction")
     outputs.report({"test": held_out.first().asDict()})
@@ -59,23 +69,30 @@ def genre_one_vs_rest(
     output_dir: str | None = None,
     *,
     iterations: int = ITERATIONS,
+    features: tuple[str, ...] = MODEL_FEATURES,
 ) -> DataFrame:
     """Number the top genres, train the genre model and predict the genre of every example.
 
     Saves the model with its genre names, writes ``predicted_genres`` and reports on the test side.
     """
     outputs = Outputs(spark, "genre_one_vs_rest", output_dir)
-    return study_genres(read_labelled(spark, data_dir), outputs, iterations)
+    labelled = read_labelled(spark, data_dir, features)
+    return study_genres(labelled, outputs, iterations, features=features)
 
 
 def genre_model_metrics(
-    spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    iterations: int = ITERATIONS,
+    features: tuple[str, ...] = MODEL_FEATURES,
 ) -> DataFrame:
     """Give the genre model's held-out precision and recall for each genre.
 
     Overall accuracy hides that small genres are hardly ever predicted; a row per genre shows it.
     """
-    _, predicted = _train_and_predict(read_labelled(spark, data_dir), iterations)
+    labelled = read_labelled(spark, data_dir, features)
+    _, predicted = _train_and_predict(labelled, iterations, features)
     sizes = predicted.groupBy("top_genre").agg(F.count_if(is_train()).alias("n_train"))
     judged = class_metrics(predicted.filter(is_test()), "top_genre", "predicted_class")
     judged = judged.withColumnsRenamed({"class": "top_genre", "n_true": "n_test"})
@@ -83,13 +100,18 @@ def genre_model_metrics(
 
 
 def genre_model_confusion(
-    spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    iterations: int = ITERATIONS,
+    features: tuple[str, ...] = MODEL_FEATURES,
 ) -> DataFrame:
     """Show which genres the genre model takes for which others on the held-out tracks.
 
     A row for each true and predicted genre that occur together, with their share of either.
     """
-    _, predicted = _train_and_predict(read_labelled(spark, data_dir), iterations)
+    labelled = read_labelled(spark, data_dir, features)
+    _, predicted = _train_and_predict(labelled, iterations, features)
     held_out = predicted.filter(is_test()).withColumnRenamed("predicted_class", "predicted_genre")
     return confusion_matrix(held_out, "top_genre", "predicted_genre")
 
@@ -100,6 +122,7 @@ def predict_missing_genres(
     output_dir: str | None = None,
     *,
     model_path: str | None = None,
+    features: tuple[str, ...] = MODEL_FEATURES,
 ) -> DataFrame:
     """Propose a top genre for every analysed track that lacks one, and write ``proposed_genres``.
 
@@ -108,13 +131,15 @@ def predict_missing_genres(
     outputs = Outputs(spark, "predict_missing_genres", output_dir)
     if model_path is None:
         model_path = outputs.path(MODEL_FILE)
-        fit_one_vs_rest(*_genre_examples(read_labelled(spark, data_dir))).save(spark, model_path)
+        examples, genres = _genre_examples(read_labelled(spark, data_dir, features), features)
+        fit_one_vs_rest(examples, genres).save(spark, model_path, features)
     model = OneVsRestModel.load(spark, model_path)
+    features = model.features or features
 
     assigned = read_table(spark, data_dir, "track_top_genres").dropna().select("track_id")
-    analysed = read_moments(spark, data_dir, MODEL_FEATURES).dropna()
+    analysed = read_moments(spark, data_dir, features).dropna()
     unassigned = look_up(analysed, assigned.distinct(), "track_id", "anti")
-    proposed = model.predict(assemble(unassigned, MODEL_FEATURES)).select(
+    proposed = model.predict(assemble(unassigned, features)).select(
         *analysed.columns, F.col("predicted_class").alias("predicted_genre")
     )
     return outputs.write("proposed_genres", proposed)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastelab.operators.tracks import (
     MODEL_FEATURES,
+    POSITIVE_GENRE,
     Assignments,
+    Target,
+    binary_examples,
     labelled_rows,
     short_moments,
     weighted_binary_rows,
@@ -29,10 +32,20 @@ def read_moments(
 
 
 def read_labelled(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = MODEL_FEATURES,
+    positive_genre: str = POSITIVE_GENRE,
 ) -> DataFrame:
     """The modelling table: ``track_id``, features, ``genre``, ``top_genre`` and ``label``."""
-    return labelled_rows(read_moments(spark, data_dir, features), read_assignments(spark, data_dir))
+    moments = read_moments(spark, data_dir, features)
+    return labelled_rows(moments, read_assignments(spark, data_dir), positive_genre)
+
+
+def read_examples(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+    """The stored examples of a binary classifier, with their ``split`` and ``features``."""
+    labelled = read_labelled(spark, data_dir, target.features, target.positive_genre)
+    return binary_examples(labelled, target.features)
 
 
 def read_weighted_labelled(

@@ -1,24 +1,29 @@
 """A folder into which files of one input table keep arriving."""
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Literal, get_args
+from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tastelab.sources.files import split_tabs
 from tastelab.sources.schemas import SCHEMAS
 
-FileFormat = Literal["tsv", "parquet"]
+FileFormat = Literal["tsv", "csv", "parquet"]
 
 
 @dataclass(frozen=True)
 class Arrivals:
     """Where files arrive and how they are taken in.
 
-    ``file_format`` is 'tsv' for headerless tab-separated text, or 'parquet'. A batch takes
-    ``files_per_batch`` files or, if that is unset, about ``bytes_per_batch``. With an ``interval``
-    such as '1 minute' a job keeps running; without one it works off what has arrived and ends.
+    ``file_format`` is 'tsv' for headerless tab-separated text, 'parquet', or 'csv' for the lines of
+    a feature set as delivered. A batch takes ``files_per_batch`` files or, if that is unset, about
+    ``bytes_per_batch``. With an ``interval`` such as '1 minute' a job keeps running; without one it
+    works off what has arrived and ends.
     """
 
     folder: str
@@ -29,26 +34,52 @@ class Arrivals:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the columns of the input table of that name."""
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            return self._rows(reader.option("maxFilesPerTrigger", self.files_per_batch), table)
-        return self._rows(reader.option("maxBytesPerTrigger", self.bytes_per_batch), table)
+        return self._rows(self._stream_reader(spark), table)
 
     def read_so_far(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows that have arrived by now, as a plain table."""
         return self._rows(spark.read, table)
 
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """Each arriving ``raw_line`` with a ``line_id``: file time, file name and place."""
+        text = self._stream_reader(spark).text(self.folder, recursiveFileLookup=True)
+        lines = text.select(
+            F.col("value").alias("raw_line"),
+            F.unix_micros("_metadata.file_modification_time").alias("modified"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("place"),
+        )
+        line_id = F.struct("modified", "file", "place").alias("line_id")
+        return lines.mapInArrow(_number_lines, lines.schema).select(line_id, "raw_line")
+
+    def _stream_reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+
     def _rows(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
-        if self.file_format not in get_args(FileFormat):
-            raise ValueError(f"expected one of {get_args(FileFormat)}, not {self.file_format!r}")
         reader = reader.option("recursiveFileLookup", True)
         if self.file_format == "parquet":
             return reader.schema(SCHEMAS[table]).parquet(self.folder)
-        return split_tabs(reader.text(self.folder).toDF("raw_line"), SCHEMAS[table])
+        if self.file_format == "tsv":
+            return split_tabs(reader.text(self.folder).toDF("raw_line"), SCHEMAS[table])
+        raise ValueError(f"{table} can arrive as 'tsv' or 'parquet', not as {self.file_format!r}")
 
     def paced(self, writer: DataStreamWriter) -> DataStreamWriter:
         """A stream writer with the trigger that these arrivals ask for."""
         if self.interval:
             return writer.trigger(processingTime=self.interval)
         return writer.trigger(availableNow=True)
+
+
+def _number_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each block's start the line's number in the block, which Spark cannot in a stream."""
+    seen = Counter()
+    for batch in batches:
+        places = []
+        for block in zip(batch["file"].to_pylist(), batch["place"].to_pylist(), strict=True):
+            places.append(block[1] + seen[block])
+            seen[block] += 1
+        yield batch.drop_columns("place").append_column("place", pa.array(places, pa.int64()))

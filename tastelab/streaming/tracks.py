@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tastelab.functions.text import count_fields, is_blank
 from tastelab.models.linear import LogisticModel, fit_logistic
 from tastelab.operators.encoding import assemble, is_complete
 from tastelab.operators.feature_lines import typed_moments
 from tastelab.operators.joins import look_up
-from tastelab.operators.tracks import MODEL_FEATURES, binary_examples, short_moments
-from tastelab.plans.inputs import read_labelled, read_moments
-from tastelab.sources.catalogue import loadable_feature_set
-from tastelab.sources.schemas import MOMENT_FEATURES, MOMENTS_SET
+from tastelab.operators.tracks import Target, short_moments
+from tastelab.plans.inputs import read_examples, read_moments
+from tastelab.sources.catalogue import FeatureSet, loadable_feature_set
+from tastelab.sources.delivery import parse_moments
+from tastelab.sources.files import split_tabs
+from tastelab.sources.schemas import MOMENT_FEATURES, MOMENTS_SET, SCHEMAS
 from tastelab.sources.tables import read_table
 from tastelab.storage import Outputs, finished_attempt, run_once
 from tastelab.streaming.arrivals import Arrivals
@@ -32,11 +36,12 @@ def stream_moment_upsert(
 
     The first run copies the stored table to ``stored_moments``. Arrivals go to the keyed table
     ``new_moments``, where the highest ``line_id`` wins however late it comes, and replace all of a
-    track's stored rows. Lines without a track id go to ``lines_without_track``.
+    track's stored rows. Lines without a track id go to ``lines_without_track``, and arrivals with
+    too few fields to ``unreadable_lines``. Of 'csv' files the newest wins, then the last by name.
     """
     outputs = Outputs(spark, "stream_moment_upsert", output_dir)
-    layout = loadable_feature_set(read_table(spark, data_dir, "attribute_catalogue"), MOMENTS_SET)
-    typed = typed_moments(arrivals.read(spark, "feature_lines"), layout)
+    lines, unreadable = _take_in(spark, arrivals, data_dir, "feature_lines")
+    typed = typed_moments(lines, _moments_layout(spark, data_dir))
     analyses = typed.dropna(subset="track_id").select("track_id", "line_id", *MOMENT_FEATURES)
     run_once(spark, outputs.path("stored_moments"), read_moments(spark, data_dir).write.parquet)
 
@@ -46,6 +51,7 @@ def stream_moment_upsert(
         [
             start_upserting(analyses, table, arrivals, outputs),
             start_appending(unidentified, "lines_without_track", arrivals, outputs),
+            *_report(unreadable, arrivals, outputs),
         ]
     )
     return read_upserted_moments(spark, outputs.folder)
@@ -69,22 +75,53 @@ def stream_score_tracks(
     output_dir: str | None = None,
     *,
     model_path: str | None = None,
+    target: Target = Target(),
 ) -> DataFrame:
     """Score arriving moment features for being electronic, and append them to ``scored_tracks``.
 
     Uses the saved model at ``model_path``. Without one, the first run trains on ``data_dir`` and
-    saves the model, and later runs go on with that one.
+    saves the model, and later runs go on with that one. Arrivals with too few fields go to
+    ``unreadable_lines``.
     """
     outputs = Outputs(spark, "stream_score_tracks", output_dir)
 
     def train(folder: str) -> None:
-        examples = binary_examples(read_labelled(spark, data_dir))
-        fit_logistic(examples).save(spark, f"{folder}/model.json")
+        examples = read_examples(spark, data_dir, target)
+        fit_logistic(examples).save(spark, f"{folder}/model.json", target.features)
 
     model_path = model_path or f"{run_once(spark, outputs.path('model'), train)}/model.json"
     model = LogisticModel.load(spark, model_path)
-    tracks = short_moments(arrivals.read(spark, "moment_features"), MODEL_FEATURES)
-    tracks = tracks.withColumn("is_scored", is_complete(MODEL_FEATURES))
-    scored = model.score(assemble(tracks, MODEL_FEATURES, on_null="keep")).drop("features")
-    run_to_the_end([start_appending(scored, "scored_tracks", arrivals, outputs)])
+    features = model.features or target.features
+    moments, unreadable = _take_in(spark, arrivals, data_dir, "moment_features")
+    tracks = short_moments(moments, features).withColumn("is_scored", is_complete(features))
+    scored = model.score(assemble(tracks, features, on_null="keep")).drop("features")
+    scoring = start_appending(scored, "scored_tracks", arrivals, outputs)
+    run_to_the_end([scoring, *_report(unreadable, arrivals, outputs)])
     return spark.read.schema(scored.schema).parquet(outputs.path("scored_tracks"))
+
+
+def _moments_layout(spark: SparkSession, data_dir: str) -> FeatureSet:
+    return loadable_feature_set(read_table(spark, data_dir, "attribute_catalogue"), MOMENTS_SET)
+
+
+def _take_in(
+    spark: SparkSession, arrivals: Arrivals, data_dir: str, table: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The arrivals as rows of a table and, if they are text, the lines that are no such row."""
+    if arrivals.file_format not in ("tsv", "csv"):
+        return arrivals.read(spark, table), None
+    line = F.col("raw_line")
+    lines = arrivals.read_lines(spark).filter(~is_blank(line))
+    if arrivals.file_format == "tsv":
+        is_whole = F.size(F.split(line, "\t")) >= len(SCHEMAS[table])
+        return split_tabs(lines.filter(is_whole), SCHEMAS[table]), lines.filter(~is_whole)
+
+    layout = _moments_layout(spark, data_dir)
+    is_whole = count_fields(line) >= layout.id_position
+    whole = lines.filter(is_whole).withColumn("feature_set", F.lit(layout.name))
+    rows = whole if table == "feature_lines" else parse_moments(whole, layout)
+    return rows, lines.filter(~is_whole)
+
+
+def _report(lines: DataFrame | None, arrivals: Arrivals, outputs: Outputs) -> list[StreamingQuery]:
+    return [] if lines is None else [start_appending(lines, "unreadable_lines", arrivals, outputs)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastelab.models import trees
 from tastelab.models.linear import LogisticModel, fit_logistic
 from tastelab.models.one_vs_rest import OneVsRestModel, fit_one_vs_rest
-from tastelab.operators.tracks import MODEL_FEATURES
+from tastelab.operators.tracks import MODEL_FEATURES, Target
 from tastelab.plans import (
     electronic_models,
     feature_sets_sql,
@@ -22,7 +22,7 @@ from tastelab.plans import (
 )
 from tastelab.plans.inputs_sql import LABELLED, MOMENTS, bucket
 from tests import brute_force, made_up
-from tests.comparing import assert_matches_sql, report_in, rows_of, run_sql, sql_frame
+from tests.comparing import assert_matches_sql, assert_rows, report_in, rows_of, run_sql, sql_frame
 
 FEATURES = ", ".join(MODEL_FEATURES)
 EXAMPLES = f"(SELECT * FROM {LABELLED} WHERE list_count([{FEATURES}]) = 5)"
@@ -115,9 +115,15 @@ def test_decision_tree_scores_are_shares_of_unpruned_leaves(spark, small_dir, tm
     assert report_in(tmp_path)["test"]["weighted_recall"] == pytest.approx(accuracy)
 
 
-@pytest.mark.parametrize("units", [trees.BAGGING_UNITS, 100])
-def test_random_forest_ranks_as_well_as_an_independent_one(spark, small_dir, monkeypatch, units):
-    monkeypatch.setattr(trees, "BAGGING_UNITS", units)
+def test_bin_borders_are_exact_quantiles_that_count_repeats(spark, as_if_large):
+    examples = spark.range(50_001).selectExpr("greatest(hash(id), 0) AS tied", "id % 5 AS few")
+    tied = np.sort(examples.toPandas().tied)
+    quantiles = np.unique(tied[np.arange(32) * len(tied) // 32])[1:]
+    expected = [[-np.inf, *quantiles, np.inf], [-np.inf, 1, 2, 3, 4, np.inf]]
+    assert trees.bin_borders(examples, ["tied", "few"], 32) == (len(tied), expected)
+
+
+def test_random_forest_ranks_as_well_as_an_independent_one(spark, small_dir):
     rows, train, test = sides(electronic_models.electronic_random_forest(spark, small_dir))
     theirs = brute_force.forest_scores(matrix(train), train.label.to_numpy(), matrix(test))
     assert rows.score.between(0, 1).all()
@@ -127,7 +133,7 @@ def test_random_forest_ranks_as_well_as_an_independent_one(spark, small_dir, mon
 
 
 def test_a_forest_does_not_depend_on_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(trees, "BAGGING_UNITS", 43)
+    monkeypatch.setattr(trees, "EXAMPLES_PER_RUN", 7)
     monkeypatch.setattr(trees, "partitions_for", lambda *_: 3)
     numbers = spark.range(300).selectExpr("double(greatest(id, 100)) AS x")
     examples = numbers.selectExpr("x % 17 AS a", "x % 5 AS b", "int(x % 3 = 0) AS label")
@@ -146,6 +152,40 @@ def test_a_tree_uses_no_more_bins_than_it_is_given(spark):
     assert all(row["count"] % 250 == 0 for row in scores.collect()) and scores.count() > 4
 
 
+@pytest.mark.parametrize("kind", ["logistic", "tree", "forest"])
+def test_a_saved_model_of_another_target_scores_all_tracks(spark, tiny_dir, tmp_path, kind):
+    target, path = Target(("a3", "sd2"), "Guitar_Pop"), str(tmp_path / "model.json")
+    train = {
+        "logistic": electronic_models.electronic_logistic_regression,
+        "tree": partial(electronic_models.electronic_decision_tree, depth=3, model_dir=path),
+        "forest": partial(electronic_models.electronic_random_forest, trees=3, model_dir=path),
+    }[kind]
+    trained = train(spark, tiny_dir, tmp_path, target=target)
+    label = "IF(top_genre = 'Guitar_Pop', 1, 0) AS label"
+    examples = f"SELECT track_id, a3, sd2, {label} FROM {LABELLED} WHERE a3 + sd2 IS NOT NULL"
+    assert_matches_sql(trained.drop("split", "score", "prediction"), tiny_dir, examples)
+
+    scored = electronic_models.score_tracks(spark, tiny_dir, kind=kind, model_path=path)
+    every_track = f"SELECT track_id, a3, sd2, a3 + sd2 IS NULL AS unscored FROM {MOMENTS}"
+    flagged = scored.select("track_id", "a3", "sd2", F.isnull("score").alias("unscored"))
+    assert_matches_sql(flagged, tiny_dir, every_track)
+    assert_rows(trained.select(scored.columns).subtract(scored), [])
+
+
+def test_scoring_without_a_saved_model_trains_and_saves_one(spark, tiny_dir, empty_dir, tmp_path):
+    first = electronic_models.score_tracks(spark, tiny_dir, tmp_path)
+    again = electronic_models.score_tracks(spark, tiny_dir, model_path=str(tmp_path / "model.json"))
+    assert rows_of(first) == rows_of(again)
+    assert electronic_models.score_tracks(spark, empty_dir, kind="tree").isEmpty()
+
+
+def test_a_saved_genre_model_brings_its_own_features(spark, tiny_dir, tmp_path):
+    genre_models.genre_one_vs_rest(spark, tiny_dir, tmp_path, features=("a4", "sd3"))
+    model_path = str(tmp_path / "model.json")
+    proposed = genre_models.predict_missing_genres(spark, tiny_dir, model_path=model_path)
+    assert proposed.columns == ["track_id", "a4", "sd3", "predicted_genre"]
+
+
 def test_a_saved_forest_scores_without_this_library(spark, tiny_dir, tmp_path):
     model_dir = str(tmp_path / "forest")
     job = electronic_models.electronic_random_forest
