@@ -9,15 +9,13 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tastelab.sources.schemas import SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in an in-process DuckDB that has the input tables as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection.execute(sql)
 
 
