@@ -26,14 +26,15 @@ class _Stock:
     for gaps that nothing else can fill.
     """
 
-    def __init__(self, counts: Mapping[int, int]):
+    def __init__(self, counts: Mapping[int, int], most_lengths: int):
         self.counts = +Counter(counts)
+        self._indexes = (self._singles, self._pairs, self._triples)[:most_lengths]
         self._shortest_of_pair: dict[int, list[int]] = {}
         self._shortest_of_triple: dict[int, list[int]] = {}
 
     def complement(self, gap: int, held: Counter) -> Counter | None:
-        """``held`` and up to three more lengths that add up to ``gap``, if all are in stock."""
-        for combinations in (self._singles, self._pairs, self._triples):
+        """``held`` and the fewest more lengths that add up to ``gap``, if all are in stock."""
+        for combinations in self._indexes:
             for lengths in combinations(gap):
                 if all(self.counts[n] >= held[n] + lengths.count(n) for n in lengths):
                     return held + Counter(lengths)
@@ -79,15 +80,17 @@ def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that hold every piece: exact complements first, then best fit for the residue.
 
     Pieces of over half the capacity each need a sequence of their own, so their gaps are filled
-    before shorter pieces combine among themselves. In the rare case that exact complements do more
-    harm than good, the plan is that of best fit alone.
+    before shorter pieces combine among themselves. Pairs and triples now and then use up pieces
+    that the residue needs. Single complements never do, so their plan is taken if it is shorter.
     """
-    stock = _Stock(counts)
-    layouts = []
+    stock, layouts = _Stock(counts, most_lengths=3), []
     for longer_than in (capacity // 2, 0):
         layouts += _fill_exactly(stock, capacity, longer_than)
         layouts += _fit_best(stock, capacity, longer_than)
-    return min(layouts, _fit_best(_Stock(counts), capacity, 0), key=count_sequences)
+
+    stock = _Stock(counts, most_lengths=1)
+    with_singles = _fill_exactly(stock, capacity, capacity // 2) + _fit_best(stock, capacity, 0)
+    return min(layouts, with_singles, key=count_sequences)
 
 
 def count_sequences(layouts: list[Layout]) -> int:
