@@ -5,6 +5,9 @@ partitioned by their number of shingles, and each partition sees the document th
 windows twice its size. That turns the containment threshold into a known least similarity, from
 which the partition's number of MinHash bands follows. Candidates are verified by the exact share
 of the item's shingles, as text, that the whole document has.
+
+A stock phrase would pair every document that has it with every item that has it. Its shingles are
+therefore left out of the bands, up to half of those an item needs, and more bands make up for that.
 """
 
 import math
@@ -31,8 +34,11 @@ from tastelab.llm.tables import (
 from tastelab.operators.joins import join_on_key, look_up
 
 SHINGLES_AT_ONCE = 8_192
+# A shingle that more items than this have belongs to a stock phrase.
+MAX_ITEMS_PER_SHINGLE = 8
 
-_SKETCH = "shingles array<string>, bands array<bigint>"
+_ITEMS = "item_id long, size long, hashes array<long>, shingles array<string>"
+_SUSPECTS = f"key {KEY_TYPE}, shingles array<string>, bands array<long>"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _ASCII_SIGNS_TO_SPACES = bytes(n if n > 127 or chr(n).isalnum() else 32 for n in range(256))
 _OTHER_SIGNS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
@@ -53,7 +59,7 @@ class Containment:
         """The bands, of one hash each, for items with over half of ``size`` shingles."""
         smallest = size // 2 + 1
         shared = self.threshold * smallest
-        least_similarity = shared / (2 * size + smallest - shared)
+        least_similarity = shared / 2 / (2 * size + smallest - shared)
         return math.ceil(math.log(self.miss_rate) / math.log(1 - least_similarity))
 
 
@@ -78,12 +84,12 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> DataFrame:
-    items = _sketch_items(benchmark, settings)
+    items = _shingle_items(benchmark, settings.shingle_words)
     items = settle(items.withColumn("item", F.monotonically_increasing_id()))
     suspects = settle(_sketch_documents(docs, items, settings))
 
     band, shingle = F.explode("bands").alias("band"), F.explode("shingles").alias("shingle")
-    index = items.select("item", band)
+    index = settle(_index_items(items, settings))
     collisions = join_on_key(suspects.select("key", band), "band", inner=[index])
     candidates = settle(collisions.select("key", "item").distinct())
 
@@ -95,27 +101,48 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Containment) -> Da
     return measured.filter(F.col("containment") >= settings.threshold)
 
 
-def _sketch_items(benchmark: DataFrame, settings: Containment) -> DataFrame:
-    """Each item's distinct shingles and their hashes, its partition's size and its bands."""
+def _shingle_items(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each item's distinct shingles and their hashes, and the size of its partition."""
 
-    def sketch(item_id: int | None, words: list[bytes]) -> tuple:
-        hashes = _shingle_hashes(words, settings.shingle_words)
-        shingles = _shingles(words, range(len(hashes)), settings.shingle_words)
+    def describe(item_id: int | None, words: list[bytes]) -> tuple:
+        hashes = _shingle_hashes(words, width)
+        shingles = _shingles(words, range(len(hashes)), width)
         size = 1 << (len(shingles) - 1).bit_length()
-        minima = _block_minima(hashes, np.ones(len(hashes), bool), size, settings.n_bands(size))
-        bands = np.concatenate(list(minima)).min(axis=0)
-        return item_id, size, np.unique(hashes).view(np.int64), shingles, bands.view(np.int64)
+        return item_id, size, np.unique(hashes).view(np.int64), shingles
 
-    def sketch_all(batches: Batches) -> Batches:
+    def describe_all(batches: Batches) -> Batches:
         for batch in in_slices(batches):
             rows = zip(batch["item_id"].to_pylist(), _words(batch["text"]), strict=True)
-            if sketches := [sketch(item_id, words) for item_id, words in rows if words]:
-                ids, *others = zip(*sketches, strict=True)
-                names = ["item_id", "size", "hashes", "shingles", "bands"]
-                yield pa.record_batch([pa.array(ids, pa.int64()), *map(pa.array, others)], names)
+            if described := [describe(item_id, words) for item_id, words in rows if words]:
+                ids, *others = zip(*described, strict=True)
+                columns = [pa.array(ids, pa.int64()), *map(pa.array, others)]
+                yield pa.record_batch(columns, ["item_id", "size", "hashes", "shingles"])
 
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
-    return items.mapInArrow(sketch_all, f"item_id long, size long, hashes array<long>, {_SKETCH}")
+    return items.mapInArrow(describe_all, _ITEMS)
+
+
+def _index_items(items: DataFrame, settings: Containment) -> DataFrame:
+    """Each ``item`` with every ``band`` that does not come from one of its commonest shingles."""
+    uses = items.select("item", F.explode("hashes").alias("hash"))
+    stock = settle(uses.groupBy("hash").count().filter(F.col("count") > MAX_ITEMS_PER_SHINGLE))
+    commonest = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)["hash"]
+    stock_of_items = look_up(uses, stock, "hash").groupBy("item").agg(commonest.alias("stock"))
+
+    def bands(size: int, hashes: list[int], stock: list[int] | None) -> np.ndarray:
+        is_used = ~np.isin(hashes, (stock or [])[: int(settings.threshold / 2 * len(hashes))])
+        unsigned = np.array(hashes).view(np.uint64)
+        minima = next(_block_minima(unsigned, is_used, size, settings.n_bands(size)))
+        return minima[minima & 1 == 1].view(np.int64)
+
+    def sketch_all(batches: Batches) -> Batches:
+        for batch in batches:
+            found = [bands(**row) for row in batch.drop_columns("item").to_pylist()]
+            yield pa.record_batch({"item": batch["item"], "bands": found})
+
+    rows = items.select("item", "size", "hashes").join(stock_of_items, "item", "left")
+    sketches = rows.mapInArrow(sketch_all, "item long, bands array<long>")
+    return sketches.select("item", F.explode("bands").alias("band"))
 
 
 def _sketch_documents(docs: DataFrame, items: DataFrame, settings: Containment) -> DataFrame:
@@ -144,7 +171,7 @@ def _sketch_documents(docs: DataFrame, items: DataFrame, settings: Containment)
                 yield pa.record_batch({"key": keys, "shingles": shingles, "bands": bands})
 
     texts = docs.select(document_key(), text_or_empty())
-    return texts.mapInArrow(sketch_all, f"key {KEY_TYPE}, {_SKETCH}")
+    return texts.mapInArrow(sketch_all, _SUSPECTS)
 
 
 def _words(texts: pa.Array) -> Iterator[list[bytes]]:
