@@ -6,15 +6,12 @@ committed to the folder's manifest are read. A lost executor therefore leaves no
 """
 
 import base64
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,7 +20,7 @@ from tastelab.llm.batches import SLICE_BYTES, Batches, in_slices
 from tastelab.llm.tables import settle, text_or_empty
 from tastelab.llm.warc_records import Record, compressed_record, read_records
 from tastelab.operators.joins import look_up
-from tastelab.storage import exists, qualified, write_table
+from tastelab.storage import arrow_location, exists, qualified, write_table
 
 MANIFEST = "manifest"
 PAGE_ID_FIELD = "Page-ID"
@@ -48,9 +45,10 @@ def write_archives(
     """Write a record for every row (``page_id``, ``url``, ``html``); return the list of files.
 
     Among equal payloads of at least ``min_revisit_bytes``, the least page id has the response and
-    the others revisit it. Rows that tie for that id, as repeated rows do, are all responses, and a
-    null id comes last. Null html is an empty payload, and a null URL or id leaves its field out.
-    Other columns are ignored, and an empty table makes no files. ``date`` defaults to now.
+    the others revisit it. Rows that tie for that id, as repeated rows do, are all responses under
+    one record id, and a null id comes last. Null html is an empty payload, and a null URL or id
+    leaves its field out. Other columns are ignored, and an empty table makes no files. ``date``
+    defaults to now.
     """
     folder = qualified(pages.sparkSession, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -92,7 +90,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Batches) -> Batches:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            file_system, location = _locate(path)
+            file_system, location = arrow_location(path)
             with file_system.open_input_file(location) as stream:
                 yield from _in_batches(path, read_records(stream))
 
@@ -105,11 +103,6 @@ def field(name: str) -> Column:
     return F.col("fields")[name.lower()]
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and location for a qualified Hadoop path."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-
-
 def _page_record(
     date: str, page_id: int | None, url: str | None, payload: bytes, sha1: str, original: int | None
 ) -> bytes:
@@ -141,7 +134,7 @@ def _page_record(
 
 def _write_file(path: str, members: Iterator[bytes]) -> dict:
     """Write members until the file is full or none are left; return its row of the manifest."""
-    file_system, location = _locate(path)
+    file_system, location = arrow_location(path)
     file_system.create_dir(location.rpartition("/")[0])
     n_records = n_bytes = 0
     with file_system.open_output_stream(location, None, SLICE_BYTES) as stream:
