@@ -58,7 +58,7 @@ class HiddenMarkov:
         """Of each non-empty sequence, given end to end, summed over all paths of states."""
         steps = _Steps(lengths)
         _, scales = self._forward(self.emission.take(steps.arrange(symbols), axis=0), steps)
-        return np.add.reduceat(np.log10(scales)[steps.places], borders(lengths)[:-1])
+        return np.add.reduceat(np.log10(scales.ravel())[steps.places], borders(lengths)[:-1])
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step: how often each parameter is used, laid out as in ``as_table``."""
@@ -66,24 +66,25 @@ class HiddenMarkov:
         symbols = steps.arrange(symbols)
         evidence = self.emission.take(symbols, axis=0)
         posterior, scales = self._forward(evidence, steps)
-        evidence /= scales[:, None]
-        moves = np.zeros_like(self.transition)
+        evidence /= scales
+        moves, reverse = np.zeros_like(self.transition), self.transition.T.copy()
         for before, now in reversed(steps.links):
-            moves += posterior[before].T @ evidence[now]
-            backward = evidence[now] @ self.transition.T
-            evidence[before] *= backward
-            posterior[before] *= backward
+            ahead, behind, states = evidence[now], evidence[before], posterior[before]
+            moves += states.T.dot(ahead)
+            backward = ahead.dot(reverse)
+            behind *= backward
+            states *= backward
         emitted = [np.bincount(symbols, weights, len(self.emission)) for weights in posterior.T]
         starts = posterior[steps.first].sum(axis=0)
         return np.vstack([starts, moves * self.transition, np.transpose(emitted)])
 
     def _forward(self, evidence: np.ndarray, steps: "_Steps") -> tuple[np.ndarray, np.ndarray]:
-        forward, scales = np.empty_like(evidence), np.empty(len(evidence))
-        ones = np.ones(len(self.start))
+        forward, scales = evidence.copy(), np.empty((len(evidence), 1))
+        ones = np.ones((len(self.start), 1))
         for before, now in [(None, steps.first), *steps.links]:
-            joint = evidence[now] * (forward[before] @ self.transition if before else self.start)
-            scales[now] = joint @ ones
-            np.divide(joint, scales[now, None], out=forward[now])
+            joint = forward[now]
+            joint *= forward[before].dot(self.transition) if before else self.start
+            joint /= joint.dot(ones, out=scales[now])
         return forward, scales
 
 

@@ -28,7 +28,7 @@ MAX_SYMBOLS = 16_384
 MIN_COUNT_OF_SYMBOL = 5
 MAX_BROADCAST_TOKENS = 2**18
 MAX_BROADCAST_TOKEN_BYTES = 64
-SYMBOL_BYTES_AT_ONCE = 2**19
+SYMBOL_BYTES_AT_ONCE = 2**20
 
 _ENCODED = (
     "doc_id long, held_out boolean, symbols binary, n_tokens long, log_counts double,"
