@@ -21,7 +21,7 @@ from tastelab.llm.tables import KEY_TYPE, document_key, join_findings, settle, t
 from tastelab.operators.joins import look_up
 
 # An anchor with more different excerpts than this is split among windows of so many offsets.
-MAX_VARIANTS = 2_048
+MAX_VARIANTS = 512
 OFFSETS_PER_SPLIT = (32, 4, 1)
 
 _PLACE = ("anchor", "start", "offset", "length")
