@@ -93,9 +93,9 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then save and print its result as asked."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default of all, then save and print its result as asked."""
+    jobs = jobs or all_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     job = jobs[options["job"]]
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
