@@ -26,15 +26,14 @@ class _Stock:
     for gaps that nothing else can fill.
     """
 
-    def __init__(self, counts: Mapping[int, int], most_lengths: int):
+    def __init__(self, counts: Mapping[int, int]):
         self.counts = +Counter(counts)
-        self._indexes = (self._singles, self._pairs, self._triples)[:most_lengths]
         self._shortest_of_pair: dict[int, list[int]] = {}
         self._shortest_of_triple: dict[int, list[int]] = {}
 
     def complement(self, gap: int, held: Counter) -> Counter | None:
         """``held`` and the fewest more lengths that add up to ``gap``, if all are in stock."""
-        for combinations in self._indexes:
+        for combinations in (self._singles, self._pairs, self._triples):
             for lengths in combinations(gap):
                 if all(self.counts[n] >= held[n] + lengths.count(n) for n in lengths):
                     return held + Counter(lengths)
@@ -83,13 +82,13 @@ def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     before shorter pieces combine among themselves. Pairs and triples now and then use up pieces
     that the residue needs. Single complements never do, so their plan is taken if it is shorter.
     """
-    stock, layouts = _Stock(counts, most_lengths=3), []
+    stock, layouts = _Stock(counts), []
     for longer_than in (capacity // 2, 0):
         layouts += _fill_exactly(stock, capacity, longer_than)
         layouts += _fit_best(stock, capacity, longer_than)
 
-    stock = _Stock(counts, most_lengths=1)
-    with_singles = _fill_exactly(stock, capacity, capacity // 2) + _fit_best(stock, capacity, 0)
+    stock = _Stock(counts)
+    with_singles = _fill_by_singles(stock, capacity) + _fit_best(stock, capacity, 0)
     return min(layouts, with_singles, key=count_sequences)
 
 
@@ -107,6 +106,12 @@ def _fill_exactly(stock: _Stock, capacity: int, longer_than: int) -> list[Layout
     return layouts
 
 
+def _fill_by_singles(stock: _Stock, capacity: int) -> list[Layout]:
+    matched = (n for n in sorted(stock.counts) if 2 * n > capacity and capacity - n in stock.counts)
+    couples = [Counter([length, capacity - length]) for length in matched]
+    return [Layout(0, lengths, stock.take(lengths)) for lengths in couples]
+
+
 def _complete(stock: _Stock, length: int, capacity: int) -> Counter | None:
     """A full sequence that holds ``length``; the next longest pieces narrow too wide a gap."""
     held, gap = Counter(), capacity
