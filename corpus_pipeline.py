@@ -9,6 +9,7 @@ stage, further columns are carried along, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastelab.cli import main
 from tastelab.llm.decontamination import drop_contaminated
 from tastelab.llm.personal_data import mask_personal_data
 from tastelab.llm.quality import drop_low_quality, fit_quality_model
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -25,6 +25,19 @@ from tastelab.llm.warc import PAGE_ID_FIELD, field, read_archives, write_archive
 from tastelab.operators.joins import look_up
 from tastelab.storage import new_shared_folder
 
+__all__ = [
+    "archive_pages",
+    "benchmark_overlaps",
+    "language_model_scores",
+    "nearest_embeddings",
+    "pack_documents",
+    "personal_data_report",
+    "quality_scores",
+    "repeated_text_report",
+    "simhash_groups",
+    "url_verdicts",
+]
+
 SEQUENCE_TOKENS = 2_048
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Host, path and verdict of the URL rules.

@@ -2,6 +2,7 @@
 
 import random
 import re
+import runpy
 
 import duckdb
 import pyarrow.parquet as pq
@@ -39,6 +40,13 @@ def test_the_query_equals_its_statement(spark, small_dir):
     assert_matches_statement(spark, small_dir)
 
 
+def test_the_query_runs_from_the_command_line(spark, tiny_dir, tmp_path, monkeypatch):
+    saved = str(tmp_path / "verdicts")
+    monkeypatch.setattr("sys.argv", ["", "url_verdicts", "--data-dir", tiny_dir, "--save", saved])
+    runpy.run_module("tastelab.llm", run_name="__main__")
+    assert_rows(spark.read.parquet(saved), queries.url_verdicts(spark, tiny_dir).collect())
+
+
 def test_hand_worked_urls(spark, folder_with):
     long_host = "a." * 20_000 + "com"
     cases = [
