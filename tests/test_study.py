@@ -8,7 +8,8 @@ import pytest
 
 from tastelab import cli
 from tastelab.frames import small_frame
-from tastelab.plans import electronic_models, listening_sql, study, study_sql
+from tastelab.plans import listening_sql, study, study_sql
+from tastelab.plans.inputs import read_labelled
 from tastelab.sources.tables import InputError
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -39,7 +40,7 @@ def test_a_stopped_preparation_resumes(spark, awkward_dir, tmp_path, monkeypatch
         redone = sorted(path.parts[0] for path in attempts(tmp_path) - before)
         assert redone == ["genre_table", "labelled_tracks"]
     labelled = study.study_table(spark, tmp_path, "labelled_tracks")
-    assert rows_of(labelled) == rows_of(electronic_models.read_labelled(spark, awkward_dir))
+    assert rows_of(labelled) == rows_of(read_labelled(spark, awkward_dir))
 
 
 def test_inputs_are_checked_before_anything_is_written(spark, tiny_dir, tmp_path):
