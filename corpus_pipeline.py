@@ -34,11 +34,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count ``n_chars`` anew if the documents have it."""
-    masked = mask_personal_data(docs)
+    """Replace personal data by marks; ``n_chars``, if there, changes by as much as the text."""
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return mask_personal_data(docs)
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    masked = mask_personal_data(docs.withColumn("n_chars", n_chars - length))
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
