@@ -15,10 +15,12 @@ from tastelab.llm.batches import Batches, as_binaries, borders, in_slices, place
 from tastelab.llm.tables import doc_id, text_or_empty
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+TEXT_BYTES_AT_ONCE = 2**20
 TEXTS_AT_ONCE = 256
 # A worker forgets the words that it has encoded once they and their ids take this much.
-MEMO_BYTES = 64 * 2**20
+MEMO_BYTES = 24 * 2**20
+# Stands between words that are encoded as one text, which is cheaper than a call for each.
+SEPARATOR = "\x01"
 
 
 def token_pieces(
@@ -61,6 +63,19 @@ def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
 
 
+def _encode_words(tokenizer: Tokenizer, words: np.ndarray) -> pa.ListArray:
+    """The ids of each word; one by one if the separator's id cannot be told from theirs."""
+    mark = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+    texts = (f" {SEPARATOR} ".join([*some, ""]) for some in batched(words, TEXTS_AT_ONCE))
+    parts = (_encode(tokenizer, [text]).values.to_numpy() for text in texts)
+    ids = np.concatenate([np.zeros(0, np.uint32), *parts])
+    ends = np.flatnonzero(np.isin(ids, mark))
+    if len(mark) != 1 or len(ends) != len(words):
+        return _encode(tokenizer, words)
+    offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+
 def _encode_by_words(
     tokenizer: Tokenizer, texts: pa.Array, memo: list[pa.RecordBatch]
 ) -> pa.ListArray:
@@ -74,7 +89,7 @@ def _encode_by_words(
     is_new = np.ones(len(coded.dictionary), bool)
     is_new[codes.drop_null().to_numpy()] = False
     new_words = coded.dictionary.filter(is_new)
-    new_ids = _encode(tokenizer, new_words.to_numpy(zero_copy_only=False))
+    new_ids = _encode_words(tokenizer, new_words.to_numpy(zero_copy_only=False))
 
     known_ids = pa.chunked_array([part["ids"] for part in memo], new_ids.type)
     ids = pa.concat_arrays([*known_ids.filter(codes.is_valid()).chunks, new_ids])
