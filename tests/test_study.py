@@ -85,8 +85,11 @@ BATCH_JOBS = {
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_job_fails_on_empty_tables(spark, empty_dir, name):
-    BATCH_JOBS[name](spark, empty_dir).collect()
+def test_no_job_fails_on_empty_tables(spark, empty_dir, tmp_path, name):
+    options = {"model_dir": str(tmp_path)} if name in ("save_classifiers", "score_delivery") else {}
+    if name == "score_delivery":
+        BATCH_JOBS["save_classifiers"](spark, empty_dir, **options)
+    BATCH_JOBS[name](spark, empty_dir, **options).collect()
 
 
 def test_command_line_runs_a_job_with_options(spark, tiny_dir, tmp_path, capsys):
