@@ -3,14 +3,25 @@
 Sequences are laid out step by step, longest first, so that one matrix product advances all that
 are still running. Forward probabilities are scaled to sum to one at each step; the logarithms of
 the scales add up to the exact likelihood, however long the sequence.
+
+A long sequence would run on alone, one small product per symbol. It is cut into segments instead,
+each summed up as one matrix from the state at its start to the state after its end. Chaining those
+tells every segment exactly what lies before and after it, and the segments then run side by side,
+a bounded number of symbols at a time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from tastelab.llm.batches import borders, places
+from tastelab.llm.batches import borders, places, run_starts
+
+# Cutting changes no result. Below this length, summing up the segments costs more than it saves.
+MAX_UNCUT_SYMBOLS = 8_192
+SEGMENT_SYMBOLS = 256
+SYMBOLS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -56,53 +67,128 @@ class HiddenMarkov:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each non-empty sequence, given end to end, summed over all paths of states."""
-        steps = _Steps(lengths)
-        _, scales = self._forward(self.emission.take(steps.arrange(symbols), axis=0), steps)
-        return np.add.reduceat(np.log10(scales.ravel())[steps.places], borders(lengths)[:-1])
+        sizes, is_first = _segments(lengths)
+        entering, _ = self._surroundings(symbols, sizes, is_first)
+        likelihoods = np.empty(len(sizes))
+        for some, steps in _in_groups(symbols, sizes):
+            _, scales = self._forward(self._evidence(steps), entering[some], steps)
+            in_sequence = np.log10(scales.ravel())[steps.places]
+            likelihoods[some] = np.add.reduceat(in_sequence, borders(sizes[some])[:-1])
+        return np.add.reduceat(likelihoods, np.flatnonzero(is_first))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step: how often each parameter is used, laid out as in ``as_table``."""
-        steps = _Steps(lengths)
-        symbols = steps.arrange(symbols)
-        evidence = self.emission.take(symbols, axis=0)
-        posterior, scales = self._forward(evidence, steps)
-        evidence /= scales
-        moves, reverse = np.zeros_like(self.transition), self.transition.T.copy()
-        for before, now in reversed(steps.links):
-            ahead, behind, states = evidence[now], evidence[before], posterior[before]
-            moves += states.T.dot(ahead)
-            backward = ahead.dot(reverse)
-            behind *= backward
-            states *= backward
-        emitted = [np.bincount(symbols, weights, len(self.emission)) for weights in posterior.T]
-        starts = posterior[steps.first].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, np.transpose(emitted)])
-
-    def _forward(self, evidence: np.ndarray, steps: "_Steps") -> tuple[np.ndarray, np.ndarray]:
+        sizes, is_first = _segments(lengths)
+        entering, leaving = self._surroundings(symbols, sizes, is_first)
+        opening, closing = np.empty_like(entering), np.empty_like(leaving)
+        moves, emitted = np.zeros_like(self.transition), np.zeros(self.emission.T.shape)
+        for some, steps in _in_groups(symbols, sizes):
+            evidence = self._evidence(steps)
+            posterior, scales = self._forward(evidence, entering[some], steps)
+            evidence /= scales
+            closing[some] = posterior[steps.lasts]
+            moves += self._backward(evidence, posterior, leaving[some], steps)
+            opening[some] = evidence[steps.firsts]
+            for counts, weights in zip(emitted, posterior.T, strict=True):
+                counts += np.bincount(steps.symbols, weights, len(counts))
+        continued = np.flatnonzero(~is_first)
+        moves += closing[continued - 1].T.dot(opening[continued])
+        starts = self.start * opening[is_first].sum(axis=0)
+        return np.vstack([starts, moves * self.transition, emitted.T])
+
+    def _evidence(self, steps: "_Steps") -> np.ndarray:
+        return self.emission.take(steps.symbols, axis=0)
+
+    def _forward(
+        self, evidence: np.ndarray, entering: np.ndarray, steps: "_Steps"
+    ) -> tuple[np.ndarray, np.ndarray]:
         forward, scales = evidence.copy(), np.empty((len(evidence), 1))
+        forward[steps.firsts] *= entering
         ones = np.ones((len(self.start), 1))
-        for before, now in [(None, steps.first), *steps.links]:
+        for before, now in steps.links:
             joint = forward[now]
-            joint *= forward[before].dot(self.transition) if before else self.start
+            if before:
+                joint *= forward[before].dot(self.transition)
             joint /= joint.dot(ones, out=scales[now])
         return forward, scales
 
+    def _backward(
+        self, evidence: np.ndarray, forward: np.ndarray, leaving: np.ndarray, steps: "_Steps"
+    ) -> np.ndarray:
+        """Multiply both tables by the backward probabilities; return the weight of each move."""
+        final = leaving / (forward[steps.lasts] * leaving).sum(axis=1, keepdims=True)
+        evidence[steps.lasts] *= final
+        forward[steps.lasts] *= final
+        moves, reverse = np.zeros_like(self.transition), self.transition.T.copy()
+        for before, now in reversed(steps.links[1:]):
+            ahead, behind, states = evidence[now], evidence[before], forward[before]
+            moves += states.T.dot(ahead)
+            backward = ahead.dot(reverse)
+            behind *= backward
+            states *= backward
+        return moves
+
+    def _surroundings(
+        self, symbols: np.ndarray, sizes: np.ndarray, is_first: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per segment: P(first state | symbols before) and, scaled, P(the rest | last state)."""
+        entering = np.tile(self.start, (len(sizes), 1))
+        future = np.ones_like(entering)
+        is_cut = ~is_first | ~np.append(is_first[1:], True)
+        transfers = self._transfers(symbols[np.repeat(is_cut, sizes)], sizes[is_cut])
+        transfer_of = dict(zip(np.flatnonzero(is_cut).tolist(), transfers, strict=True))
+        continued = np.flatnonzero(~is_first).tolist()
+        for segment in continued:
+            chances = entering[segment - 1].dot(transfer_of[segment - 1])
+            entering[segment] = chances / chances.sum()
+        for segment in reversed(continued):
+            chances = transfer_of[segment].dot(future[segment])
+            future[segment - 1] = chances / chances.sum()
+        return entering, future.dot(self.transition.T)
+
+    def _transfers(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Per segment, up to scale: P(its symbols, the state after them | its first state)."""
+        n_states = len(self.start)
+        transfers = np.tile(np.eye(n_states), (len(sizes), 1, 1))
+        ones = np.ones((n_states**2, 1))
+        for some, steps in _in_groups(symbols, sizes):
+            evidence, products = self._evidence(steps), transfers[some]
+            for _, now in steps.links:
+                running = products[: now.stop - now.start]
+                scaled = evidence[now] / running.reshape(len(running), -1).dot(ones)
+                emitted = (running * scaled[:, None]).reshape(-1, n_states)
+                emitted.dot(self.transition, out=running.reshape(-1, n_states))
+            transfers[some] = products[steps.firsts]
+        return transfers
+
 
 class _Steps:
-    """The layout by steps; ``links`` pairs each later step's rows with those they continue."""
+    """Segments laid out by steps; ``links`` pairs each step's rows with those they continue."""
 
-    def __init__(self, lengths: np.ndarray):
-        ranks = np.argsort(np.argsort(-lengths, kind="stable"))
-        running = np.bincount(lengths)[::-1].cumsum()[::-1][1:]
+    def __init__(self, symbols: np.ndarray, sizes: np.ndarray):
+        running = np.bincount(sizes)[::-1].cumsum()[::-1][1:]
         starts = borders(running)
-        self.places = starts[places(lengths)] + np.repeat(ranks, lengths)
-        self.first = slice(0, len(lengths))
-        self.links = [
+        self.firsts = np.argsort(np.argsort(-sizes, kind="stable"))
+        self.lasts = starts[sizes - 1] + self.firsts
+        self.places = starts[places(sizes)] + np.repeat(self.firsts, sizes)
+        self.symbols = np.empty(len(symbols), np.intp)
+        self.symbols[self.places] = symbols
+        self.links = [(None, slice(0, len(sizes)))] + [
             (slice(before, before + end - start), slice(start, end))
             for (before, _), (start, end) in pairwise(pairwise(starts.tolist()))
         ]
 
-    def arrange(self, values: np.ndarray) -> np.ndarray:
-        arranged = np.empty(len(values), np.intp)
-        arranged[self.places] = values
-        return arranged
+
+def _segments(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the segments that sequences are cut into, and which ones begin a sequence."""
+    step = np.where(lengths > MAX_UNCUT_SYMBOLS, SEGMENT_SYMBOLS, lengths)
+    n_segments = -(-lengths // step)
+    place, step = places(n_segments), np.repeat(step, n_segments)
+    return np.minimum(step, np.repeat(lengths, n_segments) - place * step), place == 0
+
+
+def _in_groups(symbols: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, _Steps]]:
+    """Runs of segments that hold about ``SYMBOLS_AT_ONCE``, each with its layout."""
+    starts = borders(sizes)
+    for first, end in pairwise([*run_starts(starts[:-1] // SYMBOLS_AT_ONCE), len(sizes)]):
+        yield slice(first, end), _Steps(symbols[starts[first] : starts[end]], sizes[first:end])
