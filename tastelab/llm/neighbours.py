@@ -22,6 +22,7 @@ from tastelab.llm.batches import Batches, borders, places, run_starts
 from tastelab.llm.multi_index import Codebooks
 from tastelab.llm.reranking import FOUND, BestMatches, without_spare_copies
 from tastelab.llm.tables import settle
+from tastelab.operators.joins import look_up
 
 ROWS_PER_CELL = 16
 MAX_CENTROIDS = 1_024
@@ -190,18 +191,32 @@ def _search(index: MultiIndex, asked: DataFrame, k: int, n_cells: int) -> DataFr
             _offer_cells(best, entries, visitors["cells"].combine_chunks(), width, k)
         return pa.table(best.result())
 
-    spark = asked.sparkSession
-    n_blocks = math.ceil(asked.count() / MAX_QUERIES_PER_BLOCK)
+    n_tasks = math.ceil(asked.count() / MAX_QUERIES_PER_BLOCK)
     added = {"shard": F.lit(None).cast("long"), "cells": F.lit(None).cast("array<int>")}
-    spread = asked.repartition(max(n_blocks, spark.sparkContext.defaultParallelism))
-    visitors = spread.mapInArrow(route, asked.withColumns(added).schema)
-    visitors = visitors.withColumn("block", F.pmod(F.hash("query_no"), F.lit(n_blocks)))
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    entries = index.entries.withColumn("block", blocks).groupBy("shard", "block")
-    meetings = entries.cogroup(visitors.groupBy("shard", "block"))
+    spread = asked.repartition(max(n_tasks, asked.sparkSession.sparkContext.defaultParallelism))
+    routed = settle(spread.mapInArrow(route, asked.withColumns(added).schema))
+    entries, visitors = in_blocks(index.entries, routed)
+    meetings = entries.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
     return _ranked(meetings.applyInArrow(rerank, FOUND), k)
 
 
+def in_blocks(entries: DataFrame, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each shard's visitors into bounded blocks, and copy its entries to each ``block``.
+
+    A shard moves as often as its own visitors need it, and not at all if it has none.
+    """
+    n_blocks = F.ceil(F.count("*") / MAX_QUERIES_PER_BLOCK).alias("n_blocks")
+    demand = settle(visitors.groupBy("shard").agg(n_blocks))
+
+    def with_block(rows: DataFrame, block: str) -> DataFrame:
+        return look_up(rows, demand, "shard").withColumn("block", F.expr(block)).drop("n_blocks")
+
+    return (
+        with_block(entries, "explode(sequence(0, n_blocks - 1))"),
+        with_block(visitors, "pmod(xxhash64(query_no), n_blocks)"),
+    )
+
+
 def _visited(
     codebooks: Codebooks, starts: np.ndarray, query: np.ndarray, n_cells: int, n_entries: int
 ) -> np.ndarray:
