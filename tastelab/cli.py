@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tastelab import plans, streaming
 from tastelab.session import build_session
-from tastelab.storage import write_table
+from tastelab.storage import releasing_stored_tables, write_table
 
 Job = Callable[..., DataFrame]
 
@@ -94,7 +94,7 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
-    """Run one of the jobs, by default of all, then save and print its result as asked."""
+    """Run one of the jobs, by default of all; save and print its result as asked, and tidy up."""
     jobs = jobs or all_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     job = jobs[options["job"]]
@@ -102,8 +102,10 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tastelab").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
-    if options["save"]:
-        result = write_table(result, options["save"])
-    if options["show"]:
-        result.show(options["show"], truncate=False)
+    spark = build_session()
+    with releasing_stored_tables(spark):
+        result = job(spark, **arguments)
+        if options["save"]:
+            result = write_table(result, options["save"])
+        if options["show"]:
+            result.show(options["show"], truncate=False)

@@ -1,7 +1,7 @@
 """Where jobs keep their results and intermediate tables.
 
 Paths go through Hadoop's file system layer, so they may name HDFS, an object store or a local
-disk. Nothing here overwrites or removes a path.
+disk. Nothing is overwritten, and all that is ever removed are a run's own intermediate tables.
 """
 
 import hashlib
@@ -11,7 +11,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import quote
 
@@ -25,6 +27,7 @@ FINISHED_MARKER = "_FINISHED"
 
 log = logging.getLogger("tastelab")
 _setup_lock = threading.RLock()
+_stored_in_block: ContextVar[list[str]] = ContextVar("stored_in_block")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -132,7 +135,28 @@ def store(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Unlike a checkpoint it can be read by column and partition, and Spark knows its true size.
     """
-    return write_table(frame, new_shared_folder(frame.sparkSession, "table"), partition_by)
+    path = new_shared_folder(frame.sparkSession, "table")
+    table = write_table(frame, path, partition_by)
+    _stored_in_block.get([]).append(path)
+    return table
+
+
+@contextmanager
+def releasing_stored_tables(spark: SparkSession) -> Iterator[None]:
+    """When a ``with`` block ends, remove the tables that ``store`` has made for it.
+
+    Results must be written or collected inside the block. Tables from before it, those of other
+    threads' jobs and everything written under a name of the caller's stay.
+    """
+    paths = []
+    token = _stored_in_block.set(paths)
+    try:
+        yield
+    finally:
+        _stored_in_block.reset(token)
+        for path in paths:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -196,6 +220,12 @@ class Outputs:
         """Write a Parquet table and return it as read back."""
         return write_table(frame, self.path(name), partition_by)
 
+    def bind_to(self, **inputs: Any) -> None:
+        """Note what the run works on; refuse to resume from steps that came from anything else."""
+        write_note(self.spark, self.path("input"), inputs)
+        if (recorded := read_note(self.spark, self.path("input"))) != inputs:
+            raise ValueError(f"{self.folder} holds a run on {recorded}, not on {inputs}")
+
     def report(self, figures: Mapping[str, Any]) -> None:
         """Log the run's figures and keep them in ``report.json``."""
         log.info("%s: %s", self.job, figures)

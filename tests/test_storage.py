@@ -1,12 +1,13 @@
 """Shared folders, job outputs and resumable steps."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tastelab import storage
+from tastelab import cli, storage
 from tastelab.frames import TooManyRows, collect_small
 from tastelab.session import in_parallel, temporary_settings
 
@@ -59,6 +60,40 @@ def test_run_once_redoes_an_interrupted_step_and_keeps_a_finished_one(spark, tmp
     assert spark.read.parquet(finished).count() == 4
 
 
+def is_on_disk(table):
+    return all(storage.exists(table.sparkSession, file) for file in table.inputFiles())
+
+
+def test_a_block_releases_its_own_stored_tables_and_nothing_else(spark):
+    def stored():
+        return storage.store(spark.range(3))
+
+    kept = [stored()]
+    with pytest.raises(InterruptedError), storage.releasing_stored_tables(spark):
+        own = [stored(), *in_parallel(spark, stored)]
+        with storage.releasing_stored_tables(spark):
+            inner = stored()
+        assert not is_on_disk(inner) and all(map(is_on_disk, own))
+        kept.append(storage.Outputs(spark, "job").write("numbers", own[0]))
+        with ThreadPoolExecutor(1) as other_job:
+            kept.append(other_job.submit(stored).result())
+        raise InterruptedError
+    assert not any(map(is_on_disk, own))
+    assert [table.count() for table in kept] == [3, 3, 3]
+
+
+def test_the_command_line_leaves_only_the_result(spark, tmp_path):
+    made = []
+
+    def numbers(spark):
+        """Store some numbers."""
+        made.append(storage.store(spark.range(3)))
+        return made[0]
+
+    cli.main(["numbers", "--save", str(tmp_path / "result")], {"numbers": numbers})
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3 and not is_on_disk(made[0])
+
+
 def test_folder_names_are_safe_and_distinct():
     names = ["mfcc", "MFCC", "", ".", "..", "_x", "a/b", "a*b", "a=b", "ä", "x" * 500]
     folders = [storage.folder_name(name) for name in names]
