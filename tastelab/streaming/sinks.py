@@ -1,6 +1,6 @@
 """Appending a stream to a Parquet table, or upserting it into one by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ STATE_SETTINGS = {
 }
 
 _LAYOUT = "_layout"
+# Batches lie in folders by their millions and thousands, so no listing grows with a stream's age.
+_SHELF = "shelf-"
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,9 @@ class KeyedTable:
         kind = "changes" if (batch_id + 1) % self.batches_per_snapshot else "snapshot"
         if kind == "snapshot":
             changes = self._newest(self._all_versions(spark).unionByName(changes))
-        attempt(spark, f"{self.folder}/{batch_id:012d}-{kind}", changes.write.parquet)
+        number = f"{batch_id:012d}"
+        shelf = f"{self.folder}/{_SHELF}{number[:-6]}/{_SHELF}{number[:-3]}"
+        attempt(spark, f"{shelf}/{number}-{kind}", changes.write.parquet)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last finished batch."""
@@ -60,10 +64,10 @@ class KeyedTable:
 
     def _all_versions(self, spark: SparkSession) -> DataFrame:
         paths = []
-        for name in reversed(list_names(spark, self.folder)):
-            if path := finished_attempt(spark, f"{self.folder}/{name}"):
+        for batch in _batches_newest_first(spark, self.folder):
+            if path := finished_attempt(spark, batch):
                 paths.append(path)
-                if name.endswith("snapshot"):
+                if batch.endswith("snapshot"):
                     break
         if not paths:
             return small_frame(spark, [], self.schema)
@@ -74,6 +78,15 @@ class KeyedTable:
         return rows.groupBy(self.key).agg(newest).select("newest.*")
 
 
+def _batches_newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The folders of a table's batches; a shelf is listed only once the reader gets to it."""
+    for name in reversed(list_names(spark, folder)):
+        if name.startswith(_SHELF):
+            yield from _batches_newest_first(spark, f"{folder}/{name}")
+        else:
+            yield f"{folder}/{name}"
+
+
 def read_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     """A keyed table as of its last finished batch. Its stream may go on running meanwhile."""
     layout = read_note(spark, f"{folder}/{_LAYOUT}")
