@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastelab.frames import small_frame
 from tastelab.functions.aggregates import count_values
 from tastelab.operators import activity, listening
-from tastelab.operators.listening import FREQUENT_PLAYS, RATING_PLAYS
+from tastelab.operators.listening import FREQUENT_PLAYS, RATING_PLAYS, ReportLayout
 from tastelab.operators.ordering import running_totals, top_n
 from tastelab.operators.statistics import (
     aggregate_by_each,
@@ -163,7 +163,12 @@ def least_active_frequent_listeners(
 
 
 def top_clean_songs(
-    spark: SparkSession, data_dir: str, *, above: int = RATING_PLAYS, n: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    above: int = RATING_PLAYS,
+    n: int = 10,
+    layout: ReportLayout = ReportLayout(),
 ) -> DataFrame:
     """Rank the most played songs once mismatched songs and rarely played rows are removed.
 
@@ -171,7 +176,7 @@ def top_clean_songs(
     shuffling every pair of song and user.
     """
     plays = frequent_plays(spark, data_dir, above=above)
-    mismatched = listening.mismatched_songs(read_table(spark, data_dir, "mismatches"))
+    mismatched = listening.mismatched_songs(read_table(spark, data_dir, "mismatches"), None, layout)
     totals = activity.play_totals(plays, "song_id").join(mismatched, "song_id", "anti")
     winners = top_n(totals.drop("n_rows"), [F.desc("total_plays"), "song_id"], n)
     listeners = count_values("user_id").alias("n_users")

@@ -7,6 +7,7 @@ from tastelab.frames import union_all
 from tastelab.functions.text import is_blank
 from tastelab.operators import activity, listening
 from tastelab.operators.feature_lines import identified_records
+from tastelab.operators.listening import ReportLayout
 from tastelab.plans.cleaning import MATCH_REPORTS
 from tastelab.plans.inputs import read_moments
 from tastelab.sources.catalogue import feature_sets
@@ -27,7 +28,9 @@ def _verdict_on(id_column: str) -> Column:
     return F.struct(F.lit(id_column).alias("id_column"), verdict.alias("verdict"))
 
 
-def id_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_format_report(
+    spark: SparkSession, data_dir: str, *, layout: ReportLayout = ReportLayout()
+) -> DataFrame:
     """Count each table's rows by whether their ids are well formed, repairable, missing or broken.
 
     All jobs compare ids exactly, so a padded or miscased id silently drops out of joins and counts
@@ -38,7 +41,7 @@ def id_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, ["triplets", *LABEL_TABLES])
     tables["moment_features"] = read_moments(spark, data_dir, features=())
     for name, report in read_tables(spark, data_dir, MATCH_REPORTS).items():
-        tables[name] = listening.parse_match_report(report)
+        tables[name] = listening.parse_match_report(report, layout)
     sets = feature_sets(read_table(spark, data_dir, "attribute_catalogue"))
     tables["feature_lines"] = identified_records(read_table(spark, data_dir, "feature_lines"), sets)
     verdicts = union_all(

@@ -6,6 +6,7 @@ an interrupted attempt left behind is ignored.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tastelab.frames import union_all
 from tastelab.functions.labels import is_test
 from tastelab.operators import activity, listening
 from tastelab.operators.joins import join_on_key
+from tastelab.operators.listening import ReportLayout
 from tastelab.operators.metrics import weighted_metrics
 from tastelab.operators.statistics import count_rows
 from tastelab.operators.tracks import MODEL_FEATURES, genre_table, with_label
@@ -26,14 +28,7 @@ from tastelab.plans.recommender import errors_by_split, train_and_predict
 from tastelab.session import in_parallel
 from tastelab.sources.schemas import SCHEMAS
 from tastelab.sources.tables import is_parquet, read_table, read_tables
-from tastelab.storage import (
-    Outputs,
-    finished_attempt,
-    read_note,
-    run_once,
-    write_note,
-    write_table,
-)
+from tastelab.storage import Outputs, finished_attempt, run_once, write_table
 
 __all__ = ["full_study_run", "prepare_study_tables"]
 
@@ -48,22 +43,13 @@ def study_table(spark: SparkSession, output_dir: str, stage: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _bind_to_input(outputs: Outputs, data_dir: str) -> None:
-    """Refuse to resume in a folder whose finished steps came from other data."""
-    wanted = str(data_dir).rstrip("/")
-    write_note(outputs.spark, outputs.path("input"), wanted)
-    recorded = read_note(outputs.spark, outputs.path("input"))
-    if recorded != wanted:
-        raise ValueError(f"{outputs.folder} holds a study of {recorded}, not of {wanted}")
-
-
-def _build_tables(outputs: Outputs, data_dir: str) -> dict[str, DataFrame]:
+def _build_tables(outputs: Outputs, data_dir: str, layout: ReportLayout) -> dict[str, DataFrame]:
     spark = outputs.spark
     triplets = read_table(spark, data_dir, "triplets")
     mismatches = read_table(spark, data_dir, "mismatches")
     features = read_moments(spark, data_dir, MODEL_FEATURES)
     assignments = read_assignments(spark, data_dir)
-    _bind_to_input(outputs, data_dir)
+    outputs.bind_to(data_dir=str(data_dir).rstrip("/"), **asdict(layout))
     tables = {}
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -72,7 +58,8 @@ def _build_tables(outputs: Outputs, data_dir: str) -> dict[str, DataFrame]:
         return tables[name]
 
     def clean() -> None:
-        songs = stage("mismatched_songs", lambda: listening.mismatched_songs(mismatches))
+        list_songs = partial(listening.mismatched_songs, mismatches, layout=layout)
+        songs = stage("mismatched_songs", list_songs)
         stage("clean_triplets", lambda: listening.without_songs(triplets, songs))
 
     def rate() -> None:
@@ -89,13 +76,17 @@ def _build_tables(outputs: Outputs, data_dir: str) -> dict[str, DataFrame]:
 
 
 def prepare_study_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    layout: ReportLayout = ReportLayout(),
 ) -> DataFrame:
     """Build all tables that the models need, resuming after a stop, and count their rows.
 
     The inputs' columns are checked before anything is written. ``study_table`` reads a result.
     """
-    tables = _build_tables(Outputs(spark, "prepare_study_tables", output_dir), data_dir)
+    tables = _build_tables(Outputs(spark, "prepare_study_tables", output_dir), data_dir, layout)
     return count_rows(tables).withColumnRenamed("source", "stage")
 
 
@@ -106,7 +97,13 @@ def _figures(frame: DataFrame, subject: Column | str, metrics: Sequence[str] = (
     return numbers.toDF("subject", *metrics).unpivot("subject", list(metrics), "metric", "value")
 
 
-def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_study_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    layout: ReportLayout = ReportLayout(),
+) -> DataFrame:
     """Run the whole study, resuming after a stop, and gather its figures in one report.
 
     The sections are inventory, cleaning, feature loading, statistics, the three binary classifiers,
@@ -115,7 +112,7 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     outputs = Outputs(spark, "full_study_run", output_dir)
     inputs = read_tables(spark, data_dir, SCHEMAS)
-    tables = _build_tables(outputs, data_dir)
+    tables = _build_tables(outputs, data_dir, layout)
 
     def take_inventory(_: Outputs) -> list[DataFrame]:
         figures = [_figures(count_rows(inputs), "source")]

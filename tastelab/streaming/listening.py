@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastelab.operators import activity, listening
 from tastelab.operators.joins import look_up
+from tastelab.operators.listening import ReportLayout
 from tastelab.sources.tables import read_table
 from tastelab.storage import Outputs, store
 from tastelab.streaming.arrivals import Arrivals
@@ -16,7 +17,12 @@ __all__ = ["stream_clean_triplets", "stream_song_play_totals", "stream_songs_per
 
 
 def stream_clean_triplets(
-    spark: SparkSession, arrivals: Arrivals, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    arrivals: Arrivals,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    layout: ReportLayout = ReportLayout(),
 ) -> DataFrame:
     """Drop mismatched songs from arriving triplets and append the rest to ``clean_triplets``.
 
@@ -24,7 +30,8 @@ def stream_clean_triplets(
     ``data_dir`` is read once, when the job starts.
     """
     outputs = Outputs(spark, "stream_clean_triplets", output_dir)
-    mismatched = store(listening.mismatched_songs(read_table(spark, data_dir, "mismatches")))
+    report = read_table(spark, data_dir, "mismatches")
+    mismatched = store(listening.mismatched_songs(report, None, layout))
     # Should the list be too long to broadcast, the hits among the files so far are salted. Later
     # hits are split by adaptive execution, which a stream without state may use.
     so_far = arrivals.read_so_far(spark, "triplets")

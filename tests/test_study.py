@@ -73,7 +73,7 @@ def test_the_full_study_reports_every_section_and_runs_once(spark, tiny_dir, sma
     assert rows_of(study.full_study_run(spark, tiny_dir, tmp_path)) == report
     assert rows_of(study.study_table(spark, tmp_path, "report")) == report
     assert attempts(tmp_path) == before
-    with pytest.raises(ValueError, match="holds a study of"):
+    with pytest.raises(ValueError, match="holds a run on"):
         study.full_study_run(spark, small_dir, tmp_path)
 
 
