@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastelab.llm.batches import SLICE_BYTES, Batches, in_slices
 from tastelab.llm.tables import settle, text_or_empty
-from tastelab.llm.warc_records import Record, compressed_record, read_records
+from tastelab.llm.warc_records import MAX_RECORD_BYTES, Record, compressed_record, read_records
 from tastelab.operators.joins import look_up
 from tastelab.storage import arrow_location, exists, qualified, write_table
 
@@ -26,6 +26,7 @@ MANIFEST = "manifest"
 PAGE_ID_FIELD = "Page-ID"
 MAX_FILE_BYTES = 2**30
 MAX_READING_TASKS = 100_000
+RECORDS_AT_ONCE = 4_096
 
 _RECORDS = pa.schema(
     {
@@ -73,12 +74,16 @@ def write_archives(
     return write_table(files, f"{folder}/{MANIFEST}")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Every record of a folder's archives: those of its manifest, or else all ``*.warc.gz``.
 
     The columns are ``file``, ``offset`` and ``n_bytes`` of the gzip member, ``fields`` by
     lower-case name, ``payload`` without HTTP headers (null for a revisit) and ``problem``. That is
-    null if framing and digests are right. A damaged record is reported and never dropped.
+    null if framing and digests are right. A damaged record is reported and never dropped, and so
+    is one too large for a row, of over ``max_record_bytes``. Where several records share a member,
+    only the last has ``n_bytes``.
     """
     if exists(spark, f"{folder}/{MANIFEST}"):
         name = F.substring_index("path", "/", -1)
@@ -92,7 +97,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             file_system, location = arrow_location(path)
             with file_system.open_input_file(location) as stream:
-                yield from _in_batches(path, read_records(stream))
+                yield from _in_batches(path, read_records(stream, max_record_bytes))
 
     n_tasks = max(1, min(paths.count(), MAX_READING_TASKS))
     return paths.repartitionByRange(n_tasks, "path").mapInArrow(read, from_arrow_schema(_RECORDS))
@@ -147,8 +152,8 @@ def _in_batches(path: str, records: Iterable[Record]) -> Batches:
     rows, n_bytes = [], 0
     for record in records:
         rows.append({"file": path, **record._asdict()})
-        n_bytes += record.n_bytes + len(record.payload or b"")
-        if n_bytes >= SLICE_BYTES:
+        n_bytes += sum(map(len, record.fields.values())) + len(record.payload or b"")
+        if n_bytes >= SLICE_BYTES or len(rows) == RECORDS_AT_ONCE:
             yield pa.RecordBatch.from_pylist(rows, _RECORDS)
             rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)

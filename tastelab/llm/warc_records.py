@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import io
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -10,23 +12,57 @@ from urllib.parse import quote
 
 CHUNK_BYTES = 32 * 2**10
 COMPRESSION_LEVEL = 6
+MAX_RECORD_BYTES = 2**30
 
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+_LINE_END = b"\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x1f\x7f]")
 
+# A record's fields, payload and problem.
+_Content = tuple[dict[str, str], bytes | None, str | None]
+
 
 class Record(NamedTuple):
-    """What a gzip member held. Field names are lower-cased; ``problem`` is None if it is sound."""
+    """A record with the place of its gzip member; ``problem`` is None if it is sound.
+
+    Field names are lower-cased. ``n_bytes`` is None if more records follow in the same member.
+    """
 
     offset: int
-    n_bytes: int
+    n_bytes: int | None
     fields: dict[str, str]
     payload: bytes | None
     problem: str | None
 
 
+class _Member(io.RawIOBase):
+    """The content of the gzip member that begins with ``chunk``, inflated as far as it is read."""
+
+    def __init__(self, chunk: bytes, stream: BinaryIO):
+        self._chunk, self._stream = chunk, stream
+        self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+
+    @property
+    def beyond_end(self) -> bytes:
+        """The bytes that were taken from the stream but belong to later members."""
+        return self._inflater.unused_data
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        part = b""
+        while not (part or self._inflater.eof):
+            if not (chunk := self._chunk or self._stream.read(CHUNK_BYTES)):
+                raise EOFError("the file ends inside it")
+            part = self._inflater.decompress(chunk, len(buffer))
+            self._chunk = self._inflater.unconsumed_tail
+        buffer[: len(part)] = part
+        return len(part)
+
+
 def labelled_digest(content: bytes) -> str:
     """The SHA-1 of some bytes as a WARC field states it."""
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
@@ -44,36 +80,32 @@ def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return zlib.compress(record, COMPRESSION_LEVEL, _GZIP_WINDOW)
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable stream, inflated chunk by chunk so that only one is in memory.
+def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
+    """The records of a seekable stream, inflated piece by piece so that only one is in memory.
 
-    A stretch that does not inflate is reported as a record with a problem, and reading goes on at
-    the next place that looks like the start of a member.
+    Content lengths frame the records, so a file that was compressed as a whole is read as well. A
+    stretch that does not inflate is reported as a record with a problem, and reading goes on at the
+    next place that looks like the start of a member. A record whose framing is wrong, or whose head
+    or block exceeds ``max_record_bytes``, is reported without being held in memory.
     """
     offset, unread = 0, b""
     while unread := unread or stream.read(CHUNK_BYTES):
+        member = io.BufferedReader(_Member(unread, stream))
         try:
-            member, unread = _inflate(unread, stream)
+            content = _read_record(member, max_record_bytes)
+            while member.peek(1):
+                yield Record(offset, None, *content)
+                content = _read_record(member, max_record_bytes)
         except (zlib.error, EOFError) as error:
             end, unread = _seek_next_member(stream, offset + 1), b""
-            yield Record(offset, end - offset, {}, None, f"damaged gzip member: {error}")
+            content = {}, None, f"damaged gzip member: {error}"
         else:
+            unread = member.raw.beyond_end
             end = stream.tell() - len(unread)
-            yield Record(offset, end - offset, *_parse(member))
+        yield Record(offset, end - offset, *content)
         offset = end
 
 
-def _inflate(chunk: bytes, stream: BinaryIO) -> tuple[bytes, bytes]:
-    """The member that begins with ``chunk``, and the bytes read beyond its end."""
-    inflater = zlib.decompressobj(_GZIP_WINDOW)
-    parts = [inflater.decompress(chunk)]
-    while not inflater.eof:
-        if not (chunk := stream.read(CHUNK_BYTES)):
-            raise EOFError("the file ends inside it")
-        parts.append(inflater.decompress(chunk))
-    return b"".join(parts), inflater.unused_data
-
-
 def _seek_next_member(stream: BinaryIO, start: int) -> int:
     while True:
         stream.seek(start)
@@ -85,18 +117,46 @@ def _seek_next_member(stream: BinaryIO, start: int) -> int:
         start += CHUNK_BYTES
 
 
-def _parse(member: bytes) -> tuple[dict[str, str], bytes | None, str | None]:
-    head, _, rest = member.partition(_BLANK_LINE)
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    if not version.startswith("WARC/"):
+def _read_record(member: BinaryIO, max_bytes: int) -> _Content:
+    """The next record. If its end cannot be told, the rest of the member is passed over."""
+    if (fields := _read_fields(member, max_bytes)) is None:
+        _skip(member)
         return {}, None, "not a WARC record"
+
+    if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        length = int(fields["content-length"])
+        if length <= max_bytes:
+            content = _verified(fields, member.read(length))
+        else:
+            _skip(member, length)
+            content = fields, None, f"the block has over {max_bytes} bytes"
+        if member.read(len(_BLANK_LINE)) == _BLANK_LINE:
+            return content
+    _skip(member)
+    return fields, None, "the block does not end at its content length"
+
+
+def _read_fields(member: BinaryIO, max_bytes: int) -> dict[str, str] | None:
+    """The fields up to the blank line, or None if no whole head of a record comes next."""
+    if member.read(len(b"WARC/")) != b"WARC/":
+        return None
+    head = bytearray()
+    while (line := member.readline(max_bytes - len(head))) != _LINE_END:
+        if not line:
+            return None
+        head += line
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:-1]
     pairs = (line.partition(":") for line in lines)
-    fields = {name.strip().lower(): value.strip(" \t") for name, _, value in pairs}
+    return {name.strip().lower(): value.strip(" \t") for name, _, value in pairs}
+
+
+def _skip(member: BinaryIO, n_bytes: float = math.inf) -> None:
+    while part := member.read(min(n_bytes, CHUNK_BYTES)):
+        n_bytes -= len(part)
+
 
-    length = fields.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or rest[int(length) :] != _BLANK_LINE:
-        return fields, None, "the block does not end at its content length"
-    payload = block = rest[: int(length)]
+def _verified(fields: dict[str, str], block: bytes) -> _Content:
+    payload = block
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
 

@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import shutil
+import tracemalloc
 
 import duckdb
 import pyarrow.parquet as pq
@@ -110,5 +111,46 @@ def test_damage_is_reported_and_later_records_survive(monkeypatch, chunk_bytes):
         assert record.problem.startswith(problem) if problem else record.problem is None
 
 
+def test_a_file_compressed_as_a_whole_gives_all_its_records(spark, tmp_path):
+    payloads = [prose(n, n).encode() for n in range(300)]
+    archive = gzip.compress(gzip.decompress(b"".join(map(resource, payloads))))
+    (tmp_path / "whole.warc.gz").write_bytes(archive)
+    found = read_archives(spark, str(tmp_path)).select("payload", "problem", "offset", "n_bytes")
+    expected = [(payload, None, 0, None) for payload in payloads[:-1]]
+    assert_rows(found, [*expected, (payloads[-1], None, 0, len(archive))])
+
+
+def test_members_that_inflate_a_thousandfold_are_reported_in_little_memory():
+    # These members are made hostile on purpose.
+    zeros = bytes(32 * 2**20)
+    members = [
+        (resource(zeros), "the block has over 65536 bytes"),
+        (gzip.compress(zeros), "not a WARC record"),
+        (gzip.compress(b"WARC/1.1\r\nEndless: " + zeros), "not a WARC record"),
+        (
+            gzip.compress(b"WARC/1.1\r\nContent-Length: 5\r\n\r\n" + zeros),
+            "the block does not end at its content length",
+        ),
+        (resource(b"hello"), None),
+    ]
+    stream = io.BytesIO(b"".join(member for member, _ in members))
+    tracemalloc.start()
+    try:
+        found = [(record.n_bytes, record.problem) for record in read_records(stream, 2**16)]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [(len(member), problem) for member, problem in members]
+    assert peak_bytes < 2**20
+
+
+def test_a_file_cut_anywhere_gives_its_whole_records_and_reports_the_rest():
+    first, second = resource(b"first"), resource(b"second")
+    for n_bytes in range(1, len(second)):
+        whole, cut = read_records(io.BytesIO(first + second[:n_bytes]))
+        assert (whole.payload, whole.problem) == (b"first", None)
+        assert cut.n_bytes == n_bytes and cut.problem.startswith("damaged gzip member")
+
+
 def test_an_empty_table_makes_an_empty_archive(spark, folder_with):
     assert queries.archive_pages(spark, folder_with(pages=pages(spark, []))).isEmpty()
