@@ -1,12 +1,14 @@
 """Finding and masking personal data by bootstrapped contextual extraction, all in Spark SQL.
 
-Validated e-mail addresses, IP addresses, card and phone numbers are the seeds. Every other token
-that looks like an identifier is a candidate. The words around each mention are its patterns, which
-gives a graph of patterns and values. A pattern is trusted when nearly all its values are personal,
-a candidate becomes personal when a trusted pattern has it, and the two scores are updated in turn.
-Values count once however often they occur, so copies of a text cannot vote a pattern up.
+Validated e-mail addresses, IP addresses, card and phone numbers are the seeds, together with any
+identifiers that the caller knows to be personal. Every other token that looks like an identifier is
+a candidate. The words around each mention are its patterns, which gives a graph of patterns and
+values. A pattern is trusted when nearly all its values are personal, a candidate becomes personal
+when a trusted pattern has it, and the two scores are updated in turn. Values count once however
+often they occur, so copies of a text cannot vote a pattern up.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,30 +55,39 @@ class Bootstrap:
     doubt: float = 1.0
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, confidence) of every row.
 
     Spans count code points from 0, exclude their end, and are ordered by kind as in ``KINDS``, then
     by start. Seeds of different kinds may overlap; a discovered span overlaps no other. A null or
     empty text has no spans. Repeated rows and those without an id are reported like any other, and
     further columns are ignored.
+
+    ``known`` lists further seeds as ``value``, such as customer numbers, and may have any size.
+    They must look like candidates to be found; null and repeated ones change nothing.
     """
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     in_order = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
     spans = F.sort_array(F.collect_list(in_order))["span"].alias("spans")
-    per_document = _spans(docs, settings).groupBy("key").agg(spans)
+    per_document = _spans(docs, settings, known).groupBy("key").agg(spans)
     found = join_findings(docs.select(document_key()), per_document, "left")
     return found.select("key.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """All rows and columns, with each span of ``text`` replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become one mark. Texts without spans, null ones included, stay as they are.
+    The spans are those of ``find_personal_data``.
     """
     rows = keyed_rows(docs)
     may_have_spans = text_or_empty("row.text").rlike(_ANY_SIGN)
-    found = join_findings(rows.filter(may_have_spans), _marks(_spans(docs, settings)), "left")
+    marks = _marks(_spans(docs, settings, known))
+    found = join_findings(rows.filter(may_have_spans), marks, "left")
     text = F.when(F.isnull("marks"), F.col("row.text")).otherwise(_marked(F.col("row.text")))
     masked = found.select(F.col("row").withField("text", text).alias("row"))
     return masked.union(rows.filter(~may_have_spans).select("row")).select("row.*")
@@ -113,9 +124,12 @@ def mentions(docs: DataFrame) -> DataFrame:
 
 
 def discover(found: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """``value`` and ``confidence`` of the candidates among ``mentions`` that prove personal."""
-    edges = found.select(F.explode("patterns").alias("pattern"), "value", "kind")
-    is_seed = F.bool_or(F.col("kind") != DISCOVERED).alias("is_seed")
+    """``value`` and ``confidence`` of the candidates that prove personal.
+
+    ``found`` are ``mentions`` with the column ``is_seed``.
+    """
+    edges = found.select(F.explode("patterns").alias("pattern"), "value", "is_seed")
+    is_seed = F.bool_or("is_seed").alias("is_seed")
     edges = settle(edges.groupBy("pattern", "value").agg(is_seed))
     sizes = edges.groupBy("pattern").agg(
         F.count("*").alias("n_values"), F.count_if("is_seed").alias("n_seeds")
@@ -125,7 +139,7 @@ def discover(found: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     promising = settle(sizes.filter(F.col("n_values") / divisor >= settings.min_confidence))
     edges = settle(look_up(edges.filter(~F.col("is_seed")), promising, "pattern"))
 
-    personal, n_personal = edges.select("value", F.lit(0.0).alias("confidence")).limit(0), 0
+    personal, total = edges.select("value", F.lit(0.0).alias("confidence")).limit(0), 0.0
     for _ in range(settings.iterations):
         scored = look_up(edges, personal, "value", "left").fillna(0.0, "confidence")
         confidence = ((F.col("n_seeds") + F.sum("confidence")) / divisor).alias("confidence")
@@ -133,16 +147,21 @@ def discover(found: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
         trusted = patterns.filter(F.col("confidence") >= settings.min_confidence)
         reached = look_up(edges, settle(trusted.select("pattern", "confidence")), "pattern")
         personal = settle(reached.groupBy("value").agg(F.max("confidence").alias("confidence")))
-        n_before, n_personal = n_personal, personal.count()
-        if n_personal == n_before:
+        # Scores only rise, and a rise without any new value can still make a pattern trusted.
+        before, total = total, personal.agg(F.sum("confidence")).first()[0] or 0.0
+        if math.isclose(total, before):
             break
     return personal
 
 
-def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
+def _spans(docs: DataFrame, settings: Bootstrap, known: DataFrame | None) -> DataFrame:
     """The mentions of seeds and of discovered values, each with its ``confidence``."""
-    found = settle(mentions(docs))
-    is_seed = F.col("kind") != DISCOVERED
+    found, is_seed = settle(mentions(docs)), F.col("is_seed")
+    found = found.withColumn("is_seed", F.col("kind") != DISCOVERED)
+    if known is not None:
+        values = known.select(F.col("value").cast("string"), F.lit(True).alias("is_known"))
+        marked = look_up(found, settle(values.distinct()), "value", "left")
+        found = marked.withColumn("is_seed", F.coalesce("is_known", is_seed)).drop("is_known")
     discovered = look_up(found.filter(~is_seed), discover(found, settings), "value")
     return found.filter(is_seed).withColumn("confidence", F.lit(1.0)).unionByName(discovered)
 

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+from tastelab.frames import small_frame
 from tastelab.llm import queries
 from tastelab.llm.personal_data import Bootstrap, find_personal_data, mask_personal_data, mentions
 from tests.comparing import assert_rows, physical_plan
@@ -40,9 +41,9 @@ def seed_report(doc_id, text):
     return doc_id, *map(len, spans.values()), hashlib.sha256(listed.encode()).hexdigest()
 
 
-def found_texts(spark, rows, settings=Bootstrap()):
+def found_texts(spark, rows, settings=Bootstrap(), known=None):
     texts = dict(rows)
-    found = find_personal_data(documents(spark, rows), settings).collect()
+    found = find_personal_data(documents(spark, rows), settings, known).collect()
     return {
         texts[doc_id][span.start : span.end]
         for doc_id, spans in found
@@ -88,6 +89,27 @@ def test_discovered_values_teach_further_patterns(spark):
     assert found_texts(spark, rows) == {*handles, "zed99887"}
 
 
+def test_scores_that_rise_without_a_new_value_still_lead_to_one(spark):
+    handles = [f"user{n:04}x" for n in range(20)]
+    texts = [f"my login is name{n}@mail.example" for n in range(100)]
+    texts += [f"{lead} {handle}" for handle in handles for lead in ("my login is", "signed,")]
+    rows = list(enumerate([*texts, "signed, zed99887"]))
+    # The handles score 0.83 and then 0.96, which takes "signed," from 0.75 to 0.88.
+    assert found_texts(spark, rows, Bootstrap(iterations=2)) == set(handles)
+    assert found_texts(spark, rows) == {*handles, "zed99887"}
+
+
+def test_known_identifiers_are_seeds_too(spark, as_if_large):
+    numbers = [f"KD-{n:06}" for n in range(20)]
+    rows = list(enumerate([*(f"Your customer number {n}" for n in numbers), "Part no. XL-000001"]))
+    listed = [*numbers[:18], numbers[0], None, "KD-999999"]
+    known = small_frame(spark, zip(listed), "value string")
+    assert not found_texts(spark, rows)
+    assert found_texts(spark, rows, known=known) == set(numbers)
+    masked = mask_personal_data(documents(spark, rows), known=known).select("text")
+    assert_rows(masked, [("Your customer number [IDENTIFIER]",)] * 20 + [rows[-1][1:]])
+
+
 def test_masking_replaces_spans_and_keeps_all_else(spark, as_if_large):
     filler = prose(3, 100) + " 😀\n"
     changed = [
