@@ -97,10 +97,12 @@ def drop_near_duplicates(
     surplus = settle(keys.filter(~F.col("is_leader") | (F.col("count") > 1)))
     kept = join_findings(keyed_rows(docs), surplus, "anti").select("row")
     if not (repeated_leaders := surplus.filter("is_leader")).isEmpty():
-        repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-        rows = keyed_rows(docs).withColumn("copy", F.row_number().over(repeats))
-        firsts = join_findings(rows.filter(F.col("copy") == 1), repeated_leaders, "inner")
-        kept = kept.union(firsts.select("row"))
+        rows = join_findings(keyed_rows(docs), settle(repeated_leaders), "semi")
+        # By the key's parts, so that the join stays free to split a hot key; each task then sends
+        # only one copy of a row to this window.
+        repeats = Window.partitionBy("key.doc_id", "key.text_hash")
+        copy = F.row_number().over(repeats.orderBy(F.xxhash64(F.col("row").cast("string"))))
+        kept = kept.union(rows.withColumn("copy", copy).filter(F.col("copy") == 1).select("row"))
     return kept.select("row.*")
 
 

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from tastelab.frames import small_frame
 from tastelab.llm import queries, simhash
 from tastelab.llm.components import connected_components
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.llm.made_up import CLASHING, documents, odd_documents, prose, table_rows
 
 
@@ -106,3 +106,12 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
 
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_a_repeated_row_sends_no_other_text_through_a_shuffle(spark, folder_with):
+    rows = [(n, prose(n, 40)) for n in range(20)]
+    data_dir = folder_with(documents=documents(spark, rows + rows[:1] * 10))
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    _, before_shuffle = physical_plan(kept).split("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in before_shuffle and "LeftSemi" in before_shuffle
+    assert_rows(kept.select("doc_id", "text"), rows)
