@@ -6,6 +6,10 @@ as empty, rows without an id go through like any other, of repeated rows one sur
 stage, further columns are carried along, and an empty table stays empty.
 """
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from tastelab.llm.quality import drop_low_quality, fit_quality_model
 from tastelab.llm.queries import packing_list, trusted_documents
 from tastelab.llm.simhash import drop_near_duplicates
 from tastelab.llm.tables import read_corpus_table, settle
+from tastelab.storage import Outputs, releasing_stored_tables, run_once
+
+log = logging.getLogger("tastelab")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +63,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents; each is written as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents; each is written as Parquet for the next to read.
+
+    A stage's table stays in ``output_dir`` under its name, while its intermediate tables are
+    released as soon as it is written. Started again with that folder, a run keeps the finished
+    stages and goes on with the next.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    outputs = Outputs(spark, "corpus_pipeline", output_dir)
+    outputs.bind_to(data_dir=str(sf_dir).rstrip("/"), stages=[name for name, _ in STAGES])
+
+    def write(stage: Callable[..., DataFrame], rows: DataFrame, path: str) -> None:
+        with releasing_stored_tables(spark):
+            settle(stage(spark, rows, sf_dir), path)
+
+    for name, stage in STAGES:
+        docs = spark.read.parquet(run_once(spark, outputs.path(name), partial(write, stage, docs)))
+        log.info("%s leaves %d rows", name, docs.count())
     return docs
 
 

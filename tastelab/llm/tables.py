@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastelab.frames import will_broadcast
 from tastelab.llm.batches import SLICE_BYTES
 from tastelab.session import temporary_settings
-from tastelab.storage import store
+from tastelab.storage import store, write_table
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -56,7 +56,10 @@ def join_findings(keyed: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return keyed.join(findings, "key", how)
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Store a table in the shared folder, with little memory and no shuffle files left over."""
+def settle(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a table and read it back, with little memory and no shuffle files left over.
+
+    Without a ``path`` it is an intermediate table in the shared folder.
+    """
     with temporary_settings(frame.sparkSession, _LEAN_SETTINGS):
-        return store(frame)
+        return write_table(frame, path) if path else store(frame)

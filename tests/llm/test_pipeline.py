@@ -7,6 +7,7 @@ import corpus_pipeline
 from tastelab.frames import small_frame
 from tastelab.llm.queries import packing_list
 from tastelab.llm.tables import read_corpus_table, settle
+from tastelab.storage import exists
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import documents, odd_documents, prose
 
@@ -56,3 +57,35 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, corpus, rows):
         assert kept.dtypes == docs.dtypes
         assert kept.count() == max(0, len(rows) - n_dropped)
     assert pack(spark, docs, data_dir).filter("piece = 0").count() == len(rows)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    data_dir, calls, scratch = corpus([(n, prose(n, 9)) for n in range(9)]), [], []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        stored = settle(docs)
+        scratch.extend(stored.inputFiles())
+        return stored.filter("doc_id % 2 = 0")
+
+    def keep_small(spark, docs, sf_dir):
+        calls.append("small")
+        if calls.count("small") == 1:
+            raise InterruptedError
+        return docs.filter("doc_id < 5")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("small", keep_small)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, tmp_path)
+    for _ in range(2):
+        kept = corpus_pipeline.run(spark, data_dir, tmp_path)
+        assert_rows(kept.select("doc_id"), [(0,), (2,), (4,)])
+    assert calls == ["even", "small", "small"]
+    assert scratch and not any(exists(spark, file) for file in scratch)
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.run(spark, corpus([]), tmp_path)
+
+
+def test_an_empty_corpus_runs_to_the_end(spark, corpus):
+    packed = corpus_pipeline.run(spark, corpus([]))
+    assert packed.isEmpty() and "sequence_id" in packed.columns
