@@ -12,18 +12,27 @@ That leaves the pairs which share no other user. Two exact rules find the few th
 - A pair is sought through the narrowest user it shares, so both songs must have ``min_shared - 1``
   wider ones. If two listeners are needed, the widest user pairs nothing at all.
 
-No task holds all songs of a user or all listeners of a song. The constants change only the plan.
+Songs meet as numbers, and the meetings are shuffled once, to tasks of bounded size that count them
+and keep each song's best. No task holds all songs of a user, and a hit's meetings are split into
+lanes by the other song. The constants change only the plan.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastelab.functions.aggregates import total
 from tastelab.operators.joins import look_up
+from tastelab.operators.ordering import number_rows
+from tastelab.operators.skew import shuffle_partitions
 from tastelab.storage import store
 
 # A user's songs are hashed into parts of about this size. A user with several parts is wide.
 SONGS_PER_PART = 256
 SIGNATURE_BITS = 63
+MEETINGS_PER_TASK = 1_000_000
+LISTENERS_PER_LANE = 1_000
 
 
 def most_similar_songs(listens: DataFrame, k: int, min_shared: int) -> DataFrame:
@@ -40,13 +49,20 @@ def most_similar_songs(listens: DataFrame, k: int, min_shared: int) -> DataFrame
     songs = listens.groupBy("song_id").agg(
         F.count("*").alias("n_listeners"), F.bit_or("bit").alias("signature")
     )
-    songs = store(songs.filter(F.col("n_listeners") >= min_shared))
-    listens = store(look_up(listens, songs, "song_id"))
+    # Numbers follow the order of the ids, so they break ties alike.
+    songs, _ = number_rows(songs.filter(F.col("n_listeners") >= min_shared), ["song_id"], "song")
+    songs = store(songs)
+    listens = store(look_up(listens, songs, "song_id").drop("song_id"))
 
-    meetings = _counted_meetings(listens)
+    meetings, n_meetings = _counted_meetings(listens)
     if n_bits >= min_shared:
-        meetings = meetings.unionByName(_signature_meetings(listens, k, min_shared))
-    return _best_per_song(_overlaps(meetings).filter(F.col("n_shared") >= min_shared), k)
+        more, n_more = _signature_meetings(listens, k, min_shared)
+        meetings, n_meetings = meetings.unionByName(more), n_meetings + n_more
+    overlaps = _overlaps(meetings, n_meetings).filter(F.col("n_shared") >= min_shared)
+    best = _best_per_song(overlaps, k)
+    for number, name in {"second": "similar_song_id", "first": "song_id"}.items():
+        best = best.join(songs.selectExpr(f"song AS {number}", f"song_id AS {name}"), number)
+    return best.select("song_id", "rank_no", "similar_song_id", "n_shared", "similarity")
 
 
 def _wide_users(listens: DataFrame) -> tuple[DataFrame, int]:
@@ -63,32 +79,35 @@ def _wide_users(listens: DataFrame) -> tuple[DataFrame, int]:
     return described, len(widest)
 
 
-def _counted_meetings(listens: DataFrame) -> DataFrame:
-    """Songs ``a`` and ``b``, once for each user without a bit who has heard both."""
+def _counted_meetings(listens: DataFrame) -> tuple[DataFrame, int]:
+    """Songs ``a`` and ``b``, once for each user without a bit who has both; at most how many."""
     counted = listens.filter("bit = 0")
+    squares = counted.groupBy("user_id").count().agg(total(F.col("count") * F.col("count")))
     met = _meet(counted, counted, F.col("n_parts"))
-    return met.filter("a.song_id < b.song_id").withColumn("n_users", F.lit(1))
+    return met.withColumn("n_users", F.lit(1)), squares.first()[0]
 
 
-def _signature_meetings(listens: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Songs ``a`` and ``b`` such that ``b`` may make the list of ``a`` by signatures alone."""
+def _signature_meetings(listens: DataFrame, k: int, min_shared: int) -> tuple[DataFrame, int]:
+    """Songs ``b`` that may make the list of ``a`` by signatures alone; at most how many."""
     seeking = listens.filter(f"bit != 0 AND bit_count(signature & (bit - 1)) >= {min_shared - 1}")
-    rarest = Window.partitionBy("bit", "signature").orderBy("n_listeners", "song_id")
+    rarest = Window.partitionBy("bit", "signature").orderBy("n_listeners", "song")
     ranked = seeking.withColumn("place", F.row_number().over(rarest))
     sought = store(ranked.filter(F.col("place") <= k + 1))
-    n_sought_parts = F.least("n_parts", F.lit(sought.count() // SONGS_PER_PART + 1))
+    n_seeking, n_sought = (dict(t.groupBy("bit").count().collect()) for t in (seeking, sought))
+    n_sought_parts = F.least("n_parts", F.lit(sum(n_sought.values()) // SONGS_PER_PART + 1))
     met = _meet(seeking, sought, n_sought_parts).filter(
-        f"a.song_id != b.song_id AND bit_count(a.signature & b.signature) >= {min_shared}"
+        f"bit_count(a.signature & b.signature) >= {min_shared}"
     )
-    return met.withColumn("n_users", F.lit(0))
+    n_meetings = sum(n_seeking[bit] * n_sought[bit] for bit in n_sought)
+    return met.withColumn("n_users", F.lit(0)), n_meetings
 
 
 def _meet(left: DataFrame, right: DataFrame, n_right_parts: Column) -> DataFrame:
-    """A user's left songs ``a`` beside their right songs ``b``; parts meet in separate tasks."""
-    song = F.struct("song_id", "n_listeners", "signature")
+    """A user's left songs ``a`` beside their other right songs ``b``, tile by tile."""
+    song = F.struct("song", "n_listeners", "signature")
 
     def parts(listens: DataFrame, n_own: Column, n_other: Column) -> DataFrame:
-        own = F.pmod(F.xxhash64("song_id"), n_own).alias("own")
+        own = F.pmod(F.xxhash64("song"), n_own).alias("own")
         grouped = listens.groupBy("user_id", own, n_other.alias("n_other"))
         return grouped.agg(F.collect_list(song).alias("songs")).selectExpr(
             "user_id", "own", "explode(sequence(0, n_other - 1))", "songs"
@@ -97,31 +116,33 @@ def _meet(left: DataFrame, right: DataFrame, n_right_parts: Column) -> DataFrame
     rows = parts(left, F.col("n_parts"), n_right_parts).toDF("user_id", "row", "column", "lefts")
     columns = parts(right, n_right_parts, F.col("n_parts"))
     tiles = rows.join(columns.toDF("user_id", "column", "row", "rights"), rows.columns[:3])
-    return tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b")
+    met = tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b")
+    return met.filter("a.song != b.song")
+
 
+def _overlaps(meetings: DataFrame, n_meetings: int) -> DataFrame:
+    """Each ``first`` song with every ``second`` that it met, and their overlap.
 
-def _overlaps(meetings: DataFrame) -> DataFrame:
-    """Each pair of a ``first`` and a ``second`` song once, with its overlap."""
+    Meetings hardly combine where they arise, so they are counted only after the shuffle.
+    """
     pairs = meetings.selectExpr(
-        "least(a.song_id, b.song_id) AS first",
-        "greatest(a.song_id, b.song_id) AS second",
-        "a.n_listeners + b.n_listeners AS n_listens",
-        "bit_count(a.signature & b.signature) AS n_bits",
+        "a.song AS first",
+        f"b.song % (a.n_listeners div {LISTENERS_PER_LANE} + 1) AS lane",
         "n_users",
+        "bit_count(a.signature & b.signature) AS n_bits",
+        "a.n_listeners + b.n_listeners AS n_listens",
+        "b.song AS second",
     )
+    n_tasks = max(shuffle_partitions(pairs), math.ceil(n_meetings / MEETINGS_PER_TASK))
+    pairs = pairs.repartition(n_tasks, "first", "lane")
     n_shared = (F.sum("n_users") + F.col("n_bits")).alias("n_shared")
-    overlaps = pairs.groupBy("first", "second", "n_listens", "n_bits").agg(n_shared)
+    overlaps = pairs.groupBy("first", "lane", "second", "n_listens", "n_bits").agg(n_shared)
     return overlaps.withColumn("similarity", F.expr("n_shared / (n_listens - n_shared)"))
 
 
 def _best_per_song(overlaps: DataFrame, k: int) -> DataFrame:
     """Spark cuts each song's candidates to ``k`` in every task, before they are shuffled."""
-    both_ways = overlaps.selectExpr(
-        "stack(2, first, second, second, first) AS (song_id, similar_song_id)",
-        "n_shared",
-        "similarity",
-    )
-    order = Window.partitionBy("song_id").orderBy(F.desc("similarity"), "similar_song_id")
+    order = Window.partitionBy("first").orderBy(F.desc("similarity"), "second")
     rank = F.row_number().over(order).alias("rank_no")
-    ranked = both_ways.select("song_id", rank, "similar_song_id", "n_shared", "similarity")
+    ranked = overlaps.select("first", rank, "second", "n_shared", "similarity")
     return ranked.filter(F.col("rank_no") <= k)

@@ -1,6 +1,7 @@
 """Similar songs against a comparison of all sets of listeners. All listening here is made up."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -74,3 +75,14 @@ def test_accounts_that_heard_everything_do_not_pair_everything(spark):
 def test_songs_must_share_someone(spark):
     with pytest.raises(ValueError, match="at least 1"):
         overlap.most_similar_songs(small_frame(spark, [], LISTENS), 10, 0)
+
+
+def test_meetings_are_shuffled_once_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MEETINGS_PER_TASK", 50)
+    monkeypatch.setattr(overlap, "LISTENERS_PER_LANE", 3)
+    rng = random.Random(1)
+    listens = [(f"user{n}", song) for n in range(22) for song in rng.sample("ABCDEFGHIJKL", 5)]
+    found = overlap.most_similar_songs(small_frame(spark, listens, LISTENS), 3, 2)
+    below_the_cut = physical_plan(found).split("WindowGroupLimit")[-1].split("Generate")[0]
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", below_the_cut) == ["11"]
+    assert_rows(found, compare_all(listens, 3, 2))
