@@ -62,3 +62,10 @@ def test_the_most_varied_users_need_not_be_the_busiest(spark, monkeypatch, spare
     leaders = activity.most_varied(small_frame(spark, rows, "user_id string, song_id int"), 2)
     assert rows_of(leaders) == [(1, "wide", 8), (2, None, 6)]
     assert bool(full_counts) == counts_everyone
+
+
+@pytest.mark.parametrize(("size", "n_tasks"), [(2**30, 256), (6 * 2**30, 1536), (2**63 - 1, 8)])
+def test_a_larger_table_is_gathered_by_more_tasks(spark, monkeypatch, size, n_tasks):
+    monkeypatch.setattr(skew, "estimated_bytes", lambda _: size)
+    pairs = activity.aggregate_pairs(listening(spark, "guest"), F.count("*"))
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in physical_plan(pairs)
