@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import small_frame
 from tastelab.operators import activity, skew
+from tastelab.plans.quality import repeated_listening_pairs
+from tests import made_up
 from tests.comparing import physical_plan, rows_of
 
 
@@ -69,3 +71,17 @@ def test_a_larger_table_is_gathered_by_more_tasks(spark, monkeypatch, size, n_ta
     monkeypatch.setattr(skew, "estimated_bytes", lambda _: size)
     pairs = activity.aggregate_pairs(listening(spark, "guest"), F.count("*"))
     assert f", {n_tasks}), REPARTITION_BY_NUM" in physical_plan(pairs)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (repeated_listening_pairs, [("u", "a", 2, 1, 2)]),
+    ],
+)
+def test_jobs_on_pairs_size_their_tasks_by_the_table(spark, monkeypatch, tmp_path, job, expected):
+    monkeypatch.setattr(skew, "estimated_bytes", lambda _: 80 * 2**20)
+    plays = [("u", "a", "1"), ("u", "a", "2"), ("u", "b", "3"), (None, "a", "4")]
+    result = job(spark, made_up.write_tables(tmp_path, triplets=plays))
+    assert ", 20), REPARTITION_BY_NUM" in physical_plan(result)
+    assert rows_of(result) == expected
