@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import small_frame
 from tastelab.operators import activity, skew
+from tastelab.plans.listening import user_activity_histogram
 from tastelab.plans.quality import repeated_listening_pairs
 from tests import made_up
 from tests.comparing import physical_plan, rows_of
@@ -85,3 +86,13 @@ def test_jobs_on_pairs_size_their_tasks_by_the_table(spark, monkeypatch, tmp_pat
     result = job(spark, made_up.write_tables(tmp_path, triplets=plays))
     assert ", 20), REPARTITION_BY_NUM" in physical_plan(result)
     assert rows_of(result) == expected
+
+
+def test_the_activity_histogram_sizes_its_tasks_by_the_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "estimated_bytes", lambda _: 80 * 2**20)
+    gathered, count = [], activity.count_songs
+    monkeypatch.setattr(activity, "count_songs", lambda rows: gathered.append(rows) or count(rows))
+    plays = [("u", "a", "1"), ("u", "a", "2"), ("u", "b", "3"), (None, "a", "4")]
+    histogram = user_activity_histogram(spark, made_up.write_tables(tmp_path, triplets=plays))
+    assert rows_of(histogram) == [(1, 1, 2), (2, 1, 1)]
+    assert ", 20), REPARTITION_BY_NUM" in physical_plan(gathered[0])
