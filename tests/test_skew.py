@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastelab.frames import small_frame
 from tastelab.operators import activity, skew
-from tastelab.plans.listening import user_activity_histogram
+from tastelab.plans.listening import songs_per_user, user_activity_histogram
 from tastelab.plans.quality import repeated_listening_pairs
 from tests import made_up
 from tests.comparing import physical_plan, rows_of
@@ -78,6 +78,7 @@ def test_a_larger_table_is_gathered_by_more_tasks(spark, monkeypatch, size, n_ta
     ("job", "expected"),
     [
         (repeated_listening_pairs, [("u", "a", 2, 1, 2)]),
+        (songs_per_user, [(None, 1), ("u", 2)]),
     ],
 )
 def test_jobs_on_pairs_size_their_tasks_by_the_table(spark, monkeypatch, tmp_path, job, expected):
