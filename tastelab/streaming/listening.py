@@ -4,17 +4,22 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastelab.operators import activity, listening
 from tastelab.operators.joins import look_up
 from tastelab.operators.listening import ReportLayout
+from tastelab.operators.ordering import number_rows
 from tastelab.sources.tables import read_table
-from tastelab.storage import Outputs, store
+from tastelab.storage import Outputs, exists, finished_attempt, run_once, store
 from tastelab.streaming.arrivals import Arrivals
 from tastelab.streaming.sinks import KeyedTable, run_to_the_end, start_appending, start_upserting
 
 __all__ = ["stream_clean_triplets", "stream_song_play_totals", "stream_songs_per_user"]
 
+# Few enough to broadcast; a user who has played them all has a state entry of 1 MB.
+POPULAR_SONGS = 2**18
+
 
 def stream_clean_triplets(
     spark: SparkSession,
@@ -67,18 +72,55 @@ def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from rows.aggregate([]).to_batches()
 
 
+def _popular_songs(arrivals: Arrivals, outputs: Outputs) -> DataFrame | None:
+    """A ``song_no`` for the songs with the most rows when the stream first started.
+
+    The state refers to these numbers, so they never change, and a stream begun without gets none.
+    """
+    spark, folder = outputs.spark, outputs.path("popular_songs")
+    is_begun = exists(spark, outputs.path("progress/songs_per_user"))
+    if is_begun and not finished_attempt(spark, folder):
+        return None
+
+    def write(path: str) -> None:
+        songs = arrivals.read_so_far(spark, "triplets").select("song_id").dropna()
+        sizes = store(songs.groupBy("song_id").count())
+        numbered, _ = number_rows(sizes, [F.desc("count"), "song_id"], "song_no")
+        popular = numbered.filter(F.col("song_no") < POPULAR_SONGS)
+        popular.select("song_id", F.col("song_no").cast("int")).write.parquet(path)
+
+    return spark.read.parquet(run_once(spark, folder, write))
+
+
+def _count_songs(pairs: DataFrame, popular: DataFrame | None) -> DataFrame:
+    """``n_songs`` for each user of a stream of pairs, exact whichever songs are ``popular``."""
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        # A stream drops duplicates only after the shuffle, which would send all copies to one task.
+        return rows.mapInArrow(_without_copies, rows.schema)
+
+    if popular is None:
+        return activity.count_songs(thinned(pairs))
+    numbered = pairs.join(F.broadcast(popular), "song_id")
+    others = thinned(pairs.join(F.broadcast(popular), "song_id", "anti")).dropDuplicates()
+    songs = numbered.unionByName(others, allowMissingColumns=True)
+    n_songs = F.size(F.collect_set("song_no")) + F.count_if(F.isnull("song_no"))
+    return songs.groupBy("user_id").agg(n_songs.alias("n_songs"))
+
+
 def stream_songs_per_user(
     spark: SparkSession, arrivals: Arrivals, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every user's exact number of distinct songs up to date in ``songs_per_user``.
 
-    The state holds one entry per pair of user and song, so even the heaviest user's songs spread
-    over all tasks.
+    Most rows are of popular songs. A user's state entry holds those as a bounded set of numbers, so
+    they take one lookup a batch between them. Any other song has an entry per pair, so even the
+    heaviest user's history spreads over all tasks. The files that are there at the first start
+    decide which songs are popular; ``popular_songs`` lists them and belongs to the state.
     """
     outputs = Outputs(spark, "stream_songs_per_user", output_dir)
     pairs = arrivals.read(spark, "triplets").select("user_id", "song_id")
-    # A stream drops duplicates only after the shuffle, which would send all copies to one task.
-    counts = activity.count_songs(pairs.mapInArrow(_without_copies, pairs.schema))
+    counts = _count_songs(pairs, _popular_songs(arrivals, outputs))
     table = KeyedTable(outputs.path("songs_per_user"), counts.schema, "user_id", version="n_songs")
     run_to_the_end([start_upserting(counts, table, arrivals, outputs)])
     return table.read(spark)
