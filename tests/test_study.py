@@ -10,7 +10,9 @@ from tastelab import cli
 from tastelab.frames import small_frame
 from tastelab.plans import listening_sql, study, study_sql
 from tastelab.plans.inputs import read_labelled
+from tastelab.session import temporary_settings
 from tastelab.sources.tables import InputError
+from tests import made_up
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -77,6 +79,17 @@ def test_the_full_study_reports_every_section_and_runs_once(spark, tiny_dir, sma
         study.full_study_run(spark, small_dir, tmp_path)
 
 
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_study_tables_are_compact_unless_a_codec_was_chosen(spark, tmp_path, chosen):
+    setting = "spark.sql.parquet.compression.codec"
+    data_dir = made_up.write_tables(tmp_path / "in", triplets=[("u", "s", "9")])
+    with temporary_settings(spark, {setting: chosen} if chosen else {}):
+        study.prepare_study_tables(spark, data_dir, tmp_path / "out")
+        assert spark.conf.get(setting, None) == chosen
+    files = (tmp_path / "out").rglob("*.parquet")
+    assert {file.suffixes[-2] for file in files} == {f".{chosen or 'zstd'}"}
+
+
 BATCH_JOBS = {
     name: job
     for name, job in cli.all_jobs().items()
