@@ -57,6 +57,18 @@ def test_odd_rows_periods_and_the_border_of_400_bytes(spark):
     assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 400))
 
 
+def test_the_report_judges_a_passage_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made up for the test: two passages of 60 words, with 359 and 419 bytes.
+    short, long = (" ".join(f"{stem}{n:03}" for n in range(60)) for stem in ("ab", "cde"))
+    rows = [(n, f"{n}{passage}{n}") for n, passage in enumerate([short, short, long, long])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_text_report(spark, str(tmp_path))
+    assert_rows(
+        report.select("doc_id", "n_bytes", "n_removed", "n_spans"),
+        [(0, 361, 0, 0), (1, 361, 0, 0), (2, 421, 419, 1), (3, 421, 419, 1)],
+    )
+
+
 @pytest.mark.parametrize(("size", "max_variants"), [(1, 2_048), (13, 2_048), (13, 2), (70, 3)])
 def test_dense_repeats_are_exact_however_anchors_are_split(spark, monkeypatch, size, max_variants):
     monkeypatch.setattr(repeated_text, "MAX_VARIANTS", max_variants)
